@@ -422,24 +422,47 @@ def _months_between(first: int, last: int) -> list[int]:
 
 # --- the household share of transport CO2 ----------------------------------------------
 
+def household_share_from_monthly(monthly: DataFrame, households: DataFrame, transport: DataFrame,
+                                 first: int = REPORT_FIRST_MONTH, last: int = REPORT_LAST_MONTH,
+                                 population: int = US_HOUSEHOLDS, true_calendar: bool = False,
+                                 series: str = TRANSPORT_TOTAL_SERIES,
+                                 co2_per_gallon: float = CO2_MMT_PER_GALLON) -> DataFrame:
+    """The household share of transport CO2 from sampled monthly gallons (yyyymm, gallons).
+
+    ``monthly`` is small (one row per month), so the scale, month lengths and transport
+    totals are joined to it directly.
+    """
+    scale = _scale_in_period(households, first, last, population, true_calendar)
+    sampled = monthly.where(_in_period(first, last)).select("yyyymm", F.col("gallons").alias("sampled_gallons"))
+    national = sampled.join(scale, "yyyymm").select(
+        "yyyymm", _national(F.col("days"), F.col("scale"),
+                            F.col("sampled_gallons").cast("double") * F.lit(co2_per_gallon)).alias("household_mmt"))
+    total = transport_co2_monthly(transport, series, first, last)
+    return (national.join(total, "yyyymm")
+            .select("yyyymm", "household_mmt", F.col("transport_mmt").cast("double").alias("transport_mmt"))
+            .withColumn("share_pct", F.lit(100.0) * ratio("household_mmt", "transport_mmt"))
+            .orderBy("yyyymm"))
+
+
 def household_emissions_share(households: DataFrame, trips: DataFrame, vehicles: DataFrame,
                               transport: DataFrame, first: int = REPORT_FIRST_MONTH,
                               last: int = REPORT_LAST_MONTH, population: int = US_HOUSEHOLDS,
                               true_calendar: bool = False,
-                              series: str = TRANSPORT_TOTAL_SERIES) -> DataFrame:
+                              series: str = TRANSPORT_TOTAL_SERIES,
+                              vehicle_days_mpg: DataFrame | None = None) -> DataFrame:
     """National monthly household vehicle CO2 as a percentage of all transport CO2.
 
     A month needs households, a kept trip and a transport row; a NULL or zero
     transport value leaves ``share_pct`` NULL.  ``true_calendar`` replaces the report's
-    month lengths with the calendar's.
+    month lengths with the calendar's.  ``vehicle_days_mpg`` may pass vehicle-days
+    already joined to mpg (see ``vehicle_day_mpg``) to share them between reports.
     """
-    base = baseline_emissions(households, trips, vehicles, first, last, population, true_calendar)
-    total = transport_co2_monthly(transport, series, first, last)
-    return (base.join(F.broadcast(total), "yyyymm")
-            .select("yyyymm", F.col("baseline_mmt").alias("household_mmt"),
-                    F.col("transport_mmt").cast("double").alias("transport_mmt"))
-            .withColumn("share_pct", F.lit(100.0) * ratio("household_mmt", "transport_mmt"))
-            .orderBy("yyyymm"))
+    vdm = vehicle_days_mpg if vehicle_days_mpg is not None else vehicle_day_mpg(
+        distinct_trips(trips), distinct_vehicles(vehicles))
+    monthly = (_baseline_days(vdm.where(_in_period(first, last))).groupBy("yyyymm")
+               .agg(F.sum("gallons").alias("gallons")))
+    return household_share_from_monthly(monthly, households, transport, first, last, population,
+                                        true_calendar, series)
 
 
 HOUSEHOLD_EMISSIONS_SHARE_SQL = f"""
@@ -466,7 +489,8 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
                      population: int = US_HOUSEHOLDS, true_calendar: bool = False,
                      mix_year: int = MIX_YEAR, mix_offset: int = MIX_PERIOD_OFFSET,
                      co2_per_gallon: float = CO2_MMT_PER_GALLON,
-                     miles_per_kwh_per_mpg: float = MILES_PER_KWH_PER_MPG) -> DataFrame:
+                     miles_per_kwh_per_mpg: float = MILES_PER_KWH_PER_MPG,
+                     vehicle_days_mpg: DataFrame | None = None) -> DataFrame:
     """Monthly national CO2 saved if household vehicles had electric range ``R``.
 
     For each range and survey month with households and baseline trips:
@@ -481,10 +505,14 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     mix of ``mix_year`` at period ``m + mix_offset`` (or ``month_shift`` calendar months
     later), a month without a mix row giving no row.  ``drop_missing_codes`` sums only
     positive trip miles and drops vehicles without a positive mpg from both legs.
+    ``vehicle_days_mpg`` may pass vehicle-days already joined to mpg, to share one trip
+    scan between reports.
     """
     if kind not in KINDS:
         raise ValueError("kind must be 'hybrid' or 'electric'")
-    vdm = vehicle_day_mpg(distinct_trips(trips), distinct_vehicles(vehicles)).where(_in_period(first, last))
+    vdm = vehicle_days_mpg if vehicle_days_mpg is not None else vehicle_day_mpg(
+        distinct_trips(trips), distinct_vehicles(vehicles))
+    vdm = vdm.where(_in_period(first, last))
     scale = _scale_in_period(households, first, last, population, true_calendar)
     base = baseline_from_vehicle_days(vdm, scale, co2_per_gallon)
     months = base.select("yyyymm")
