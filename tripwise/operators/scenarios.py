@@ -32,7 +32,8 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
 
     Output columns: ``gallons_within`` and ``gallons_over`` (sums of ``mpd / mpg`` of
     days within and beyond range), ``inverse_mpg_within`` / ``inverse_mpg_over``
-    (sums of ``1 / mpg``), ``days_within`` (days with ``mpd <= R``) and
+    (sums of ``1 / mpg``), ``inverse_mpg_unknown`` (sum of ``1 / mpg`` over days whose
+    miles are all NULL), ``days_within`` (days with ``mpd <= R``) and
     ``vehicle_days`` (all days of the month, NULL miles included).  Days whose mpg is 0
     or NULL add nothing to the sums.  ``months`` (a ``yyyymm`` frame) chooses the
     output months; by default every month with a vehicle-day.
@@ -48,10 +49,12 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
                                F.lit(hi + 1)).cast("int").alias("bin"),
                     F.when(usable, miles / mpg).alias("gallons"),
                     F.when(usable & miles.isNotNull(), F.lit(1) / mpg).alias("inverse_mpg"),
+                    F.when(usable & miles.isNull(), F.lit(1) / mpg).alias("inverse_mpg_unknown"),
                     miles.isNotNull().cast("int").alias("has_miles"))
             .groupBy("yyyymm", "bin")
             .agg(F.sum("gallons").alias("gallons"),
                  F.sum("inverse_mpg").alias("inverse_mpg"),
+                 F.sum("inverse_mpg_unknown").alias("inverse_mpg_unknown"),
                  F.sum("has_miles").alias("days_with_miles"),
                  F.count(F.lit(1)).alias("days")))
     if months is None:
@@ -59,8 +62,9 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
     marks = months.select("yyyymm", F.explode(F.array(*[F.lit(r) for r in ranges])).alias("bin"))
     zero = {"gallons": F.lit(0).cast(bins.schema["gallons"].dataType),
             "inverse_mpg": F.lit(0).cast(bins.schema["inverse_mpg"].dataType),
+            "inverse_mpg_unknown": F.lit(0).cast(bins.schema["inverse_mpg_unknown"].dataType),
             "days_with_miles": F.lit(0).cast("long"), "days": F.lit(0).cast("long")}
-    marks = marks.select("yyyymm", "bin", *[zero[c].alias(c) for c in (*_SUMS, "days")],
+    marks = marks.select("yyyymm", "bin", *[zero[c].alias(c) for c in (*_SUMS, "inverse_mpg_unknown", "days")],
                          F.lit(1).alias("is_range"))
     both = bins.withColumn("is_range", F.lit(0)).unionByName(marks)
     order = Window.partitionBy("yyyymm").orderBy("bin", "is_range")
@@ -74,6 +78,7 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
         F.sum("inverse_mpg").over(upto).alias("inverse_mpg_within"),
         F.sum("inverse_mpg").over(after).alias("inverse_mpg_over"),
         F.sum("days_with_miles").over(upto).alias("days_within"),
+        F.sum("inverse_mpg_unknown").over(month_total).alias("inverse_mpg_unknown"),
         F.sum("days").over(month_total).alias("vehicle_days"))
     return swept.where(F.col("is_range") == 1).select(
         "yyyymm", F.col("bin").alias("range_miles"),
@@ -81,5 +86,6 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
         F.coalesce("gallons_over", zero["gallons"]).alias("gallons_over"),
         F.coalesce("inverse_mpg_within", zero["inverse_mpg"]).alias("inverse_mpg_within"),
         F.coalesce("inverse_mpg_over", zero["inverse_mpg"]).alias("inverse_mpg_over"),
+        F.coalesce("inverse_mpg_unknown", zero["inverse_mpg_unknown"]).alias("inverse_mpg_unknown"),
         F.coalesce("days_within", F.lit(0).cast("long")).alias("days_within"),
         F.coalesce("vehicle_days", F.lit(0).cast("long")).alias("vehicle_days"))

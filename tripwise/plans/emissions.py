@@ -540,7 +540,10 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     gallons_within = F.col("gallons_within").cast("double")
     gallons_over = F.col("gallons_over").cast("double")
     inverse_over = F.col("inverse_mpg_over").cast("double")
-    electric_gallons = gallons_within + r * inverse_over if charge_first_miles else gallons_within
+    # Charging the first R miles of every day: least(mpd, R), where a day of unknown miles counts R.
+    inverse_unknown = F.col("inverse_mpg_unknown").cast("double")
+    electric_gallons = (gallons_within + r * (inverse_over + inverse_unknown) if charge_first_miles
+                        else gallons_within)
     fuel_gallons = gallons_over - r * inverse_over if kind == "hybrid" else gallons_over
     kwh = electric_gallons / F.lit(miles_per_kwh_per_mpg)
 
