@@ -1,13 +1,19 @@
 """Estimating rated fuel economy for vehicles whose mpg is missing.
 
-The estimate is a hierarchy of group means learned from vehicles that report mpg:
+The estimate is a hierarchy of group medians learned from vehicles that report mpg:
 vehicle type, then type with fuel and hybrid flag, then make, model and model year.
-Each level's mean is shrunk toward its parent level in proportion to how few vehicles
-it has (``(n * mean + k * parent) / (n + k)``), so a rare model borrows strength from its
-make and type.  Every level is one grouping of the training rows and predictions are
-joins on the group keys, so fitting and scoring are ordinary distributed aggregations;
-a prediction is a weighted average of training means and so always lies within the
-range of the training labels.
+Below the vehicle type, each level's estimate is shrunk toward its parent level in
+proportion to how few vehicles it has (``(n * estimate + k * parent) / (n + k)``), so a
+rare model borrows strength from its make and type.  The group statistic (mean or
+median, the latter suiting a small mean absolute error) and the depth of the hierarchy
+are chosen on a validation share of the training vehicles; a candidate replaces the
+plain vehicle-type mean only when it is clearly better there, so levels that carry no
+signal are left out.
+
+Every level is one grouping of the training rows (a bounded quantile sketch per group)
+and predictions are joins on the group keys, so fitting and scoring are distributed
+aggregations.  A prediction is a weighted average of training medians and so always lies
+within the range of the training labels.
 """
 
 from __future__ import annotations
@@ -29,69 +35,112 @@ LEVELS = (
     ("vehtype", "fueltype", "hybrid", "makecode", "modlcode"),
     ("vehtype", "fueltype", "hybrid", "makecode", "modlcode", "vehyear"),
 )
+FEATURES = sorted({c for level in LEVELS for c in level})
 
 
-def _vehicle_rows(vehicles: DataFrame) -> DataFrame:
-    cols = sorted({c for level in LEVELS for c in level})
-    v = distinct_vehicles(vehicles).select("houseid", "vehid", "epatmpg", *cols)
+def vehicle_rows(vehicles: DataFrame) -> DataFrame:
+    """One row per distinct vehicle (household and vehicle id) with mpg and features."""
+    v = distinct_vehicles(vehicles).select("houseid", "vehid", "epatmpg", *FEATURES)
     return v.groupBy("houseid", "vehid").agg(
-        F.max("epatmpg").alias("epatmpg"), *[F.first(c, ignorenulls=True).alias(c) for c in cols])
+        F.max("epatmpg").alias("epatmpg"), *[F.first(c, ignorenulls=True).alias(c) for c in FEATURES])
+
+
+class MpgModel:
+    """Shrunken group estimates (means or medians) over a prefix of ``LEVELS``."""
+
+    def __init__(self, overall: float, stats: list[DataFrame], levels: Sequence[Sequence[str]],
+                 shrinkage: float):
+        self.overall, self.stats, self.levels, self.shrinkage = overall, stats, levels, shrinkage
+
+    def depth(self, depth: int) -> "MpgModel":
+        return MpgModel(self.overall, self.stats[:depth], self.levels[:depth], self.shrinkage)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Rows with ``predicted_mpg``; group keys match NULL to NULL."""
+        out = rows.withColumn("_p", F.lit(self.overall).cast("double"))
+        for i, (level, st) in enumerate(zip(self.levels, self.stats)):
+            renamed = st.select(*[F.col(c).alias(f"_k{i}_{c}") for c in level],
+                                F.col("n").alias("_n"), F.col("median").alias("_m"))
+            cond = [out[c].eqNullSafe(renamed[f"_k{i}_{c}"]) for c in level]
+            out = out.join(renamed, cond, "left").drop(*[f"_k{i}_{c}" for c in level])
+            n = F.coalesce(F.col("_n").cast("double"), F.lit(0.0))
+            m = F.coalesce(F.col("_m"), F.col("_p"))
+            k = F.lit(float(self.shrinkage) if i > 0 else 0.0)
+            blended = F.when(n + k > 0, (n * m + k * F.col("_p")) / (n + k)).otherwise(F.col("_p"))
+            out = out.withColumn("_p", blended).drop("_n", "_m")
+        return out.withColumnRenamed("_p", "predicted_mpg")
+
+
+def fit_group_estimates(training: DataFrame, levels: Sequence[Sequence[str]] = LEVELS,
+                        statistic: str = "median", shrinkage: float = 10.0,
+                        accuracy: int = 10_000) -> MpgModel:
+    """Group statistics (level keys..., n, estimate) of every level over the training labels."""
+    y = F.col("epatmpg").cast("double")
 
+    def estimate():
+        return F.avg(y) if statistic == "mean" else F.percentile_approx(y, 0.5, accuracy)
 
-def fit_mpg_model(training: DataFrame, levels: Sequence[Sequence[str]] = LEVELS) -> tuple[float, list[DataFrame]]:
-    """The overall mean label and, per level, group statistics (level keys..., n, mean)."""
-    y = F.col("epatmpg").cast("double")
-    overall = training.agg(F.avg(y).alias("mean")).first()["mean"]
-    stats = [training.groupBy(*level).agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"))
+    overall = training.agg(estimate().alias("m")).first()["m"]
+    stats = [training.groupBy(*level).agg(F.count(F.lit(1)).alias("n"), estimate().alias("median"))
              for level in levels]
-    return overall, stats
+    return MpgModel(float(overall), stats, list(levels), shrinkage)
+
+
+def mean_absolute_error(scored: DataFrame) -> float:
+    return scored.agg(F.avg(F.abs(F.col("predicted_mpg") - F.col("epatmpg").cast("double")))).first()[0]
 
 
-def predict_mpg(rows: DataFrame, model: tuple[float, list[DataFrame]],
-                levels: Sequence[Sequence[str]] = LEVELS, shrinkage: float = 5.0) -> DataFrame:
-    """Rows with ``predicted_mpg`` from the shrunken hierarchy of group means.
+def fit_mpg_model(training: DataFrame, levels: Sequence[Sequence[str]] = LEVELS,
+                  shrinkage: float = 10.0, validation: float = 0.2, seed: int = 5,
+                  margin: float = 0.01) -> MpgModel:
+    """Fit the hierarchy and keep the statistic and depth with the smallest validation error.
 
-    Group keys match NULL to NULL, so a missing feature value is a group of its own.
+    A share ``validation`` of the training vehicles (by a hash of the vehicle key) scores
+    every candidate; the vehicle-type mean is kept unless another candidate's error is
+    lower by more than ``margin`` (relative).  The choice is then refitted on all
+    training vehicles.
     """
-    overall, stats = model
-    out = rows.withColumn("_p", F.lit(overall).cast("double"))
-    for i, (level, st) in enumerate(zip(levels, stats)):
-        renamed = st.select(*[F.col(c).alias(f"_k{i}_{c}") for c in level],
-                            F.col("n").alias("_n"), F.col("mean").alias("_m"))
-        cond = [out[c].eqNullSafe(renamed[f"_k{i}_{c}"]) for c in level]
-        out = out.join(renamed, cond, "left").drop(*[f"_k{i}_{c}" for c in level])
-        n = F.coalesce(F.col("_n").cast("double"), F.lit(0.0))
-        m = F.coalesce(F.col("_m"), F.col("_p"))
-        out = (out.withColumn("_p", (n * m + F.lit(shrinkage) * F.col("_p")) / (n + F.lit(shrinkage)))
-               .drop("_n", "_m"))
-    return out.withColumnRenamed("_p", "predicted_mpg")
-
-
-def impute_vehicle_mpg(vehicles: DataFrame, shrinkage: float = 5.0) -> DataFrame:
+    draw = uniform_draw(seed, F.col("houseid"), F.col("vehid"))
+    fit_part, check_part = training.where(draw >= validation), training.where(draw < validation)
+    scores = {}
+    for statistic in ("mean", "median"):
+        trial = fit_group_estimates(fit_part, levels, statistic, shrinkage)
+        for depth in range(1, len(levels) + 1):
+            scores[(statistic, depth)] = mean_absolute_error(trial.depth(depth).predict(check_part))
+    baseline = scores[("mean", 1)]
+    best = min(scores, key=lambda c: (scores[c] if scores[c] is not None else float("inf"), c[1]))
+    if baseline is None or scores[best] is None or scores[best] >= baseline * (1.0 - margin):
+        best = ("mean", 1)
+    statistic, depth = best
+    return fit_group_estimates(training, levels[:depth], statistic, shrinkage)
+
+
+def impute_vehicle_mpg(vehicles: DataFrame, shrinkage: float = 10.0) -> DataFrame:
     """One row per distinct vehicle with missing mpg (NULL or not above 0) and its estimate."""
-    rows = _vehicle_rows(vehicles)
+    rows = vehicle_rows(vehicles)
     training = rows.where(F.col("epatmpg") > 0)
     missing = rows.where(F.col("epatmpg").isNull() | (F.col("epatmpg") <= 0))
-    model = fit_mpg_model(training)
-    return predict_mpg(missing, model, shrinkage=shrinkage).select("houseid", "vehid", "predicted_mpg")
+    model = fit_mpg_model(training, shrinkage=shrinkage)
+    return model.predict(missing).select("houseid", "vehid", "predicted_mpg")
 
 
 def evaluate_mpg_imputation(vehicles: DataFrame, holdout: float = 0.2, seed: int = 11,
-                            shrinkage: float = 5.0) -> DataFrame:
+                            shrinkage: float = 10.0) -> DataFrame:
     """Mean absolute error on held-out vehicles: the model against each type's mean mpg.
 
-    A random fifth (by a hash of the vehicle key) is held out from fitting.
+    A random fifth of the vehicles with mpg (by a hash of the vehicle key) is held out
+    from fitting.
     """
-    rows = _vehicle_rows(vehicles).where(F.col("epatmpg") > 0)
+    rows = vehicle_rows(vehicles).where(F.col("epatmpg") > 0)
     draw = uniform_draw(seed, F.col("houseid"), F.col("vehid"))
     train, test = rows.where(draw >= holdout), rows.where(draw < holdout)
-    model = fit_mpg_model(train)
-    scored = predict_mpg(test, model, shrinkage=shrinkage)
-    type_mean = train.groupBy(F.col("vehtype").alias("_t")).agg(
-        F.avg(F.col("epatmpg").cast("double")).alias("type_mean"))
-    scored = scored.join(type_mean, scored["vehtype"].eqNullSafe(type_mean["_t"]), "left")
+    model = fit_mpg_model(train, shrinkage=shrinkage)
+    scored = model.predict(test)
     y = F.col("epatmpg").cast("double")
-    baseline = F.coalesce(F.col("type_mean"), F.lit(model[0]))
+    type_mean = train.groupBy(F.col("vehtype").alias("_t")).agg(F.avg(y).alias("type_mean"))
+    overall_mean = train.agg(F.avg(y)).first()[0]
+    scored = scored.join(type_mean, scored["vehtype"].eqNullSafe(type_mean["_t"]), "left")
+    baseline = F.coalesce(F.col("type_mean"), F.lit(overall_mean))
     return scored.agg(F.count(F.lit(1)).alias("held_out"),
                       F.avg(F.abs(F.col("predicted_mpg") - y)).alias("model_mae"),
                       F.avg(F.abs(baseline - y)).alias("type_mean_mae"))
