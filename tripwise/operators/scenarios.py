@@ -20,14 +20,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SUMS = ("gallons", "inverse_mpg", "days_with_miles")
-
-
 def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
-                months: DataFrame | None = None, miles_col: str = "mpd") -> DataFrame:
+                months: DataFrame | None = None, miles_col: str = "mpd",
+                include: Column | None = None,
+                month_sums: dict[str, Column] | None = None) -> DataFrame:
     """Per (yyyymm, range_miles): legs of every range over the joined vehicle-days.
 
     Output columns: ``gallons_within`` and ``gallons_over`` (sums of ``mpd / mpg`` of
@@ -35,14 +34,21 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
     (sums of ``1 / mpg``), ``inverse_mpg_unknown`` (sum of ``1 / mpg`` over days whose
     miles are all NULL), ``days_within`` (days with ``mpd <= R``) and
     ``vehicle_days`` (all days of the month, NULL miles included).  Days whose mpg is 0
-    or NULL add nothing to the sums.  ``months`` (a ``yyyymm`` frame) chooses the
-    output months; by default every month with a vehicle-day.
+    or NULL add nothing to the sums.
+
+    ``include`` limits the legs and day counts to some vehicle-days; ``month_sums``
+    (name to column) adds per-month totals over *all* vehicle-days, computed in the same
+    aggregation, so a report needs one pass over the vehicle-days.  ``months`` (a
+    ``yyyymm`` frame) chooses the output months; by default every month with a
+    vehicle-day, taken from the same aggregate.
     """
     ranges = sorted({int(r) for r in ranges})
     lo, hi = ranges[0], ranges[-1] + 1
+    month_sums = dict(month_sums or {})
+    taken = F.lit(True) if include is None else F.coalesce(include, F.lit(False))
     miles = F.col(miles_col)
     mpg = F.col("epatmpg")
-    usable = mpg.isNotNull() & (mpg != 0)
+    usable = taken & mpg.isNotNull() & (mpg != 0)
     bins = (vehicle_days_mpg
             .select("yyyymm",
                     F.coalesce(F.greatest(F.least(F.ceil(miles), F.lit(hi)), F.lit(lo)),
@@ -50,22 +56,23 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
                     F.when(usable, miles / mpg).alias("gallons"),
                     F.when(usable & miles.isNotNull(), F.lit(1) / mpg).alias("inverse_mpg"),
                     F.when(usable & miles.isNull(), F.lit(1) / mpg).alias("inverse_mpg_unknown"),
-                    miles.isNotNull().cast("int").alias("has_miles"))
+                    (taken & miles.isNotNull()).cast("int").alias("has_miles"),
+                    taken.cast("int").alias("taken"),
+                    *[c.alias(f"_m_{n}") for n, c in month_sums.items()])
             .groupBy("yyyymm", "bin")
             .agg(F.sum("gallons").alias("gallons"),
                  F.sum("inverse_mpg").alias("inverse_mpg"),
                  F.sum("inverse_mpg_unknown").alias("inverse_mpg_unknown"),
-                 F.sum("has_miles").alias("days_with_miles"),
-                 F.count(F.lit(1)).alias("days")))
+                 F.sum("has_miles").cast("long").alias("days_with_miles"),
+                 F.sum("taken").cast("long").alias("days"),
+                 *[F.sum(f"_m_{n}").alias(f"_m_{n}") for n in month_sums]))
     if months is None:
         months = bins.select("yyyymm").distinct()
+    sums = ["gallons", "inverse_mpg", "inverse_mpg_unknown", "days_with_miles", "days",
+            *[f"_m_{n}" for n in month_sums]]
+    zero = {c: F.lit(0).cast(bins.schema[c].dataType) for c in sums}
     marks = months.select("yyyymm", F.explode(F.array(*[F.lit(r) for r in ranges])).alias("bin"))
-    zero = {"gallons": F.lit(0).cast(bins.schema["gallons"].dataType),
-            "inverse_mpg": F.lit(0).cast(bins.schema["inverse_mpg"].dataType),
-            "inverse_mpg_unknown": F.lit(0).cast(bins.schema["inverse_mpg_unknown"].dataType),
-            "days_with_miles": F.lit(0).cast("long"), "days": F.lit(0).cast("long")}
-    marks = marks.select("yyyymm", "bin", *[zero[c].alias(c) for c in (*_SUMS, "inverse_mpg_unknown", "days")],
-                         F.lit(1).alias("is_range"))
+    marks = marks.select("yyyymm", "bin", *[zero[c].alias(c) for c in sums], F.lit(1).alias("is_range"))
     both = bins.withColumn("is_range", F.lit(0)).unionByName(marks)
     order = Window.partitionBy("yyyymm").orderBy("bin", "is_range")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -77,15 +84,14 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
         F.sum("gallons").over(after).alias("gallons_over"),
         F.sum("inverse_mpg").over(upto).alias("inverse_mpg_within"),
         F.sum("inverse_mpg").over(after).alias("inverse_mpg_over"),
-        F.sum("days_with_miles").over(upto).alias("days_within"),
         F.sum("inverse_mpg_unknown").over(month_total).alias("inverse_mpg_unknown"),
-        F.sum("days").over(month_total).alias("vehicle_days"))
+        F.sum("days_with_miles").over(upto).alias("days_within"),
+        F.sum("days").over(month_total).alias("vehicle_days"),
+        *[F.sum(f"_m_{n}").over(month_total).alias(n) for n in month_sums])
+    legs = ["gallons_within", "gallons_over", "inverse_mpg_within", "inverse_mpg_over", "inverse_mpg_unknown"]
     return swept.where(F.col("is_range") == 1).select(
         "yyyymm", F.col("bin").alias("range_miles"),
-        F.coalesce("gallons_within", zero["gallons"]).alias("gallons_within"),
-        F.coalesce("gallons_over", zero["gallons"]).alias("gallons_over"),
-        F.coalesce("inverse_mpg_within", zero["inverse_mpg"]).alias("inverse_mpg_within"),
-        F.coalesce("inverse_mpg_over", zero["inverse_mpg"]).alias("inverse_mpg_over"),
-        F.coalesce("inverse_mpg_unknown", zero["inverse_mpg_unknown"]).alias("inverse_mpg_unknown"),
+        *[F.coalesce(c, zero["gallons" if "gallons" in c else "inverse_mpg"]).alias(c) for c in legs],
         F.coalesce("days_within", F.lit(0).cast("long")).alias("days_within"),
-        F.coalesce("vehicle_days", F.lit(0).cast("long")).alias("vehicle_days"))
+        F.coalesce("vehicle_days", F.lit(0).cast("long")).alias("vehicle_days"),
+        *[F.col(n) for n in month_sums])

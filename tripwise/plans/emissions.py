@@ -514,14 +514,17 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
         distinct_trips(trips), distinct_vehicles(vehicles))
     vdm = vdm.where(_in_period(first, last))
     scale = _scale_in_period(households, first, last, population, true_calendar)
-    base = baseline_from_vehicle_days(vdm, scale, co2_per_gallon)
-    months = base.select("yyyymm")
-    legs = vdm
-    miles_col = "mpd"
-    if drop_missing_codes:
-        legs = vdm.where((F.col("epatmpg") > 0) & (F.col("positive_trips") > 0))
-        miles_col = "positive_miles"
-    swept = range_sweep(legs, ranges, months, miles_col=miles_col)
+    kept = (F.col("epatmpg") > 0) & (F.col("positive_trips") > 0)
+    swept = range_sweep(
+        vdm, ranges, months=scale.select("yyyymm"),
+        miles_col="positive_miles" if drop_missing_codes else "mpd",
+        include=kept if drop_missing_codes else None,
+        month_sums={"sampled_gallons": F.when(kept, F.col("positive_miles") / F.col("epatmpg")),
+                    "baseline_days": kept.cast("int")})
+    swept = (swept.where(F.col("baseline_days") > 0).join(F.broadcast(scale), "yyyymm")
+             .withColumn("baseline_mmt", _national(F.col("days"), F.col("scale"),
+                                                   F.col("sampled_gallons").cast("double")
+                                                   * F.lit(co2_per_gallon))))
 
     latest = _latest({"energy_co2_electricity": electricity, "energy_generation": generation})
     if grid == "grid":
@@ -547,7 +550,7 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     fuel_gallons = gallons_over - r * inverse_over if kind == "hybrid" else gallons_over
     kwh = electric_gallons / F.lit(miles_per_kwh_per_mpg)
 
-    out = with_intensity.join(base, "yyyymm").select(
+    out = with_intensity.select(
         F.col("range_miles").cast("int"), "yyyymm", "baseline_mmt",
         _national(F.col("days"), F.col("scale"),
                   kwh * F.col("intensity") / F.lit(1e6)).alias("electric_mmt"),
@@ -674,9 +677,15 @@ def range_for_target_savings(households, trips, vehicles, electricity, generatio
 
 # --- scenario building blocks ---------------------------------------------------------
 
+def trip_months(trips: DataFrame) -> DataFrame:
+    """Distinct trip months, read from the month column alone."""
+    return trips.select(month_key("tdaydate").alias("yyyymm")).distinct()
+
+
 def _vehicle_day_legs(trips: DataFrame, vehicles: DataFrame, ranges: Sequence[int]) -> DataFrame:
+    """Range legs per month that has a joined vehicle-day (one pass over the trip rows)."""
     vdm = vehicle_day_mpg(distinct_trips(trips), distinct_vehicles(vehicles))
-    return range_sweep(vdm, ranges)
+    return range_sweep(vdm, ranges, months=trip_months(trips)).where(F.col("vehicle_days") > 0)
 
 
 def monthly_electric_kwh(trips: DataFrame, vehicles: DataFrame, ranges: Sequence[int] = ALL_RANGES,
@@ -734,7 +743,8 @@ def share_of_vehicles_within_range(trips: DataFrame, vehicles: DataFrame,
                                    first: int = REPORT_FIRST_MONTH, last: int = REPORT_LAST_MONTH) -> DataFrame:
     """Share of joined vehicle-days whose miles fit within each range, by survey month."""
     vdm = vehicle_day_mpg(distinct_trips(trips), distinct_vehicles(vehicles)).where(_in_period(first, last))
-    legs = range_sweep(vdm, ranges)
+    months = trip_months(trips).where(_in_period(first, last))
+    legs = range_sweep(vdm, ranges, months=months).where(F.col("vehicle_days") > 0)
     return legs.select("range_miles", "yyyymm", F.col("vehicle_days").cast("long"),
                        F.col("days_within").cast("long").alias("within"),
                        ratio("days_within", "vehicle_days").alias("share"))
