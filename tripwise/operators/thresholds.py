@@ -13,38 +13,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def threshold_band(value: Column, thresholds: Sequence[int]) -> Column:
-    """The smallest threshold strictly above ``value``; NULL when none is.
+def threshold_band_sql(value_sql: str, thresholds: Sequence[int]) -> str:
+    """SQL for the smallest threshold strictly above ``value_sql``; NULL when none is.
 
     For sorted thresholds, ``value < t`` holds exactly when the band is ``<= t``, so
     counting by band and summing bands is the same as comparing with each threshold.
     """
-    expr = None
-    for t in sorted(set(thresholds)):
-        expr = F.when(value < t, F.lit(t)) if expr is None else expr.when(value < t, F.lit(t))
-    return expr
+    branches = " ".join(f"WHEN {value_sql} < {int(t)} THEN {int(t)}" for t in sorted(set(thresholds)))
+    return f"CASE {branches} END"
+
+
+def threshold_band(value_sql: str, thresholds: Sequence[int]) -> Column:
+    """The band of ``threshold_band_sql`` as a column."""
+    return F.expr(threshold_band_sql(value_sql, thresholds))
 
 
 def threshold_sweep(df: DataFrame, thresholds: Sequence[int],
-                    measures: Callable[[int], dict[str, Column]],
+                    measures: Callable[[int], dict[str, str]],
                     group_cols: Sequence[str] = (),
                     threshold_name: str = "threshold_miles") -> DataFrame:
     """One row per group and threshold, with the aggregates ``measures(t)``.
 
-    ``measures(t)`` returns the named aggregate columns of threshold ``t``; all
-    thresholds share one aggregation of ``df``.
+    ``measures(t)`` returns the named aggregate SQL expressions of threshold ``t``; all
+    thresholds share one aggregation of ``df``, and the wide result is turned into rows
+    with ``inline``.
     """
-    thresholds = list(thresholds)
+    thresholds = [int(t) for t in thresholds]
     names: list[str] = []
     aggs: list[Column] = []
     for i, t in enumerate(thresholds):
         m = measures(t)
         if not names:
             names = list(m)
-        aggs.extend(m[n].alias(f"_{n}_{i}") for n in names)
+        aggs.extend(F.expr(f"{m[n]} AS `_{n}_{i}`") for n in names)
     wide = df.groupBy(*group_cols).agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(t).cast("int").alias(threshold_name),
-                 *[F.col(f"_{n}_{i}").alias(n) for n in names])
-        for i, t in enumerate(thresholds)])
-    return wide.select(*group_cols, F.inline(rows))
+    structs = ", ".join(
+        "struct(" + ", ".join([f"CAST({t} AS INT) AS {threshold_name}"]
+                              + [f"`_{n}_{i}` AS {n}" for n in names]) + ")"
+        for i, t in enumerate(thresholds))
+    return wide.select(*group_cols, F.expr(f"inline(array({structs}))"))

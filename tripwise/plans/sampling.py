@@ -52,13 +52,13 @@ def household_cluster_sample(households: DataFrame, trips: DataFrame, fraction:
                          F.lit(1.0 / fraction).alias("sample_weight"))
 
 
-def _poisson_one(u: Column, terms: int = 12) -> Column:
+def _poisson_one(u_sql: str, terms: int = 12) -> Column:
     """A Poisson(1) count from a uniform draw, by inverting its cumulative distribution."""
-    expr, cumulative = None, 0.0
+    branches, cumulative = [], 0.0
     for k in range(terms):
         cumulative += math.exp(-1.0) / math.factorial(k)
-        expr = F.when(u < cumulative, F.lit(k)) if expr is None else expr.when(u < cumulative, F.lit(k))
-    return expr.otherwise(F.lit(terms))
+        branches.append(f"WHEN {u_sql} < {cumulative!r} THEN {k}")
+    return F.expr(f"CASE {' '.join(branches)} ELSE {terms} END")
 
 
 def household_share_bootstrap(households: DataFrame, trips: DataFrame, vehicles: DataFrame,
@@ -86,8 +86,8 @@ def household_share_bootstrap(households: DataFrame, trips: DataFrame, vehicles:
                 .fillna(0.0, ["g"]).fillna(0, ["listed"]))
     draws = per_home.select("houseid", "yyyymm", "g", "listed",
                             F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))).alias("replicate"))
-    w = _poisson_one(uniform_draw(seed, F.col("replicate"), F.col("houseid")))
-    totals = (draws.withColumn("w", w).groupBy("yyyymm", "replicate")
+    draws = draws.withColumn("u", uniform_draw(seed, F.col("replicate"), F.col("houseid")))
+    totals = (draws.withColumn("w", _poisson_one("u")).groupBy("yyyymm", "replicate")
               .agg(F.sum(F.col("w") * F.col("listed")).alias("homes"), F.sum(F.col("w") * F.col("g")).alias("g")))
     point = per_home.groupBy("yyyymm").agg(F.sum("listed").alias("homes"), F.sum("g").alias("g"))
     total = transport_co2_monthly(transport, first=first, last=last).select(

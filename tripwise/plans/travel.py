@@ -42,6 +42,10 @@ def _thresholds_sql(thresholds: Sequence[int] = DISTANCE_THRESHOLDS) -> str:
     return "SELECT CAST(unnest([" + ", ".join(str(t) for t in thresholds) + "]) AS INTEGER) AS threshold_miles"
 
 
+def _below_and_total(t: int) -> dict[str, str]:
+    return {"persons_below": f"count_if(miles < {t})", "persons_total": "count(1)"}
+
+
 def _share_columns(below: str, total: str):
     return [F.col("threshold_miles"), F.col(below), F.col(total),
             ratio(below, total).alias("share")]
@@ -80,10 +84,8 @@ def daily_distance_distribution(trips: DataFrame,
     has no distance and is never below a threshold.
     """
     persons = person_distances(distinct_trips(trips))
-    return threshold_sweep(persons, thresholds, lambda t: {
-        "persons_below": F.count_if(F.col("miles") < t),
-        "persons_total": F.count(F.lit(1)),
-    }).select(*_share_columns("persons_below", "persons_total"))
+    return threshold_sweep(persons, thresholds, _below_and_total).select(
+        *_share_columns("persons_below", "persons_total"))
 
 
 DAILY_DISTANCE_DISTRIBUTION_SQL = f"""
@@ -102,10 +104,8 @@ def daily_distance_by_month(trips: DataFrame,
     """The daily distance distribution of each trip month, persons split by month."""
     t = distinct_trips(trips).withColumn("yyyymm", month_key("tdaydate"))
     persons = person_distances(t, group_cols=["yyyymm"])
-    return threshold_sweep(persons, thresholds, lambda t: {
-        "persons_below": F.count_if(F.col("miles") < t),
-        "persons_total": F.count(F.lit(1)),
-    }, group_cols=["yyyymm"]).select("yyyymm", *_share_columns("persons_below", "persons_total"))
+    return threshold_sweep(persons, thresholds, _below_and_total, group_cols=["yyyymm"]).select(
+        "yyyymm", *_share_columns("persons_below", "persons_total"))
 
 
 DAILY_DISTANCE_BY_MONTH_SQL = f"""
@@ -129,10 +129,8 @@ def daily_distance_by_state(trips: DataFrame, households: DataFrame,
     persons = person_distances(distinct_trips(trips))
     states = distinct_households(households).select("houseid", "hhstate")
     grouped = persons.join(states, "houseid", "left")
-    return threshold_sweep(grouped, thresholds, lambda t: {
-        "persons_below": F.count_if(F.col("miles") < t),
-        "persons_total": F.count(F.lit(1)),
-    }, group_cols=["hhstate"]).select("hhstate", *_share_columns("persons_below", "persons_total"))
+    return threshold_sweep(grouped, thresholds, _below_and_total, group_cols=["hhstate"]).select(
+        "hhstate", *_share_columns("persons_below", "persons_total"))
 
 
 DAILY_DISTANCE_BY_STATE_SQL = f"""
@@ -163,8 +161,8 @@ def weighted_daily_distance_distribution(trips: DataFrame, persons: DataFrame,
                .select("houseid", "personid", F.col("wtperfin").cast("double").alias("w")))
     weighted = distances.join(weights, ["houseid", "personid"])
     return threshold_sweep(weighted, thresholds, lambda t: {
-        "weight_below": F.coalesce(F.sum(F.when(F.col("miles") < t, F.col("w"))), F.lit(0.0)),
-        "weight_total": F.sum("w"),
+        "weight_below": f"coalesce(sum(CASE WHEN miles < {t} THEN w END), 0D)",
+        "weight_total": "sum(w)",
     }).select("threshold_miles", "weight_below", "weight_total",
               ratio("weight_below", "weight_total").alias("share"))
 
@@ -286,7 +284,7 @@ def _trip_mpg_bands(trips: DataFrame, vehicles: DataFrame, thresholds: Sequence[
     miles = F.col("trpmiles")
     counts = (household_trips(distinct_trips(trips))
               .where((miles > 0) & (miles < top))
-              .select("houseid", "vehid", threshold_band(miles, thresholds).alias("band"))
+              .select("houseid", "vehid", threshold_band("trpmiles", thresholds).alias("band"))
               .groupBy("houseid", "vehid", "band").agg(F.count(F.lit(1)).alias("n")))
     mpg = F.col("epatmpg")
     v = distinct_vehicles(vehicles).select("houseid", "vehid", "epatmpg")
@@ -307,10 +305,9 @@ def fuel_economy_by_trip_length(trips: DataFrame, vehicles: DataFrame,
     ``positive_mpg_only``; NULL mpg is skipped.
     """
     bands = _trip_mpg_bands(trips, vehicles, thresholds, positive_mpg_only)
-    band = F.col("band")
     swept = threshold_sweep(bands, thresholds, lambda t: {
-        "mpg_sum": F.sum(F.when(band <= t, F.col("mpg_sum"))),
-        "trips": F.coalesce(F.sum(F.when(band <= t, F.col("trips"))), F.lit(0).cast("long")),
+        "mpg_sum": f"sum(CASE WHEN band <= {t} THEN mpg_sum END)",
+        "trips": f"coalesce(sum(CASE WHEN band <= {t} THEN trips END), 0L)",
     })
     return swept.select("threshold_miles", ratio("mpg_sum", "trips").alias("avg_mpg"),
                         F.col("trips").cast("long").alias("trips"))

@@ -120,8 +120,8 @@ def daily_distance_stream(trips: DataFrame, work_dir: str,
 
 def distribution_from_persons(persons: DataFrame, thresholds: Sequence[int] = DISTANCE_THRESHOLDS) -> DataFrame:
     return threshold_sweep(persons, thresholds, lambda t: {
-        "persons_below": F.count_if(F.col("miles") < t),
-        "persons_total": F.count(F.lit(1)),
+        "persons_below": f"count_if(miles < {t})",
+        "persons_total": "count(1)",
     }).select("threshold_miles", "persons_below", "persons_total",
               ratio("persons_below", "persons_total").alias("share"))
 
