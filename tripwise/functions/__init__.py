@@ -15,6 +15,7 @@ from tripwise.functions.constants import (
 from tripwise.functions.keys import (
     integer_code,
     month_key,
+    period_matches,
     positive_vehicle_id,
     trimmed,
 )
@@ -24,8 +25,10 @@ from tripwise.functions.values import (
 )
 from tripwise.functions.calendar import calendar_days, report_days
 from tripwise.functions.conversions import (
+    change_from_baseline,
     electric_co2_mmt,
     gasoline_co2_mmt,
+    kwh_from_gallons,
     ratio,
 )
 
@@ -41,12 +44,15 @@ __all__ = [
     "REPORT_MONTH_DAYS",
     "US_HOUSEHOLDS",
     "calendar_days",
+    "change_from_baseline",
     "electric_co2_mmt",
     "gasoline_co2_mmt",
     "integer_code",
     "is_decimal_text",
+    "kwh_from_gallons",
     "month_key",
     "parse_energy_value",
+    "period_matches",
     "positive_vehicle_id",
     "ratio",
     "report_days",

@@ -39,3 +39,16 @@ def kwh_from_gallons(gallons: str | Column, k: float = MILES_PER_KWH_PER_MPG) ->
 def electric_co2_mmt(kwh: str | Column, intensity: str | Column) -> Column:
     """Million metric tons of CO2 from ``kwh`` at ``intensity`` metric tons per kWh."""
     return _col(kwh).cast("double") * _col(intensity).cast("double") / F.lit(1e6)
+
+
+def change_from_baseline(baseline: str | Column, *legs: str | Column) -> tuple[Column, Column]:
+    """(delta, delta_pct): CO2 saved against the baseline, absolute and in percent.
+
+    ``delta = baseline - sum(legs)``; positive means less CO2.  ``delta_pct`` is NULL when
+    the baseline is 0 or NULL; a NULL leg makes both NULL.
+    """
+    base = _col(baseline).cast("double")
+    delta = base
+    for leg in legs:
+        delta = delta - _col(leg).cast("double")
+    return delta, F.lit(100.0) * F.try_divide(delta, base)

@@ -40,3 +40,13 @@ def integer_code(c: str | Column) -> Column:
 def positive_vehicle_id(c: str | Column = "vehid") -> Column:
     """True when a trip's vehicle id names a household vehicle (an integer above 0)."""
     return F.coalesce(integer_code(c) > 0, F.lit(False))
+
+
+def period_matches(period: str | Column, pattern: str) -> Column:
+    """True when an integer ``YYYYMM`` period, written as text, matches a SQL ``LIKE`` pattern.
+
+    ``'%13'`` finds annual totals and ``'2014%'`` the periods of 2014.  Numeric ranges
+    (``between``) push down to Parquet and are preferred in plans; this serves filters
+    written as patterns.
+    """
+    return _col(period).cast("string").like(pattern)

@@ -36,7 +36,7 @@ from tripwise.functions.constants import (
     TRANSPORT_TOTAL_SERIES,
     US_HOUSEHOLDS,
 )
-from tripwise.functions.conversions import ratio
+from tripwise.functions.conversions import change_from_baseline, kwh_from_gallons, ratio
 from tripwise.functions.keys import month_key
 from tripwise.operators.scenarios import range_sweep
 from tripwise.operators.series import grid_intensity, latest_observations, mix_intensity, observations
@@ -548,7 +548,7 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     electric_gallons = (gallons_within + r * (inverse_over + inverse_unknown) if charge_first_miles
                         else gallons_within)
     fuel_gallons = gallons_over - r * inverse_over if kind == "hybrid" else gallons_over
-    kwh = electric_gallons / F.lit(miles_per_kwh_per_mpg)
+    kwh = kwh_from_gallons(electric_gallons, miles_per_kwh_per_mpg)
 
     out = with_intensity.select(
         F.col("range_miles").cast("int"), "yyyymm", "baseline_mmt",
@@ -556,9 +556,8 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
                   kwh * F.col("intensity") / F.lit(1e6)).alias("electric_mmt"),
         _national(F.col("days"), F.col("scale"),
                   fuel_gallons * F.lit(co2_per_gallon)).alias("fuel_mmt"))
-    delta = F.col("baseline_mmt") - F.col("electric_mmt") - F.col("fuel_mmt")
-    return (out.withColumn("delta_mmt", delta)
-            .withColumn("delta_pct", F.lit(100.0) * ratio("delta_mmt", "baseline_mmt"))
+    delta, delta_pct = change_from_baseline("baseline_mmt", "electric_mmt", "fuel_mmt")
+    return (out.withColumn("delta_mmt", delta).withColumn("delta_pct", delta_pct)
             .orderBy("range_miles", "yyyymm"))
 
 
@@ -585,12 +584,12 @@ d AS (SELECT v.houseid, v.vehid, v.yyyymm, v.mpd, v.epatmpg,
                 AND t.trpmiles > 0) AS positive_miles
       FROM ({VEHICLE_DAY_MPG_SQL}) v),
 dd AS (SELECT * FROM d {clean_filter}),
-r AS (SELECT CAST(unnest([{r_list}]) AS INTEGER) AS range_miles),
+br AS (SELECT yyyymm, CAST(unnest([{r_list}]) AS INTEGER) AS range_miles FROM b),
 legs AS (SELECT r.range_miles, b.yyyymm,
                 COALESCE((SELECT SUM({elec_expr}) FROM dd d WHERE d.yyyymm = b.yyyymm), 0) AS kwh,
                 COALESCE((SELECT SUM(CASE WHEN {miles} > r.range_miles AND d.epatmpg <> 0 THEN {fuel_expr} END)
                           FROM dd d WHERE d.yyyymm = b.yyyymm), 0) AS fuel_gallons
-         FROM b JOIN r ON TRUE),
+         FROM br r JOIN b USING (yyyymm)),
 s AS (SELECT l.range_miles, b.yyyymm, b.baseline_mmt,
              b.days * b.scale * i.intensity / 1e6 * l.kwh AS electric_mmt,
              b.days * b.scale * {CO2_MMT_PER_GALLON} * l.fuel_gallons AS fuel_mmt
@@ -698,11 +697,12 @@ def monthly_electric_kwh(trips: DataFrame, vehicles: DataFrame, ranges: Sequence
 
 
 MONTHLY_ELECTRIC_KWH_SQL = f"""
-WITH d AS ({VEHICLE_DAY_MPG_SQL}), r AS (SELECT CAST(unnest([{', '.join(map(str, ALL_RANGES))}]) AS INTEGER) AS range_miles)
-SELECT r.range_miles, d.yyyymm,
-       COALESCE(SUM(CASE WHEN d.mpd <= r.range_miles THEN d.mpd / NULLIF(d.epatmpg::DOUBLE * {MILES_PER_KWH_PER_MPG}, 0) END), 0) AS kwh,
-       COUNT(*) FILTER (WHERE d.mpd <= r.range_miles) AS vehicle_days
-FROM d JOIN r ON TRUE GROUP BY 1, 2
+WITH d AS (SELECT *, CAST(unnest([{', '.join(map(str, ALL_RANGES))}]) AS INTEGER) AS range_miles
+           FROM ({VEHICLE_DAY_MPG_SQL}) v)
+SELECT d.range_miles, d.yyyymm,
+       COALESCE(SUM(CASE WHEN d.mpd <= d.range_miles THEN d.mpd / NULLIF(d.epatmpg::DOUBLE * {MILES_PER_KWH_PER_MPG}, 0) END), 0) AS kwh,
+       COUNT(*) FILTER (WHERE d.mpd <= d.range_miles) AS vehicle_days
+FROM d GROUP BY 1, 2
 """
 
 
@@ -724,13 +724,14 @@ def monthly_fallback_fuel_co2(trips: DataFrame, vehicles: DataFrame,
 
 
 def _fuel_leg_sql(ranges: Sequence[int], kind: str) -> str:
-    expr = "(d.mpd - r.range_miles)" if kind == "hybrid" else "d.mpd"
+    expr = "(d.mpd - d.range_miles)" if kind == "hybrid" else "d.mpd"
     return f"""
-WITH d AS ({VEHICLE_DAY_MPG_SQL}), r AS (SELECT CAST(unnest([{', '.join(map(str, ranges))}]) AS INTEGER) AS range_miles)
-SELECT r.range_miles, d.yyyymm,
-       {CO2_MMT_PER_GALLON} * COALESCE(SUM(CASE WHEN d.mpd > r.range_miles AND d.epatmpg <> 0
+WITH d AS (SELECT *, CAST(unnest([{', '.join(map(str, ranges))}]) AS INTEGER) AS range_miles
+           FROM ({VEHICLE_DAY_MPG_SQL}) v)
+SELECT d.range_miles, d.yyyymm,
+       {CO2_MMT_PER_GALLON} * COALESCE(SUM(CASE WHEN d.mpd > d.range_miles AND d.epatmpg <> 0
                                   THEN {expr} / d.epatmpg::DOUBLE END), 0) AS sampled_mmt
-FROM d JOIN r ON TRUE GROUP BY 1, 2
+FROM d GROUP BY 1, 2
 """
 
 
@@ -751,10 +752,11 @@ def share_of_vehicles_within_range(trips: DataFrame, vehicles: DataFrame,
 
 
 SHARE_OF_VEHICLES_WITHIN_RANGE_SQL = f"""
-WITH d AS ({VEHICLE_DAY_MPG_SQL}), r AS (SELECT CAST(unnest([{', '.join(map(str, ALL_RANGES))}]) AS INTEGER) AS range_miles)
-SELECT r.range_miles, d.yyyymm, COUNT(*) AS vehicle_days, COUNT(*) FILTER (WHERE d.mpd <= r.range_miles) AS within,
-       (COUNT(*) FILTER (WHERE d.mpd <= r.range_miles))::DOUBLE / COUNT(*) AS share
-FROM d JOIN r ON TRUE WHERE d.yyyymm BETWEEN 200803 AND 200904 GROUP BY 1, 2
+WITH d AS (SELECT *, CAST(unnest([{', '.join(map(str, ALL_RANGES))}]) AS INTEGER) AS range_miles
+           FROM ({VEHICLE_DAY_MPG_SQL}) v)
+SELECT d.range_miles, d.yyyymm, COUNT(*) AS vehicle_days, COUNT(*) FILTER (WHERE d.mpd <= d.range_miles) AS within,
+       (COUNT(*) FILTER (WHERE d.mpd <= d.range_miles))::DOUBLE / COUNT(*) AS share
+FROM d WHERE d.yyyymm BETWEEN 200803 AND 200904 GROUP BY 1, 2
 """
 
 

@@ -93,9 +93,9 @@ WITH p AS ({PERSON_DAILY_MILES_SQL}),
 th AS ({_thresholds_sql()}),
 below AS (SELECT th.threshold_miles, COUNT(p.houseid) AS n
           FROM th LEFT JOIN p ON p.miles < th.threshold_miles GROUP BY th.threshold_miles)
-SELECT below.threshold_miles, below.n AS persons_below, tot.n AS persons_total,
-       CASE WHEN tot.n > 0 THEN below.n::DOUBLE / tot.n END AS share
-FROM below, (SELECT COUNT(*) AS n FROM p) tot
+SELECT threshold_miles, n AS persons_below, (SELECT COUNT(*) FROM p) AS persons_total,
+       n::DOUBLE / NULLIF((SELECT COUNT(*) FROM p), 0) AS share
+FROM below
 """
 
 
@@ -114,8 +114,9 @@ WITH p AS (SELECT CAST(tdaydate AS INTEGER) AS yyyymm, houseid, personid,
            FROM ({DISTINCT_TRIPS_SQL}) t GROUP BY 1, 2, 3),
 th AS ({_thresholds_sql()}),
 m AS (SELECT yyyymm, COUNT(*) AS n FROM p GROUP BY yyyymm),
-below AS (SELECT m.yyyymm, th.threshold_miles, COUNT(p.houseid) AS n
-          FROM m JOIN th ON TRUE LEFT JOIN p ON p.yyyymm = m.yyyymm AND p.miles < th.threshold_miles
+mt AS (SELECT yyyymm, unnest([{', '.join(str(t) for t in DISTANCE_THRESHOLDS)}]) AS threshold_miles FROM m),
+below AS (SELECT mt.yyyymm, CAST(mt.threshold_miles AS INTEGER) AS threshold_miles, COUNT(p.houseid) AS n
+          FROM mt LEFT JOIN p ON p.yyyymm = mt.yyyymm AND p.miles < mt.threshold_miles
           GROUP BY 1, 2)
 SELECT below.yyyymm, below.threshold_miles, below.n AS persons_below, m.n AS persons_total,
        below.n::DOUBLE / m.n AS share
@@ -139,9 +140,10 @@ h AS (SELECT DISTINCT rtrim(houseid) AS houseid, hhstate FROM households),
 p AS (SELECT p0.*, h.hhstate FROM p0 LEFT JOIN h USING (houseid)),
 th AS ({_thresholds_sql()}),
 s AS (SELECT hhstate, COUNT(*) AS n FROM p GROUP BY hhstate),
-below AS (SELECT s.hhstate, th.threshold_miles, COUNT(p.houseid) AS n
-          FROM s JOIN th ON TRUE
-          LEFT JOIN p ON p.hhstate IS NOT DISTINCT FROM s.hhstate AND p.miles < th.threshold_miles
+st AS (SELECT hhstate, unnest([{', '.join(str(t) for t in DISTANCE_THRESHOLDS)}]) AS threshold_miles FROM s),
+below AS (SELECT st.hhstate, CAST(st.threshold_miles AS INTEGER) AS threshold_miles, COUNT(p.houseid) AS n
+          FROM st
+          LEFT JOIN p ON p.hhstate IS NOT DISTINCT FROM st.hhstate AND p.miles < st.threshold_miles
           GROUP BY 1, 2)
 SELECT below.hhstate, below.threshold_miles, below.n AS persons_below, s.n AS persons_total,
        below.n::DOUBLE / s.n AS share
@@ -174,9 +176,9 @@ p AS (SELECT d.miles, w.wtperfin::DOUBLE AS w FROM d JOIN w USING (houseid, pers
 th AS ({_thresholds_sql()}),
 below AS (SELECT th.threshold_miles, COALESCE(SUM(p.w), 0) AS wb
           FROM th LEFT JOIN p ON p.miles < th.threshold_miles GROUP BY 1)
-SELECT below.threshold_miles, below.wb AS weight_below, tot.w AS weight_total,
-       below.wb / NULLIF(tot.w, 0) AS share
-FROM below, (SELECT SUM(w) AS w FROM p) tot
+SELECT threshold_miles, wb AS weight_below, (SELECT SUM(w) FROM p) AS weight_total,
+       wb / NULLIF((SELECT SUM(w) FROM p), 0) AS share
+FROM below
 """
 
 
@@ -224,9 +226,10 @@ WITH d AS (SELECT miles FROM ({PERSON_DAILY_MILES_SQL}) p WHERE miles IS NOT NUL
 n AS (SELECT COUNT(*) AS persons FROM d),
 r AS (SELECT miles, ROW_NUMBER() OVER (ORDER BY miles) AS rn FROM d),
 pc AS (SELECT CAST(unnest([10, 20, 30, 40, 50, 60, 70, 80, 90]) AS INTEGER) AS percentile)
-SELECT pc.percentile, (SELECT r.miles FROM r WHERE r.rn = CAST(ceil(pc.percentile * n.persons / 100.0) AS BIGINT)) AS miles,
-       n.persons
-FROM pc, n
+SELECT pc.percentile,
+       (SELECT r.miles FROM r WHERE r.rn = CAST(ceil(pc.percentile * (SELECT persons FROM n) / 100.0) AS BIGINT)) AS miles,
+       (SELECT persons FROM n) AS persons
+FROM pc
 """
 
 
