@@ -853,6 +853,68 @@ def report_input_coverage(households, trips, vehicles, electricity, transport, g
                       F.coalesce("has_mix", F.lit(False)).alias("has_mix"))
 
 
+# Survey months of the report period, with their listed days.
+_PERIOD_MONTHS_SQL = "SELECT CAST(unnest([" + ", ".join(str(m) for m in report_months()) + "]) AS INTEGER) AS yyyymm"
+
+INTENSITY_COMPARISON_SQL = f"""
+WITH m AS ({_PERIOD_MONTHS_SQL}), g AS ({GRID_CARBON_INTENSITY_SQL}), x AS ({MIX_CARBON_INTENSITY_SQL})
+SELECT m.yyyymm, g.intensity AS grid_intensity, CAST(m.yyyymm + 598 AS INTEGER) AS mix_period,
+       x.intensity AS mix_intensity, x.intensity / NULLIF(g.intensity, 0) AS ratio
+FROM m LEFT JOIN g USING (yyyymm) LEFT JOIN x ON x.yyyymm = m.yyyymm + 598
+"""
+
+_SCALED_MONTHS_SQL = f"""
+SELECT s.yyyymm, s.scale, {_report_days_sql('s.yyyymm')} AS days
+FROM ({HOUSEHOLD_SCALE_SQL}) s WHERE s.yyyymm BETWEEN 200803 AND 200904
+"""
+
+SCENARIO_ELECTRIC_EMISSIONS_SQL = f"""
+WITH s AS ({_SCALED_MONTHS_SQL}),
+sr AS (SELECT yyyymm, scale, days, CAST(unnest([{', '.join(map(str, ALL_RANGES))}]) AS INTEGER) AS range_miles FROM s),
+k AS ({MONTHLY_ELECTRIC_KWH_SQL}), g AS ({GRID_CARBON_INTENSITY_SQL})
+SELECT sr.range_miles, sr.yyyymm, sr.days * sr.scale * g.intensity / 1e6 * COALESCE(k.kwh, 0) AS electric_mmt
+FROM sr LEFT JOIN k USING (range_miles, yyyymm) LEFT JOIN g USING (yyyymm)
+"""
+
+SCENARIO_ELECTRIC_DEMAND_KWH_SQL = f"""
+WITH s AS ({_SCALED_MONTHS_SQL}),
+sr AS (SELECT yyyymm, scale, days, CAST(unnest([{', '.join(map(str, ALL_RANGES))}]) AS INTEGER) AS range_miles FROM s),
+k AS ({MONTHLY_ELECTRIC_KWH_SQL})
+SELECT sr.range_miles, sr.yyyymm, sr.days * sr.scale * COALESCE(k.kwh, 0) / 1e6 AS demand_mkwh
+FROM sr LEFT JOIN k USING (range_miles, yyyymm)
+"""
+
+SCENARIO_FUEL_EMISSIONS_SQL = f"""
+WITH s AS ({_SCALED_MONTHS_SQL}),
+h AS (SELECT 'hybrid' AS kind, yyyymm, scale, days,
+             CAST(unnest([{', '.join(map(str, PLUGIN_HYBRID_RANGES))}]) AS INTEGER) AS range_miles FROM s),
+e AS (SELECT 'electric' AS kind, yyyymm, scale, days,
+             CAST(unnest([{', '.join(map(str, ELECTRIC_VEHICLE_RANGES))}]) AS INTEGER) AS range_miles FROM s),
+x AS ({MONTHLY_EXCESS_FUEL_CO2_SQL}), f AS ({MONTHLY_FALLBACK_FUEL_CO2_SQL})
+SELECT h.kind, h.range_miles, h.yyyymm, h.days * h.scale * COALESCE(x.sampled_mmt, 0) AS fuel_mmt
+FROM h LEFT JOIN x USING (range_miles, yyyymm)
+UNION ALL
+SELECT e.kind, e.range_miles, e.yyyymm, e.days * e.scale * COALESCE(f.sampled_mmt, 0) AS fuel_mmt
+FROM e LEFT JOIN f USING (range_miles, yyyymm)
+"""
+
+REPORT_INPUT_COVERAGE_SQL = f"""
+WITH m AS ({_PERIOD_MONTHS_SQL}), h AS ({HOUSEHOLDS_PER_MONTH_SQL}), c AS ({MONTHLY_TRIP_CO2_SQL}),
+o AS (SELECT DISTINCT 'T' AS f, rtrim(msn) AS msn, yyyymm FROM energy_co2_transport
+      UNION ALL SELECT DISTINCT 'E', rtrim(msn), yyyymm FROM energy_co2_electricity
+      UNION ALL SELECT DISTINCT 'G', rtrim(msn), yyyymm FROM energy_generation)
+SELECT m.yyyymm, COALESCE(h.households, 0) AS households, COALESCE(c.trips, 0) AS baseline_trips,
+       EXISTS (SELECT 1 FROM o WHERE f = 'T' AND msn = 'TEACEUS' AND o.yyyymm = m.yyyymm) AS has_transport,
+       EXISTS (SELECT 1 FROM o WHERE f = 'E' AND msn = 'TXEIEUS' AND o.yyyymm = m.yyyymm)
+         AND EXISTS (SELECT 1 FROM o WHERE f = 'G' AND msn = 'ELETPUS' AND o.yyyymm = m.yyyymm) AS has_grid,
+       EXISTS (SELECT 1 FROM o WHERE f = 'E' AND msn = 'NNEIEUS' AND o.yyyymm = m.yyyymm + 598)
+         AND EXISTS (SELECT 1 FROM o WHERE f = 'G' AND msn = 'NUETPUS' AND o.yyyymm = m.yyyymm + 598)
+         AND EXISTS (SELECT 1 FROM o WHERE f = 'G' AND msn = 'NGETPUS' AND o.yyyymm = m.yyyymm + 598)
+         AND EXISTS (SELECT 1 FROM o WHERE f = 'G' AND msn = 'WYETPUS' AND o.yyyymm = m.yyyymm + 598) AS has_mix
+FROM m LEFT JOIN h USING (yyyymm) LEFT JOIN c USING (yyyymm)
+"""
+
+
 # --- jobs over a dataset folder -----------------------------------------------------------
 
 def _survey(spark: SparkSession, data_dir: str):

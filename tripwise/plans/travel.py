@@ -470,6 +470,18 @@ def top_vehicle_days(trips: DataFrame, vehicles: DataFrame, k: int = 100) -> Dat
                       "houseid", "vehid", "yyyymm", "mpd", "epatmpg")
 
 
+TOP_VEHICLE_DAYS_SQL = f"""
+WITH d AS (SELECT dd.houseid, dd.vehid, dd.yyyymm, dd.mpd, v.epatmpg
+           FROM (SELECT t.houseid, t.vehid, CAST(t.tdaydate AS INTEGER) AS yyyymm, SUM(t.trpmiles) AS mpd
+                 FROM ({DISTINCT_TRIPS_SQL}) t GROUP BY 1, 2, 3) dd
+           JOIN (SELECT houseid, vehid, CAST(tdaydate AS INTEGER) AS yyyymm, epatmpg FROM ({DISTINCT_VEHICLES_SQL}) v0) v
+             ON v.houseid = dd.houseid AND v.vehid = dd.vehid AND v.yyyymm = dd.yyyymm
+           WHERE dd.mpd IS NOT NULL)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY mpd DESC, houseid, vehid, yyyymm) AS INTEGER) AS rank,
+                      houseid, vehid, yyyymm, mpd, epatmpg FROM d) WHERE rank <= 100
+"""
+
+
 # --- jobs over a dataset folder -----------------------------------------------------------
 
 def travellers_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
