@@ -159,3 +159,22 @@ def test_run_all_reports_resumes_and_matches_each_report(spark, scratch):
     alone = sorted(map(tuple, travel.fuel_economy_by_trip_length_report(survey["trips"], survey["vehicles"]).collect()))
     stored = sorted(map(tuple, spark.read.parquet(os.path.join(stopped, "fuel_economy_by_trip_length")).collect()))
     assert alone == stored
+
+
+def test_reports_on_loaded_tables_can_skip_deduplication(spark, scratch):
+    from tripwise.operators.survey import ROWS_ARE_DISTINCT_CONF
+    from tripwise.plans import emissions, quality
+    folder = dataset("sf0.001")
+    survey = read_survey(spark, folder)
+    energy = read_energy(spark, folder)
+    clean_dir = quality.write_clean_trip_table(survey["trips"], os.path.join(scratch, "clean"))
+    clean = spark.read.parquet(clean_dir["trips_clean"])
+    args = (survey["households"], clean, survey["vehicles"].distinct(),
+            energy["energy_co2_electricity"], energy["energy_generation"])
+    expected = sorted(map(tuple, emissions.electric_vehicle_savings(*args).collect()))
+    spark.conf.set(ROWS_ARE_DISTINCT_CONF, "true")
+    try:
+        got = sorted(map(tuple, emissions.electric_vehicle_savings(*args).collect()))
+    finally:
+        spark.conf.unset(ROWS_ARE_DISTINCT_CONF)
+    assert got == expected

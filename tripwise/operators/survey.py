@@ -16,14 +16,27 @@ from tripwise.functions.keys import month_key, positive_vehicle_id, trimmed
 from tripwise.sources.schemas import SURVEY_ID_COLUMNS
 
 
+# Session setting that declares the survey inputs already distinct, with trimmed ids: true
+# for tables written by ``load_survey`` or ``write_clean_trip_table``, whose keys are unique.
+ROWS_ARE_DISTINCT_CONF = "tripwise.survey.rowsAreDistinct"
+
+
+def rows_are_distinct(df: DataFrame) -> bool:
+    """True when the session declares survey inputs distinct (``ROWS_ARE_DISTINCT_CONF``)."""
+    return df.sparkSession.conf.get(ROWS_ARE_DISTINCT_CONF, "false").lower() == "true"
+
+
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     """Rows of a survey table with ids trimmed of trailing blanks, each distinct row once.
 
-    Equality is over every column, so this reads the whole row; two rows that differ
-    in any column both stay.
+    Equality is over every column, so this reads the whole row and shuffles it once
+    (map-side combining first collapses verbatim copies); two rows that differ in any
+    column both stay.  Inputs written by the loaders are distinct already: setting
+    ``tripwise.survey.rowsAreDistinct`` to ``true`` skips the shuffle for them.
     """
     ids = [c for c in SURVEY_ID_COLUMNS[table] if c in df.columns]
-    return df.withColumns({c: trimmed(c) for c in ids}).distinct()
+    trimmed_rows = df.withColumns({c: trimmed(c) for c in ids})
+    return trimmed_rows if rows_are_distinct(df) else trimmed_rows.distinct()
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
