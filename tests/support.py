@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: DuckDB reference runs and tolerant frame comparison."""
+"""Helpers shared by the tests: DuckDB runs of the expected-result SQL and tolerant frame comparison."""
 
 from __future__ import annotations
 
