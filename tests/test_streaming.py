@@ -48,7 +48,9 @@ def test_vehicle_daily_miles_survives_a_restart(spark, trips, scratch):
 def test_daily_distance_stream(spark, trips, scratch):
     inbox, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
     os.makedirs(inbox)
-    _arrive(trips, inbox, 4, seed=3)
+    _arrive(trips, inbox, 3, seed=3)
+    ts.daily_distance_stream(_stream(spark, inbox, trips.schema), work).awaitTermination()
+    _arrive(trips, inbox, 2, seed=7)
     ts.daily_distance_stream(_stream(spark, inbox, trips.schema), work).awaitTermination()
     assert_same_rows(ts.read_daily_distance(spark, work).toPandas(),
                      travel.daily_distance_distribution(trips).toPandas())

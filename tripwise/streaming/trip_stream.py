@@ -93,32 +93,81 @@ def read_vehicle_daily_miles(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # --- daily distance distribution --------------------------------------------------------
 
+DELTA_SCHEMA = "threshold_miles int, below_delta long, total_delta long"
+PERSON_STATE_SCHEMA = "miles decimal(24,5)"
+
+
+def person_band_changes(thresholds: Sequence[int]):
+    """State function: a person's positive miles so far, and the threshold counts they change.
+
+    For each new batch of a person's distinct trip rows it adds their positive miles to
+    the stored distance and emits one row per threshold whose count changes:
+    ``below_delta`` is +1 or -1 as the person crosses it, ``total_delta`` is 1 the first
+    time the person is seen.  State is one decimal per person.
+    """
+    import pandas as pd
+
+    bounds = [int(t) for t in thresholds]
+
+    def change(key, batches, state):
+        first_seen = not state.exists
+        old = None if first_seen else state.get[0]
+        miles = old
+        for pdf in batches:
+            positive = [m for m in pdf["trpmiles"] if m is not None and m > 0]
+            if positive:
+                miles = (miles if miles is not None else 0) + sum(positive)
+        state.update((miles,))
+        rows = []
+        for t in bounds:
+            before = 1 if old is not None and old < t else 0
+            after = 1 if miles is not None and miles < t else 0
+            if first_seen or before != after:
+                rows.append((t, after - before, 1 if first_seen else 0))
+        if rows:
+            yield pd.DataFrame(rows, columns=["threshold_miles", "below_delta", "total_delta"])
+
+    return change
+
+
 def daily_distance_stream(trips: DataFrame, work_dir: str,
                           thresholds: Sequence[int] = DISTANCE_THRESHOLDS,
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep the daily distance distribution current as trips arrive.
 
-    Person distances live in the state store and their changes in an update log; after
-    each micro-batch the small result table ``work_dir/daily_distance_distribution`` is
-    rewritten from the latest distance of every person.
+    Each person's distance lives in the state store (one decimal per person).  A
+    micro-batch emits only the threshold counts that its persons change, sums them to at
+    most one row per threshold and stores them under its batch id; the result table
+    ``work_dir/daily_distance_distribution`` is then rebuilt from those small delta rows,
+    so the work per batch grows with the batch, not with the number of persons.
     """
-    log = UpdateLog(f"{work_dir}/person_miles")
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    deltas = UpdateLog(f"{work_dir}/threshold_deltas")
     result_dir = f"{work_dir}/daily_distance_distribution"
-    miles = F.col("trpmiles")
-    persons = (distinct_trip_stream(trips).groupBy("houseid", "personid")
-               .agg(F.sum(F.when(miles > 0, miles)).alias("miles"), F.count(F.lit(1)).alias("trips")))
+    changes = (distinct_trip_stream(trips).select("houseid", "personid", "trpmiles")
+               .groupBy("houseid", "personid")
+               .applyInPandasWithState(person_band_changes(thresholds), DELTA_SCHEMA, PERSON_STATE_SCHEMA,
+                                       "append", GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        summed = batch.groupBy("threshold_miles").agg(F.sum("below_delta").alias("below_delta"),
+                                                      F.sum("total_delta").alias("total_delta"))
+        deltas.write(summed, batch_id)
         spark = batch.sparkSession
-        current = log.latest(spark, ["houseid", "personid"])
-        distribution_from_persons(current, thresholds).write.mode("overwrite").parquet(result_dir)
-
-    return _run(persons, f"{work_dir}/checkpoints/person_miles", handle, "update",
+        totals = (spark.read.parquet(deltas.folder).groupBy("threshold_miles")
+                  .agg(F.sum("below_delta").alias("persons_below"), F.sum("total_delta").alias("persons_total")))
+        (totals.select(F.col("threshold_miles").cast("int"), F.col("persons_below").cast("long"),
+                       F.col("persons_total").cast("long"),
+                       ratio("persons_below", "persons_total").alias("share"))
+         .coalesce(1).write.mode("overwrite").parquet(result_dir))
+
+    return _run(changes, f"{work_dir}/checkpoints/person_miles", handle, "append",
                 available_now, processing_time)
 
 
 def distribution_from_persons(persons: DataFrame, thresholds: Sequence[int] = DISTANCE_THRESHOLDS) -> DataFrame:
+    """The distribution from per-person distances (``miles``), as the batch report computes it."""
     return threshold_sweep(persons, thresholds, lambda t: {
         "persons_below": f"count_if(miles < {t})",
         "persons_total": "count(1)",
