@@ -1,6 +1,7 @@
 """Streaming jobs: results after the whole table has arrived equal the batch reports."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def _arrive(trips, folder, parts, seed):
         rows.coalesce(1).write.parquet(os.path.join(folder, f"arrival_{seed}_{p}"))
         for name in os.listdir(os.path.join(folder, f"arrival_{seed}_{p}")):
             if name.endswith(".parquet"):
-                os.rename(os.path.join(folder, f"arrival_{seed}_{p}", name),
-                          os.path.join(folder, f"trips_{seed}_{p}.parquet"))
+                shutil.copyfile(os.path.join(folder, f"arrival_{seed}_{p}", name),
+                                os.path.join(folder, f"trips_{seed}_{p}.parquet"))
 
 
 def _stream(spark, folder, schema):

@@ -473,6 +473,16 @@ FROM b JOIN t USING (yyyymm)
 """
 
 
+HOUSEHOLD_EMISSIONS_SHARE_TRUE_CALENDAR_SQL = f"""
+WITH s AS ({HOUSEHOLD_SCALE_SQL}), c AS ({MONTHLY_TRIP_CO2_SQL}), t AS ({TRANSPORT_CO2_MONTHLY_SQL}),
+b AS (SELECT c.yyyymm, day(last_day(make_date(c.yyyymm // 100, c.yyyymm % 100, 1))) * s.scale * c.sampled_mmt AS household_mmt
+      FROM c JOIN s USING (yyyymm) WHERE c.yyyymm BETWEEN 200803 AND 200904)
+SELECT b.yyyymm, b.household_mmt, t.transport_mmt::DOUBLE AS transport_mmt,
+       100 * b.household_mmt / NULLIF(t.transport_mmt::DOUBLE, 0) AS share_pct
+FROM b JOIN t USING (yyyymm)
+"""
+
+
 # --- electrification scenarios ----------------------------------------------------------
 
 def _shifted_month(col: Column, months: int) -> Column:
