@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.functions.keys import trimmed
 from tripwise.functions.values import energy_value_overflows, is_decimal_text, parse_energy_value
 from tripwise.plans.energy import series_catalog
 from tripwise.session import fresh_work_dir
