@@ -67,27 +67,29 @@ def bind_survey_columns(df: DataFrame, table: str, from_text: bool = False) -> D
     unknown = sorted(c for c in by_lower if c not in types)
     if unknown:
         raise UnknownColumnError(f"{table}: columns not in the declared schema: {unknown}")
-    cols, type_bad, width_bad = [], F.lit(False), F.lit(False)
+    exprs, type_bad, width_bad = [], [], []
     for name in sorted(types):
         declared = types[name]
+        spark_type = spark_type_name(declared)
         if name not in by_lower:
-            cols.append(F.lit(None).cast(spark_type_name(declared)).alias(name))
+            exprs.append(f"CAST(NULL AS {spark_type}) AS `{name}`")
             continue
-        src = F.col(by_lower[name])
+        src = f"`{by_lower[name]}`"
         if declared.startswith("char("):
-            text = src.cast("string")
-            if from_text:
-                text = F.coalesce(text, F.lit(""))
-            value = F.rtrim(text)
-            width_bad = width_bad | F.coalesce(F.char_length(value) > int(declared[5:-1]), F.lit(False))
+            text = f"coalesce(CAST({src} AS STRING), '')" if from_text else f"CAST({src} AS STRING)"
+            value = f"rtrim({text})"
+            width_bad.append(f"coalesce(char_length({value}) > {int(declared[5:-1])}, false)")
         else:
-            raw = F.trim(src.cast("string")) if from_text or isinstance(
-                df.schema[by_lower[name]].dataType, T.StringType) else src
-            value = raw.try_cast(spark_type_name(declared))
-            missing = src.isNull() if from_text else F.lit(False)
-            type_bad = type_bad | missing | (src.isNotNull() & value.isNull())
-        cols.append(value.alias(name))
-    return df.select(*cols, type_bad.alias("_type_bad"), width_bad.alias("_width_bad"))
+            is_text = from_text or isinstance(df.schema[by_lower[name]].dataType, T.StringType)
+            raw = f"trim(CAST({src} AS STRING))" if is_text else src
+            value = f"try_cast({raw} AS {spark_type})"
+            if from_text:
+                type_bad.append(f"({src} IS NULL)")
+            type_bad.append(f"({src} IS NOT NULL AND {value} IS NULL)")
+        exprs.append(f"{value} AS `{name}`")
+    exprs.append(f"({' OR '.join(type_bad) or 'false'}) AS _type_bad")
+    exprs.append(f"({' OR '.join(width_bad) or 'false'}) AS _width_bad")
+    return df.selectExpr(*exprs)
 
 
 def survey_checks(bound: DataFrame, table: str) -> DataFrame:
