@@ -38,9 +38,10 @@ def test_vehicle_daily_miles_survives_a_restart(spark, trips, scratch):
     inbox, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
     os.makedirs(inbox)
     _arrive(trips, inbox, 3, seed=1)
-    ts.vehicle_daily_miles_stream(_stream(spark, inbox, trips.schema), work).awaitTermination()
+    ts.vehicle_daily_miles_stream(_stream(spark, inbox, trips.schema), work, compact_every=2).awaitTermination()
     _arrive(trips, inbox, 2, seed=2)
-    ts.vehicle_daily_miles_stream(_stream(spark, inbox, trips.schema), work).awaitTermination()
+    ts.vehicle_daily_miles_stream(_stream(spark, inbox, trips.schema), work, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(work, "vehicle_daily_miles_snapshots"))
     got = ts.read_vehicle_daily_miles(spark, work).toPandas()
     expected = emissions.vehicle_daily_miles(trips).toPandas()
     assert_same_rows(got, expected)

@@ -41,21 +41,47 @@ class UpdateLog:
     """Changed rows of each micro-batch, stored as ``batch_id=N`` folders of one table.
 
     Writing a batch replaces its own folder only, so a replayed batch is idempotent.
+    ``compact`` stores the latest row of every key as a snapshot ``upto=N``; reads then
+    take the newest snapshot and only the batches after it (partition pruning skips the
+    rest), so a read does not grow with the number of batches.
     """
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
+        self.snapshots = f"{self.folder}_snapshots"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/batch_id={int(batch_id)}")
 
+    def _newest_snapshot(self, spark: SparkSession) -> int | None:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.snapshots)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return None
+        done = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name[len("upto="):]))
+        return max(done) if done else None
+
     def latest(self, spark: SparkSession, key: Sequence[str]) -> DataFrame:
         """The latest logged row of each key."""
         log = spark.read.parquet(self.folder)
+        upto = self._newest_snapshot(spark)
+        if upto is not None:
+            snapshot = (spark.read.parquet(f"{self.snapshots}/upto={upto}")
+                        .withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType)))
+            log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
         values = [c for c in log.columns if c not in (*key, "batch_id")]
         return (log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
                 .select(*key, "_v.*"))
 
+    def compact(self, spark: SparkSession, key: Sequence[str], batch_id: int) -> None:
+        """Store the latest row of every key up to ``batch_id`` as a snapshot."""
+        self.latest(spark, key).write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(batch_id)}")
+
 
 def _run(query_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
          output_mode: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -71,18 +97,26 @@ def _run(query_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int
 # --- vehicle daily miles ------------------------------------------------------------------
 
 def vehicle_daily_miles_stream(trips: DataFrame, work_dir: str, available_now: bool = True,
-                               processing_time: str | None = None) -> StreamingQuery:
+                               processing_time: str | None = None, compact_every: int = 20) -> StreamingQuery:
     """Keep miles per household, vehicle id and trip month current as trips arrive.
 
-    The stored result is the update log under ``work_dir/vehicle_daily_miles``; read it
-    with ``read_vehicle_daily_miles``.
+    The stored result is the update log under ``work_dir/vehicle_daily_miles``, compacted
+    into a snapshot every ``compact_every`` batches; read it with
+    ``read_vehicle_daily_miles``.
     """
     log = UpdateLog(f"{work_dir}/vehicle_daily_miles")
+    key = ["houseid", "vehid", "yyyymm"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(batch.sparkSession, key, batch_id)
+
     days = (distinct_trip_stream(trips)
             .select("houseid", "vehid", month_key("tdaydate").alias("yyyymm"), "trpmiles")
             .groupBy("houseid", "vehid", "yyyymm")
             .agg(F.sum("trpmiles").alias("mpd"), F.count(F.lit(1)).alias("trips")))
-    return _run(days, f"{work_dir}/checkpoints/vehicle_daily_miles", log.write, "update",
+    return _run(days, f"{work_dir}/checkpoints/vehicle_daily_miles", handle, "update",
                 available_now, processing_time)
 
 
