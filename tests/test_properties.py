@@ -210,3 +210,19 @@ def test_schema_violations_by_brute_force(odd):
             for value, n in bad.value_counts().items():
                 expected.append((table, col, value, n))
     assert sorted(map(tuple, got.itertuples(index=False, name=None))) == sorted(expected)
+
+
+def test_states_add_up_to_the_national_savings(odd):
+    args = (odd["households"], odd["trips"], odd["vehicles"], odd["energy_co2_electricity"],
+            odd["energy_generation"])
+    by_state = emissions.electric_vehicle_savings_by_state(*args).toPandas()
+    national = emissions.electric_vehicle_savings(*args).toPandas()
+    summed = by_state.groupby(["range_miles", "yyyymm"], dropna=False)[
+        ["baseline_mmt", "electric_mmt", "fuel_mmt", "delta_mmt"]].sum(min_count=1).reset_index()
+    merged = national.merge(summed, on=["range_miles", "yyyymm"], suffixes=("", "_states"), how="outer")
+    assert len(merged) == len(national)
+    for c in ("baseline_mmt", "electric_mmt", "fuel_mmt", "delta_mmt"):
+        a, b = merged[c], merged[c + "_states"]
+        assert (a.isna() == b.isna()).all(), c
+        both = a.notna()
+        assert ((a[both] - b[both]).abs() <= 1e-9 * a[both].abs().clip(lower=1)).all(), c

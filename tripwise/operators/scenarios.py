@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
                 months: DataFrame | None = None, miles_col: str = "mpd",
                 include: Column | None = None,
-                month_sums: dict[str, Column] | None = None) -> DataFrame:
+                month_sums: dict[str, Column] | None = None,
+                group_cols: Sequence[str] = ()) -> DataFrame:
     """Per (yyyymm, range_miles): legs of every range over the joined vehicle-days.
 
     Output columns: ``gallons_within`` and ``gallons_over`` (sums of ``mpd / mpg`` of
@@ -40,8 +41,10 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
     (name to column) adds per-month totals over *all* vehicle-days, computed in the same
     aggregation, so a report needs one pass over the vehicle-days.  ``months`` (a
     ``yyyymm`` frame) chooses the output months; by default every month with a
-    vehicle-day, taken from the same aggregate.
+    vehicle-day, taken from the same aggregate.  ``group_cols`` split every month
+    further (for example by state); ``months`` then carries those columns too.
     """
+    groups = [*group_cols, "yyyymm"]
     ranges = sorted({int(r) for r in ranges})
     lo, hi = ranges[0], ranges[-1] + 1
     month_sums = dict(month_sums or {})
@@ -50,7 +53,7 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
     mpg = F.col("epatmpg")
     usable = taken & mpg.isNotNull() & (mpg != 0)
     bins = (vehicle_days_mpg
-            .select("yyyymm",
+            .select(*groups,
                     F.coalesce(F.greatest(F.least(F.ceil(miles), F.lit(hi)), F.lit(lo)),
                                F.lit(hi + 1)).cast("int").alias("bin"),
                     F.when(usable, miles / mpg).alias("gallons"),
@@ -59,7 +62,7 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
                     (taken & miles.isNotNull()).cast("int").alias("has_miles"),
                     taken.cast("int").alias("taken"),
                     *[c.alias(f"_m_{n}") for n, c in month_sums.items()])
-            .groupBy("yyyymm", "bin")
+            .groupBy(*groups, "bin")
             .agg(F.sum("gallons").alias("gallons"),
                  F.sum("inverse_mpg").alias("inverse_mpg"),
                  F.sum("inverse_mpg_unknown").alias("inverse_mpg_unknown"),
@@ -67,19 +70,19 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
                  F.sum("taken").cast("long").alias("days"),
                  *[F.sum(f"_m_{n}").alias(f"_m_{n}") for n in month_sums]))
     if months is None:
-        months = bins.select("yyyymm").distinct()
+        months = bins.select(*groups).distinct()
     sums = ["gallons", "inverse_mpg", "inverse_mpg_unknown", "days_with_miles", "days",
             *[f"_m_{n}" for n in month_sums]]
     zero = {c: F.lit(0).cast(bins.schema[c].dataType) for c in sums}
-    marks = months.select("yyyymm", F.explode(F.array(*[F.lit(r) for r in ranges])).alias("bin"))
-    marks = marks.select("yyyymm", "bin", *[zero[c].alias(c) for c in sums], F.lit(1).alias("is_range"))
+    marks = months.select(*groups, F.explode(F.array(*[F.lit(r) for r in ranges])).alias("bin"))
+    marks = marks.select(*groups, "bin", *[zero[c].alias(c) for c in sums], F.lit(1).alias("is_range"))
     both = bins.withColumn("is_range", F.lit(0)).unionByName(marks)
-    order = Window.partitionBy("yyyymm").orderBy("bin", "is_range")
+    order = Window.partitionBy(*groups).orderBy("bin", "is_range")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    month_total = Window.partitionBy("yyyymm")
+    month_total = Window.partitionBy(*groups)
     swept = both.select(
-        "yyyymm", "bin", "is_range",
+        *groups, "bin", "is_range",
         F.sum("gallons").over(upto).alias("gallons_within"),
         F.sum("gallons").over(after).alias("gallons_over"),
         F.sum("inverse_mpg").over(upto).alias("inverse_mpg_within"),
@@ -90,7 +93,7 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
         *[F.sum(f"_m_{n}").over(month_total).alias(n) for n in month_sums])
     legs = ["gallons_within", "gallons_over", "inverse_mpg_within", "inverse_mpg_over", "inverse_mpg_unknown"]
     return swept.where(F.col("is_range") == 1).select(
-        "yyyymm", F.col("bin").alias("range_miles"),
+        *groups, F.col("bin").alias("range_miles"),
         *[F.coalesce(c, zero["gallons" if "gallons" in c else "inverse_mpg"]).alias(c) for c in legs],
         F.coalesce("days_within", F.lit(0).cast("long")).alias("days_within"),
         F.coalesce("vehicle_days", F.lit(0).cast("long")).alias("vehicle_days"),

@@ -500,7 +500,8 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
                      mix_year: int = MIX_YEAR, mix_offset: int = MIX_PERIOD_OFFSET,
                      co2_per_gallon: float = CO2_MMT_PER_GALLON,
                      miles_per_kwh_per_mpg: float = MILES_PER_KWH_PER_MPG,
-                     vehicle_days_mpg: DataFrame | None = None) -> DataFrame:
+                     vehicle_days_mpg: DataFrame | None = None,
+                     by_state: bool = False) -> DataFrame:
     """Monthly national CO2 saved if household vehicles had electric range ``R``.
 
     For each range and survey month with households and baseline trips:
@@ -516,7 +517,9 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     later), a month without a mix row giving no row.  ``drop_missing_codes`` sums only
     positive trip miles and drops vehicles without a positive mpg from both legs.
     ``vehicle_days_mpg`` may pass vehicle-days already joined to mpg, to share one trip
-    scan between reports.
+    scan between reports.  ``by_state`` splits every row by the household's state
+    (NULL when the household is missing), scaled with the national monthly factor, so
+    the states of a month add up to the national row.
     """
     if kind not in KINDS:
         raise ValueError("kind must be 'hybrid' or 'electric'")
@@ -525,8 +528,18 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     vdm = vdm.where(_in_period(first, last))
     scale = _scale_in_period(households, first, last, population, true_calendar)
     kept = (F.col("epatmpg") > 0) & (F.col("positive_trips") > 0)
+    group_cols: list[str] = []
+    months = scale.select("yyyymm")
+    if by_state:
+        states = distinct_households(households).select("houseid", "hhstate")
+        vdm = vdm.join(states, "houseid", "left")
+        group_cols = ["hhstate"]
+        # (state, month) pairs from two trip columns, not from the deduplicated vehicle-days.
+        months = (trips.select(F.rtrim("houseid").alias("houseid"), month_key("tdaydate").alias("yyyymm"))
+                  .where(_in_period(first, last)).distinct()
+                  .join(states, "houseid", "left").select("hhstate", "yyyymm").distinct())
     swept = range_sweep(
-        vdm, ranges, months=scale.select("yyyymm"),
+        vdm, ranges, months=months, group_cols=group_cols,
         miles_col="positive_miles" if drop_missing_codes else "mpd",
         include=kept if drop_missing_codes else None,
         month_sums={"sampled_gallons": F.when(kept, F.col("positive_miles") / F.col("epatmpg")),
@@ -561,14 +574,14 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     kwh = kwh_from_gallons(electric_gallons, miles_per_kwh_per_mpg)
 
     out = with_intensity.select(
-        F.col("range_miles").cast("int"), "yyyymm", "baseline_mmt",
+        *group_cols, F.col("range_miles").cast("int"), "yyyymm", "baseline_mmt",
         _national(F.col("days"), F.col("scale"),
                   kwh * F.col("intensity") / F.lit(1e6)).alias("electric_mmt"),
         _national(F.col("days"), F.col("scale"),
                   fuel_gallons * F.lit(co2_per_gallon)).alias("fuel_mmt"))
     delta, delta_pct = change_from_baseline("baseline_mmt", "electric_mmt", "fuel_mmt")
     return (out.withColumn("delta_mmt", delta).withColumn("delta_pct", delta_pct)
-            .orderBy("range_miles", "yyyymm"))
+            .orderBy(*group_cols, "range_miles", "yyyymm"))
 
 
 def _scenario_sql(ranges: Sequence[int], kind: str, grid: str, charge_first: bool = False,
@@ -641,6 +654,13 @@ def alternative_grid_savings(households, trips, vehicles, electricity, generatio
                             grid="mix", **options)
 
 
+def electric_vehicle_savings_by_state(households, trips, vehicles, electricity, generation,
+                                      ranges: Sequence[int] = ELECTRIC_VEHICLE_RANGES, **options) -> DataFrame:
+    """Electric-car savings split by household state; the states of a month sum to the nation."""
+    return scenario_savings(households, trips, vehicles, electricity, generation, ranges, "electric",
+                            by_state=True, **options)
+
+
 def electrification_range_sweep(households, trips, vehicles, electricity, generation,
                                 ranges: Sequence[int] = (*range(10, 310, 10), *ELECTRIC_VEHICLE_RANGES),
                                 **options) -> DataFrame:
@@ -1046,6 +1066,10 @@ def alternative_grid_savings_month_aligned_job(spark, data_dir):
     return alternative_grid_savings(*_survey(spark, data_dir), *_grid_files(spark, data_dir), month_shift=70)
 
 
+def electric_vehicle_savings_by_state_job(spark, data_dir):
+    return electric_vehicle_savings_by_state(*_survey(spark, data_dir), *_grid_files(spark, data_dir))
+
+
 def electrification_range_sweep_job(spark, data_dir):
     return electrification_range_sweep(*_survey(spark, data_dir), *_grid_files(spark, data_dir))
 
