@@ -170,8 +170,10 @@ def household_roster_consistency(households: DataFrame, persons: DataFrame,
            .select("houseid", "hhsize",
                    F.coalesce("person_rows", F.lit(0).cast("long")).alias("person_rows"), "hhvehcnt",
                    F.coalesce("vehicle_rows", F.lit(0).cast("long")).alias("vehicle_rows")))
-    return out.where(~F.col("person_rows").eqNullSafe(F.col("hhsize").cast("long"))
-                     | ~F.col("vehicle_rows").eqNullSafe(F.col("hhvehcnt").cast("long")))
+    # A NULL stated count disagrees with nothing: only definite differences are listed.
+    differs = ((F.col("person_rows") != F.col("hhsize").cast("long"))
+               | (F.col("vehicle_rows") != F.col("hhvehcnt").cast("long")))
+    return out.where(F.coalesce(differs, F.lit(False)))
 
 
 def split_trip_keys(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -286,7 +288,7 @@ p AS (SELECT rtrim(houseid) AS houseid, COUNT(DISTINCT rtrim(personid)) AS perso
 v AS (SELECT rtrim(houseid) AS houseid, COUNT(DISTINCT rtrim(vehid)) AS vehicle_rows FROM vehicles GROUP BY 1)
 SELECT h.houseid, h.hhsize, COALESCE(p.person_rows, 0) AS person_rows, h.hhvehcnt, COALESCE(v.vehicle_rows, 0) AS vehicle_rows
 FROM h LEFT JOIN p USING (houseid) LEFT JOIN v USING (houseid)
-WHERE COALESCE(p.person_rows, 0) IS DISTINCT FROM h.hhsize OR COALESCE(v.vehicle_rows, 0) IS DISTINCT FROM h.hhvehcnt
+WHERE COALESCE(COALESCE(p.person_rows, 0) <> h.hhsize OR COALESCE(v.vehicle_rows, 0) <> h.hhvehcnt, false)
 """
 
 CLEAN_TRIP_TABLE_SQL = """
