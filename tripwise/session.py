@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit the reports at scale: adaptive execution coalesces small shuffle
-# partitions, splits skewed join partitions and switches joins at run time.
+# partitions, splits skewed join partitions and switches joins at run time; streaming
+# state (which holds every distinct trip row, since late rows of any age are accepted)
+# lives in RocksDB rather than on the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
