@@ -4,8 +4,9 @@ A scenario with electric range ``R`` splits every vehicle-day by its miles ``mpd
 days with ``mpd <= R`` run on electricity, longer days burn gasoline.  For integer
 ranges, ``mpd <= R`` holds exactly when ``ceil(mpd) <= R``, so vehicle-days collapse to
 one row per month and whole-mile bin (bins outside the ranges are clipped to the
-ends; days with NULL miles sit beyond every range and only count as days).  Per-bin sums of gallon-equivalents (``mpd / mpg``) and inverse fuel economy
-(``1 / mpg``) then give every range's legs as prefix and suffix sums over the bins:
+ends; days with NULL miles sit beyond every range and only count as days).  Per-bin
+sums of gallon-equivalents (``mpd / mpg``) and inverse fuel economy (``1 / mpg``) then
+give every range's legs as prefix and suffix sums over the bins:
 
 * electric kWh of days within range: ``sum(mpd / mpg) / k`` over bins ``<= R``;
 * gasoline of days beyond range: ``sum(mpd / mpg)`` over bins ``> R``;
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
                 months: DataFrame | None = None, miles_col: str = "mpd",
                 include: Column | None = None,
@@ -91,7 +93,8 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
         F.sum("days_with_miles").over(upto).alias("days_within"),
         F.sum("days").over(month_total).alias("vehicle_days"),
         *[F.sum(f"_m_{n}").over(month_total).alias(n) for n in month_sums])
-    legs = ["gallons_within", "gallons_over", "inverse_mpg_within", "inverse_mpg_over", "inverse_mpg_unknown"]
+    legs = ["gallons_within", "gallons_over", "inverse_mpg_within", "inverse_mpg_over",
+            "inverse_mpg_unknown"]
     return swept.where(F.col("is_range") == 1).select(
         *groups, F.col("bin").alias("range_miles"),
         *[F.coalesce(c, zero["gallons" if "gallons" in c else "inverse_mpg"]).alias(c) for c in legs],

@@ -33,6 +33,7 @@ from tripwise.functions.constants import (
     PLUGIN_HYBRID_RANGES,
     REPORT_FIRST_MONTH,
     REPORT_LAST_MONTH,
+    REPORT_MONTH_DAYS,
     TRANSPORT_TOTAL_SERIES,
     US_HOUSEHOLDS,
 )
@@ -98,7 +99,7 @@ def survey_month_days(households: DataFrame) -> DataFrame:
 
 
 def _report_days_sql(col: str = "yyyymm") -> str:
-    pairs = ", ".join(f"({m}, {d})" for m, d in zip(report_months(), (31, 30, 31, 30, 31, 30, 31, 30, 31, 30, 31, 28, 31, 30)))
+    pairs = ", ".join(f"({m}, {d})" for m, d in zip(report_months(), REPORT_MONTH_DAYS))
     return f"(SELECT d FROM (VALUES {pairs}) r(m, d) WHERE r.m = {col})"
 
 
