@@ -291,7 +291,7 @@ def household_emissions_by_state(trips: DataFrame, vehicles: DataFrame,
                                  households: DataFrame) -> DataFrame:
     """Sampled one-day household vehicle CO2 by household state and month, unscaled."""
     vdm = vehicle_day_mpg(distinct_trips(trips), distinct_vehicles(vehicles))
-    states = distinct_households(households).select("houseid", "hhstate")
+    states = distinct_households(households).select("houseid", "hhstate").distinct()
     kept = _baseline_days(vdm).join(states, "houseid", "left")
     return (kept.groupBy("hhstate", "yyyymm")
             .agg(F.sum("gallons").alias("g"), F.sum("positive_trips").alias("trips"),
@@ -532,7 +532,7 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     group_cols: list[str] = []
     months = scale.select("yyyymm")
     if by_state:
-        states = distinct_households(households).select("houseid", "hhstate")
+        states = distinct_households(households).select("houseid", "hhstate").distinct()
         vdm = vdm.join(states, "houseid", "left")
         group_cols = ["hhstate"]
         # (state, month) pairs from two trip columns, not from the deduplicated vehicle-days.
@@ -946,6 +946,33 @@ FROM m LEFT JOIN h USING (yyyymm) LEFT JOIN c USING (yyyymm)
 """
 
 
+ELECTRIC_VEHICLE_SAVINGS_BY_STATE_SQL = f"""
+WITH s AS ({_SCALED_MONTHS_SQL}),
+h AS (SELECT DISTINCT rtrim(houseid) AS houseid, hhstate FROM households),
+k AS (SELECT h.hhstate, kt.yyyymm, SUM(kt.trpmiles::DOUBLE / kt.epatmpg::DOUBLE) AS g
+      FROM ({KEPT_TRIPS_SQL}) kt LEFT JOIN h USING (houseid) GROUP BY 1, 2),
+d AS (SELECT v.*, h.hhstate FROM ({VEHICLE_DAY_MPG_SQL}) v LEFT JOIN h USING (houseid)),
+b AS (SELECT k.hhstate, k.yyyymm, s.scale, s.days, s.days * s.scale * {CO2_MMT_PER_GALLON} * k.g AS baseline_mmt
+      FROM k JOIN s USING (yyyymm)),
+br AS (SELECT b.*, CAST(unnest([{', '.join(map(str, ELECTRIC_VEHICLE_RANGES))}]) AS INTEGER) AS range_miles FROM b),
+legs AS (SELECT br.*,
+           COALESCE((SELECT SUM(CASE WHEN d.mpd <= br.range_miles
+                                     THEN d.mpd / NULLIF(d.epatmpg::DOUBLE * {MILES_PER_KWH_PER_MPG}, 0) END)
+                     FROM d WHERE d.yyyymm = br.yyyymm AND d.hhstate IS NOT DISTINCT FROM br.hhstate), 0) AS kwh,
+           COALESCE((SELECT SUM(CASE WHEN d.mpd > br.range_miles AND d.epatmpg <> 0 THEN d.mpd / d.epatmpg::DOUBLE END)
+                     FROM d WHERE d.yyyymm = br.yyyymm AND d.hhstate IS NOT DISTINCT FROM br.hhstate), 0) AS fuel_gallons
+         FROM br),
+x AS (SELECT l.hhstate, l.range_miles, l.yyyymm, l.baseline_mmt,
+             l.days * l.scale * g.intensity / 1e6 * l.kwh AS electric_mmt,
+             l.days * l.scale * {CO2_MMT_PER_GALLON} * l.fuel_gallons AS fuel_mmt
+      FROM legs l LEFT JOIN ({GRID_CARBON_INTENSITY_SQL}) g USING (yyyymm))
+SELECT hhstate, range_miles, yyyymm, baseline_mmt, electric_mmt, fuel_mmt,
+       baseline_mmt - electric_mmt - fuel_mmt AS delta_mmt,
+       100 * (baseline_mmt - electric_mmt - fuel_mmt) / NULLIF(baseline_mmt, 0) AS delta_pct
+FROM x
+"""
+
+
 # --- jobs over a dataset folder -----------------------------------------------------------
 
 def _survey(spark: SparkSession, data_dir: str):

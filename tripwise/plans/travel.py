@@ -128,7 +128,7 @@ def daily_distance_by_state(trips: DataFrame, households: DataFrame,
                             thresholds: Sequence[int] = DISTANCE_THRESHOLDS) -> DataFrame:
     """The daily distance distribution by the household's state (NULL when the household is missing)."""
     persons = person_distances(distinct_trips(trips))
-    states = distinct_households(households).select("houseid", "hhstate")
+    states = distinct_households(households).select("houseid", "hhstate").distinct()
     grouped = persons.join(states, "houseid", "left")
     return threshold_sweep(grouped, thresholds, _below_and_total, group_cols=["hhstate"]).select(
         "hhstate", *_share_columns("persons_below", "persons_total"))
