@@ -42,17 +42,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     missing setting is an error, because executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None) or None
-    if not current:
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    wanted = spark.conf.get("spark.checkpoint.dir", None)
+    if not wanted:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder on shared storage before running jobs "
                 "that write tables or checkpoints")
-        current = tempfile.mkdtemp(prefix="tripwise-checkpoints-")
-    sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+        wanted = tempfile.mkdtemp(prefix="tripwise-checkpoints-")
+    sc.setCheckpointDir(wanted)
+    return sc.getCheckpointDir()
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
