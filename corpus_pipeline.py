@@ -27,12 +27,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-equal ones: the one that names the group.
 
-    Rows that repeat its id and text are dropped as well.  Documents without an id are kept only
-    where no document with an id is in their group.
+    Rows that repeat its id and text are dropped as well.  Documents without an id cannot be told
+    apart by their groups and stay.
     """
-    groups = similar_documents(docs)
-    named = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    named = F.col("doc_id") == F.col("component_id")
+    ids = Scratch(spark, "similar").store(
+        similar_documents(docs).where("doc_id is not null").groupBy("doc_id")
+        .agg(F.max(named).alias("kept"), F.count("*").alias("rows")).where("rows > 1 or not kept"), "ids")
+    repeated = docs.join(ids.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

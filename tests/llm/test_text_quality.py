@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tripwise.llm.quality import STATISTICS, isotonic, score_quality, text_statistics
+from tripwise.llm.text_quality import STATISTICS, isotonic, score_quality, text_statistics
 
 
 def test_isotonic_pools_falling_steps():
