@@ -9,7 +9,7 @@ from tripwise.plans.loading import UnknownColumnError, bind_survey_columns, load
 from tripwise.plans.reports import REPORTS, run_all_reports
 from tripwise.sources.csv import read_energy_csv, read_survey_csv
 from tripwise.sources.schemas import survey_schema
-from tripwise.sources.sinks import MANIFEST, write_marker
+from tripwise.sources.sinks import TableGroupWriter
 from tripwise.sources.tables import read_energy, read_survey
 from tests.support import dataset
 
@@ -87,8 +87,9 @@ def test_second_load_needs_overwrite_and_a_stopped_run_resumes(spark, scratch):
     stopped = os.path.join(scratch, "stopped")
     sources = _survey_sources(spark, scratch)
     bound = bind_survey_columns(sources["households"], "households", from_text=True).drop("_type_bad", "_width_bad")
-    write_marker(spark, os.path.join(stopped, MANIFEST), "households,persons,vehicles,trips")
-    bound.write.parquet(os.path.join(stopped, "households"))
+    run = TableGroupWriter(spark, stopped, ["households", "persons", "vehicles", "trips"], inputs=sources.values())
+    assert run.prepare()[0] == "households"
+    run.write("households", bound)
     report = load_survey(spark, sources, stopped, from_text=True).collect()
     assert all(r["written"] for r in report)
     for t in ("households", "persons", "vehicles", "trips"):
@@ -150,31 +151,12 @@ def test_run_all_reports_resumes_and_matches_each_report(spark, scratch):
     with pytest.raises(FileExistsError):
         run_all_reports(spark, survey, energy, target)
     stopped = os.path.join(scratch, "stopped")
-    write_marker(spark, os.path.join(stopped, MANIFEST), ",".join(REPORTS))
-    spark.read.parquet(os.path.join(target, "daily_distance_distribution")).write.parquet(
-        os.path.join(stopped, "daily_distance_distribution"))
+    run = TableGroupWriter(spark, stopped, REPORTS, inputs=[*survey.values(), *energy.values()])
+    run.prepare()
+    run.write("daily_distance_distribution", spark.read.parquet(os.path.join(target, "daily_distance_distribution")))
     second = {r["report"]: r["rows"] for r in run_all_reports(spark, survey, energy, stopped).collect()}
     assert second == first
     from tripwise.plans import travel
     alone = sorted(map(tuple, travel.fuel_economy_by_trip_length_report(survey["trips"], survey["vehicles"]).collect()))
     stored = sorted(map(tuple, spark.read.parquet(os.path.join(stopped, "fuel_economy_by_trip_length")).collect()))
     assert alone == stored
-
-
-def test_reports_on_loaded_tables_can_skip_deduplication(spark, scratch):
-    from tripwise.operators.survey import ROWS_ARE_DISTINCT_CONF
-    from tripwise.plans import emissions, quality
-    folder = dataset("sf0.001")
-    survey = read_survey(spark, folder)
-    energy = read_energy(spark, folder)
-    clean_dir = quality.write_clean_trip_table(survey["trips"], os.path.join(scratch, "clean"))
-    clean = spark.read.parquet(clean_dir["trips_clean"])
-    args = (survey["households"], clean, survey["vehicles"].distinct(),
-            energy["energy_co2_electricity"], energy["energy_generation"])
-    expected = sorted(map(tuple, emissions.electric_vehicle_savings(*args).collect()))
-    spark.conf.set(ROWS_ARE_DISTINCT_CONF, "true")
-    try:
-        got = sorted(map(tuple, emissions.electric_vehicle_savings(*args).collect()))
-    finally:
-        spark.conf.unset(ROWS_ARE_DISTINCT_CONF)
-    assert got == expected

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, dataset
 from tripwise.plans import emissions, travel
 from tripwise.sources.tables import read_energy, read_table
+from tripwise.streaming import jobs
 from tripwise.streaming import trip_stream as ts
 
 
@@ -93,3 +94,33 @@ def test_trip_ingest_keeps_each_good_row_once(spark, trips, scratch):
     assert quarantine.where(F.col("reason") == "").count() == 0
     repeated = clean.groupBy("houseid", "personid", "tdtrpnum").count().where("count > 1").count()
     assert got.where("repeated_key").select("houseid", "personid", "tdtrpnum").distinct().count() == repeated
+
+
+def _dataset_with_trips(spark, folder, trips, as_folder):
+    """A dataset folder whose trip table is one file or a folder of part files, beside an old one."""
+    for name in ("households", "vehicles", "energy_co2_transport"):
+        shutil.copyfile(os.path.join(dataset("odd"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    written = os.path.join(folder, "parts")
+    trips.repartition(4 if as_folder else 1).write.parquet(written)
+    files = [f for f in os.listdir(written) if f.endswith(".parquet")]
+    if as_folder:
+        shutil.copytree(written, os.path.join(folder, "trips.parquet"))
+    else:
+        shutil.copyfile(os.path.join(written, files[0]), os.path.join(folder, "trips.parquet"))
+    shutil.copyfile(os.path.join(dataset("sf0.001"), "trips.parquet"), os.path.join(folder, "trips_old.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_jobs_stream_exactly_the_trip_table(spark, trips, scratch, as_folder):
+    folder = _dataset_with_trips(spark, scratch, trips, as_folder)
+    assert_same_rows(jobs.stream_daily_distance_distribution_job(spark, folder).toPandas(),
+                     travel.daily_distance_distribution(trips).toPandas())
+    assert_same_rows(jobs.stream_household_emissions_share_job(spark, folder).toPandas(),
+                     emissions.household_emissions_share_job(spark, folder).toPandas())
+
+
+def test_empty_trip_table_gives_the_batch_result(spark, trips, scratch):
+    folder = _dataset_with_trips(spark, scratch, trips.limit(0), False)
+    assert_same_rows(jobs.stream_daily_distance_distribution_job(spark, folder).toPandas(),
+                     travel.daily_distance_distribution(trips.limit(0)).toPandas())

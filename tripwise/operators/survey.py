@@ -1,7 +1,7 @@
 """Survey-row normalisation and the aggregates every travel report starts from.
 
 Survey files repeat some rows verbatim and pad some ids with trailing blanks.  Every
-report first trims the ids and keeps each distinct row once (``distinct_rows``), then
+report first trims the ids and keeps each distinct row once (``distinct_trips`` etc.), then
 aggregates *before* joining: trips collapse to one row per person or per vehicle and
 day, so a household with a tenth of all trips becomes a handful of rows before any
 shuffle join, and map-side partial aggregation absorbs its weight.
@@ -9,50 +9,65 @@ shuffle join, and map-side partial aggregation absorbs its weight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions.keys import month_key, positive_vehicle_id, trimmed
 from tripwise.sources.schemas import SURVEY_ID_COLUMNS
 
 
-# Session setting that declares the survey inputs already distinct, with trimmed ids: true
-# for tables written by ``load_survey`` or ``write_clean_trip_table``, whose keys are unique.
-ROWS_ARE_DISTINCT_CONF = "tripwise.survey.rowsAreDistinct"
+TRIP_COLUMNS = ("houseid", "personid", "tdtrpnum", "vehid", "tdaydate", "trpmiles")
+VEHICLE_COLUMNS = ("houseid", "vehid", "tdaydate", "epatmpg")
+HOUSEHOLD_COLUMNS = ("houseid", "tdaydate", "hhstate", "wthhfin")
+PERSON_COLUMNS = ("houseid", "personid", "wtperfin")
 
 
-def rows_are_distinct(df: DataFrame) -> bool:
-    """True when the session declares survey inputs distinct (``ROWS_ARE_DISTINCT_CONF``)."""
-    return df.sparkSession.conf.get(ROWS_ARE_DISTINCT_CONF, "false").lower() == "true"
+def _trimmed_ids(df: DataFrame, table: str) -> DataFrame:
+    return df.withColumns({c: trimmed(c) for c in SURVEY_ID_COLUMNS[table] if c in df.columns})
+
+
+def _wanted(df: DataFrame, usual: tuple[str, ...], also: tuple[str, ...]) -> list[str]:
+    """The ``usual`` columns that the table has, and those asked for."""
+    return [*(c for c in usual if c in df.columns), *also]
 
 
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:
-    """Rows of a survey table with ids trimmed of trailing blanks, each distinct row once.
+    """Whole rows of a survey table with ids trimmed of trailing blanks, each distinct row once."""
+    return _trimmed_ids(df, table).distinct()
+
 
-    Equality is over every column, so this reads the whole row and shuffles it once
-    (map-side combining first collapses verbatim copies); two rows that differ in any
-    column both stay.  Inputs written by the loaders are distinct already: setting
-    ``tripwise.survey.rowsAreDistinct`` to ``true`` skips the shuffle for them.
+def row_digest(columns) -> list[Column]:
+    """128 bits, in two columns, that tell apart rows which differ in any of ``columns``.
+
+    Spark's hashes skip NULLs, so each value is followed by whether it is NULL.
     """
-    ids = [c for c in SURVEY_ID_COLUMNS[table] if c in df.columns]
-    trimmed_rows = df.withColumns({c: trimmed(c) for c in ids})
-    return trimmed_rows if rows_are_distinct(df) else trimmed_rows.distinct()
+    parts = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(salt), *parts).alias(f"_digest_{salt}") for salt in (1, 2)]
+
 
+def distinct_trips(trips: DataFrame, *also: str) -> DataFrame:
+    """``TRIP_COLUMNS`` and the columns ``also`` of the distinct trip rows.
 
-def distinct_trips(trips: DataFrame) -> DataFrame:
-    return distinct_rows(trips, "trips")
+    Trips are the same when they agree in every column, so all are read; what is shuffled is
+    the columns asked for and a digest of the row.
+    """
+    rows, wanted = _trimmed_ids(trips, "trips"), _wanted(trips, TRIP_COLUMNS, also)
+    return rows.select(*wanted, *row_digest(rows.columns)).distinct().select(*wanted)
 
 
-def distinct_vehicles(vehicles: DataFrame) -> DataFrame:
-    return distinct_rows(vehicles, "vehicles")
+def distinct_vehicles(vehicles: DataFrame, *also: str) -> DataFrame:
+    """``VEHICLE_COLUMNS`` and the columns ``also``, once per vehicle; rows of one key are copies."""
+    return _trimmed_ids(vehicles.select(_wanted(vehicles, VEHICLE_COLUMNS, also)), "vehicles").distinct()
 
 
-def distinct_households(households: DataFrame) -> DataFrame:
-    return distinct_rows(households, "households")
+def distinct_households(households: DataFrame, *also: str) -> DataFrame:
+    """``HOUSEHOLD_COLUMNS`` and the columns ``also``, once per household; rows of one key are copies."""
+    return _trimmed_ids(households.select(_wanted(households, HOUSEHOLD_COLUMNS, also)), "households").distinct()
 
 
-def distinct_persons(persons: DataFrame) -> DataFrame:
-    return distinct_rows(persons, "persons")
+def distinct_persons(persons: DataFrame, *also: str) -> DataFrame:
+    """``PERSON_COLUMNS`` and the columns ``also``, once per person; rows of one key are copies."""
+    return _trimmed_ids(persons.select(_wanted(persons, PERSON_COLUMNS, also)), "persons").distinct()
 
 
 def person_distances(trips: DataFrame, group_cols=()) -> DataFrame:

@@ -264,7 +264,7 @@ def baseline_by_vehicle_type(households: DataFrame, trips: DataFrame, vehicles:
                              first: int = REPORT_FIRST_MONTH, last: int = REPORT_LAST_MONTH,
                              population: int = US_HOUSEHOLDS) -> DataFrame:
     """National monthly household vehicle CO2 split by the vehicle's type."""
-    vdm = vehicle_day_mpg(distinct_trips(trips), distinct_vehicles(vehicles),
+    vdm = vehicle_day_mpg(distinct_trips(trips), distinct_vehicles(vehicles, "vehtype"),
                           extra_cols=["vehtype"]).where(_in_period(first, last))
     scale = _scale_in_period(households, first, last, population, False)
     kept = vdm.where((F.col("epatmpg") > 0) & (F.col("positive_trips") > 0))

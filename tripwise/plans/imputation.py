@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.operators.survey import distinct_vehicles
+from tripwise.operators.survey import VEHICLE_COLUMNS, distinct_vehicles
 from tripwise.plans.sampling import uniform_draw
 from tripwise.sources.tables import read_table
 
@@ -40,7 +40,8 @@ FEATURES = sorted({c for level in LEVELS for c in level})
 
 def vehicle_rows(vehicles: DataFrame) -> DataFrame:
     """One row per distinct vehicle (household and vehicle id) with mpg and features."""
-    v = distinct_vehicles(vehicles).select("houseid", "vehid", "epatmpg", *FEATURES)
+    v = distinct_vehicles(vehicles, *(c for c in FEATURES if c not in VEHICLE_COLUMNS)).select(
+        "houseid", "vehid", "epatmpg", *FEATURES)
     return v.groupBy("houseid", "vehid").agg(
         F.max("epatmpg").alias("epatmpg"), *[F.first(c, ignorenulls=True).alias(c) for c in FEATURES])
 

@@ -129,7 +129,7 @@ def load_survey(spark: SparkSession, sources: dict[str, DataFrame], target_dir:
     clean = all(r["width_violations"] == 0 and r["null_keys"] == 0 and r["repeated_keys"] == 0
                 and r["type_violations"] == 0 for r in counts)
     if clean:
-        group = TableGroupWriter(spark, target_dir, list(bound), mode)
+        group = TableGroupWriter(spark, target_dir, list(bound), mode, sources.values())
         for t in group.prepare():
             group.write(t, bound[t].drop("_type_bad", "_width_bad"))
         group.finish()
@@ -188,7 +188,7 @@ def load_energy(spark: SparkSession, sources: dict[str, DataFrame], target_dir:
             c = catalogs[t].select("msn", "column_order", "description", "unit")
             catalog = c if catalog is None else catalog.unionByName(c)
         tables["series_catalog"] = catalog
-        group = TableGroupWriter(spark, target_dir, list(tables), mode)
+        group = TableGroupWriter(spark, target_dir, list(tables), mode, sources.values())
         for name in group.prepare():
             group.write(name, tables[name])
         group.finish()

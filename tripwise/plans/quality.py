@@ -118,8 +118,10 @@ def survey_orphan_rows(households: DataFrame, persons: DataFrame, vehicles: Data
         orphans("persons_household", p, ["houseid"], house_keys, ["houseid", "personid"]),
         orphans("vehicles_household", v, ["houseid"], house_keys, ["houseid", "vehid"]),
         orphans("trips_person", t, ["houseid", "personid"], person_keys, ["houseid", "personid", "tdtrpnum"]),
-        orphans("trips_vehicle", t.where(code > 0), ["houseid", "vehid"], vehicle_keys,
-                ["houseid", "personid", "tdtrpnum"]),
+        t.where(code > 0).join(vehicle_keys, ["houseid", "vehid"], "left_anti")
+        .groupBy("houseid", "personid", "tdtrpnum").agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.lit("trips_vehicle").alias("check_name"), F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+             F.count(F.lit(1)).alias("keys")),
         t.where(code.isNull()).agg(F.lit("trips_vehicle_code").alias("check_name"),
                                    F.count(F.lit(1)).alias("rows"),
                                    F.count_distinct("houseid", "personid", "tdtrpnum").alias("keys")),
@@ -208,7 +210,7 @@ def write_clean_trip_table(trips: DataFrame, target_dir: str, mode: str = "error
     """
     spark = trips.sparkSession
     clean, quarantine = split_trip_keys(trips)
-    group = TableGroupWriter(spark, target_dir, ["trips_clean", "trips_quarantine"], mode)
+    group = TableGroupWriter(spark, target_dir, ["trips_clean", "trips_quarantine"], mode, [trips])
     pending = group.prepare()
     frames = {"trips_clean": clean, "trips_quarantine": quarantine}
     for name in pending:

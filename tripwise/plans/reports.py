@@ -34,7 +34,7 @@ def run_all_reports(spark: SparkSession, survey: dict[str, DataFrame], energy: d
     households, trips, vehicles = survey["households"], survey["trips"], survey["vehicles"]
     electricity, generation = energy["energy_co2_electricity"], energy["energy_generation"]
     transport = energy["energy_co2_transport"]
-    group = TableGroupWriter(spark, target_dir, REPORTS, mode)
+    group = TableGroupWriter(spark, target_dir, REPORTS, mode, [*survey.values(), *energy.values()])
     pending = group.prepare()
     shared: dict[str, DataFrame] = {}
 

@@ -349,7 +349,7 @@ def fuel_economy_by_vehicle_type(trips: DataFrame, vehicles: DataFrame,
     counts = (household_trips(distinct_trips(trips)).where(miles > 0)
               .select("houseid", "vehid", band.alias("band_miles"))
               .groupBy("houseid", "vehid", "band_miles").agg(F.count(F.lit(1)).alias("n")))
-    v = (distinct_vehicles(vehicles).where(F.col("epatmpg") > 0)
+    v = (distinct_vehicles(vehicles, "vehtype").where(F.col("epatmpg") > 0)
          .select("houseid", "vehid", "vehtype", "epatmpg"))
     return (counts.join(v, ["houseid", "vehid"])
             .groupBy("vehtype", "band_miles")
@@ -373,7 +373,7 @@ FROM q JOIN v USING (houseid, vehid) GROUP BY 1, 2
 def travel_mode_share(trips: DataFrame) -> DataFrame:
     """Share of person trips and of positive person miles by travel mode."""
     miles = F.col("trpmiles")
-    modes = (distinct_trips(trips).groupBy("trptrans")
+    modes = (distinct_trips(trips, "trptrans").groupBy("trptrans")
              .agg(F.count(F.lit(1)).alias("trips"), F.sum(F.when(miles > 0, miles)).alias("miles")))
     everything = Window.partitionBy()
     return modes.select(
@@ -394,7 +394,7 @@ FROM m
 def trip_purpose_summary(trips: DataFrame) -> DataFrame:
     """Trips, positive trips, miles and mean trip length by purpose group and weekday/weekend."""
     miles = F.col("trpmiles")
-    return (distinct_trips(trips).groupBy("trippurp", "tdwknd")
+    return (distinct_trips(trips, "trippurp", "tdwknd").groupBy("trippurp", "tdwknd")
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.count_if(miles > 0).alias("positive_trips"),
                  F.sum(F.when(miles > 0, miles)).alias("miles"))
@@ -413,7 +413,7 @@ FROM ({DISTINCT_TRIPS_SQL}) t GROUP BY 1, 2
 def vehicle_fleet_summary(vehicles: DataFrame) -> DataFrame:
     """Vehicles by type and fuel: count, mean positive mpg, missing mpg and mean age."""
     mpg, age = F.col("epatmpg"), F.col("vehage")
-    return (distinct_vehicles(vehicles).groupBy("vehtype", "fueltype")
+    return (distinct_vehicles(vehicles, "vehtype", "fueltype", "vehage").groupBy("vehtype", "fueltype")
             .agg(F.count(F.lit(1)).alias("vehicles"),
                  F.avg(F.when(mpg > 0, mpg.cast("double"))).alias("avg_mpg"),
                  F.count_if(mpg.isNull() | (mpg <= 0)).alias("missing_mpg"),
@@ -443,9 +443,9 @@ def household_vehicle_miles_share(trips: DataFrame, vehicles: DataFrame) -> Data
              .withColumn("owned", F.lit(True)))
     flagged = per_vehicle.join(owned, ["houseid", "vehid"], "left")
     return (flagged.groupBy("yyyymm")
-            .agg(F.sum("miles").alias("total_miles"),
-                 F.coalesce(F.sum(F.when(F.col("owned"), F.col("miles"))),
-                            F.lit(0).cast("decimal(24,5)")).alias("vehicle_miles"))
+            .agg(F.sum("miles").cast("decimal(24,5)").alias("total_miles"),
+                 F.coalesce(F.sum(F.when(F.col("owned"), F.col("miles"))), F.lit(0))
+                 .cast("decimal(24,5)").alias("vehicle_miles"))
             .withColumn("share", ratio("vehicle_miles", "total_miles")))
 
 

@@ -5,23 +5,26 @@ energy tables, the report tables) is written with a run manifest:
 
 * ``mode="errorifexists"`` (default) refuses to start when any target table exists,
   unless the folder holds an unfinished run of the same group, which is resumed.
-* ``mode="overwrite"`` replaces the targets.
-* A resumed run keeps every table that was committed (it has ``_SUCCESS``) and writes
-  only the missing or unfinished ones, so a rerun after a stop leaves the same tables as
-  one clean run.
+* ``mode="overwrite"`` starts a new run that replaces the targets.
+* The manifest names the run and the tables it has written so far.  A rerun after a stop,
+  in either kind of run, writes only the others.
+* The manifest also holds a fingerprint of the input files.  If they have changed since,
+  the unfinished run is not resumed, so that tables of different inputs never mix.
 
-A group is finished when its ``_COMPLETE`` marker exists.
+A group is finished when its ``_COMPLETE`` marker names the run of the manifest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import json
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 MANIFEST = "_RUN_STARTED"
 COMPLETE = "_COMPLETE"
-SUCCESS = "_SUCCESS"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -47,9 +50,22 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def table_committed(spark: SparkSession, table_dir: str) -> bool:
-    """True when a table folder holds a committed Spark write."""
-    return path_exists(spark, f"{table_dir.rstrip('/')}/{SUCCESS}")
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a marker file; empty when there is none."""
+    if not path_exists(spark, path):
+        return ""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def input_fingerprint(inputs: Iterable[DataFrame]) -> str:
+    """Changes when the files behind ``inputs`` are others; tables not read from files do not count."""
+    files = sorted(f for df in inputs for f in df.inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
 
 
 class TableGroupWriter:
@@ -60,7 +76,8 @@ class TableGroupWriter:
     ``finish()`` marks the group complete.
     """
 
-    def __init__(self, spark: SparkSession, target_dir: str, names, mode: str = "errorifexists"):
+    def __init__(self, spark: SparkSession, target_dir: str, names, mode: str = "errorifexists",
+                 inputs: Iterable[DataFrame] = ()):
         if mode not in ("errorifexists", "overwrite"):
             raise ValueError("mode must be 'errorifexists' or 'overwrite'")
         self.spark = spark
@@ -68,50 +85,38 @@ class TableGroupWriter:
         self.names = list(names)
         self.mode = mode
         self.resuming = False
+        self.run = {"run": uuid.uuid4().hex, "inputs": input_fingerprint(inputs), "written": []}
 
     def table_dir(self, name: str) -> str:
         return f"{self.target_dir}/{name}"
 
     def prepare(self) -> list[str]:
         spark = self.spark
-        manifest = f"{self.target_dir}/{MANIFEST}"
-        complete = f"{self.target_dir}/{COMPLETE}"
+        earlier = json.loads(read_marker(spark, f"{self.target_dir}/{MANIFEST}") or "null")
+        complete = read_marker(spark, f"{self.target_dir}/{COMPLETE}")
         existing = [n for n in self.names if path_exists(spark, self.table_dir(n))]
-        if self.mode == "overwrite":
-            pending = list(self.names)
-        elif path_exists(spark, manifest) and not path_exists(spark, complete):
-            self.resuming = True
-            pending = [n for n in self.names if not table_committed(spark, self.table_dir(n))]
-        elif existing or path_exists(spark, complete):
-            raise FileExistsError(
-                f"target tables already exist in {self.target_dir}: {existing or [COMPLETE]}; "
-                "pass mode='overwrite' to replace them")
-        else:
-            pending = list(self.names)
-        write_marker(spark, manifest, ",".join(self.names))
-        return pending
+        if earlier and earlier["run"] != complete:
+            if earlier["inputs"] == self.run["inputs"]:
+                self.resuming, self.run = True, earlier
+            elif self.mode != "overwrite":
+                raise ValueError(f"the inputs of the unfinished run in {self.target_dir} have changed; "
+                                 "pass mode='overwrite' to start anew")
+        elif existing and self.mode != "overwrite":
+            raise FileExistsError(f"target tables already exist in {self.target_dir}: {existing}; "
+                                  "pass mode='overwrite' to replace them")
+        self._note()
+        return [n for n in self.names if n not in self.run["written"]]
+
+    def _note(self) -> None:
+        write_marker(self.spark, f"{self.target_dir}/{MANIFEST}", json.dumps(self.run))
 
     def write(self, name: str, df: DataFrame, partition_by=None) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_dir(name))
+        self.run["written"].append(name)
+        self._note()
 
     def finish(self) -> None:
-        write_marker(self.spark, f"{self.target_dir}/{COMPLETE}", ",".join(self.names))
-
-
-def write_table_group(spark: SparkSession, target_dir: str,
-                      tables: dict[str, Callable[[], DataFrame]],
-                      mode: str = "errorifexists") -> list[str]:
-    """Write each table of ``tables`` (name to a function building its DataFrame).
-
-    Returns the names written in this run; committed tables of an unfinished earlier
-    run are kept as they are.
-    """
-    group = TableGroupWriter(spark, target_dir, tables, mode)
-    pending = group.prepare()
-    for name in pending:
-        group.write(name, tables[name]())
-    group.finish()
-    return pending
+        write_marker(self.spark, f"{self.target_dir}/{COMPLETE}", self.run["run"])

@@ -12,12 +12,15 @@ from tripwise.session import fresh_work_dir
 from tripwise.sources.tables import read_energy, read_table, table_path
 from tripwise.streaming import trip_stream as ts
 
-TRIP_FILES = "trips*.parquet"
-
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, "trips")).schema
-    return ts.trip_stream(spark, data_dir, schema, file_filter=TRIP_FILES)
+    """The trip table as a stream: all part files of its folder, or exactly its one file."""
+    table = table_path(data_dir, "trips")
+    schema = spark.read.parquet(table).schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return ts.trip_stream(spark, table, schema)
+    return ts.trip_stream(spark, data_dir, schema, file_filter=path.getName())
 
 
 def stream_vehicle_daily_miles_job(spark: SparkSession, data_dir: str) -> DataFrame:

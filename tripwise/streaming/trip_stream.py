@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tripwise.functions.constants import DISTANCE_THRESHOLDS
 from tripwise.functions.keys import month_key, trimmed
 from tripwise.operators.survey import distinct_vehicles
-from tripwise.operators.thresholds import threshold_sweep
 from tripwise.functions.conversions import ratio
 from tripwise.sources.schemas import SURVEY_ID_COLUMNS, SURVEY_KEYS
 
@@ -37,6 +37,27 @@ def distinct_trip_stream(trips: DataFrame) -> DataFrame:
     return trips.withColumns({c: trimmed(c) for c in ids}).dropDuplicates()
 
 
+class VersionedTable:
+    """A small result table that is replaced as a whole while others read it.
+
+    Each version is a folder of its own; readers take the newest that was committed, so
+    there is always one to read, also after a stop in the middle of a replacement.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/version={int(version)}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/version=*/_SUCCESS")
+        done = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+        newest = max((status.getPath().getParent() for status in done),
+                     key=lambda p: int(p.getName().partition("=")[2]))
+        return spark.read.parquet(newest.toString())
+
+
 class UpdateLog:
     """Changed rows of each micro-batch, stored as ``batch_id=N`` folders of one table.
 
@@ -178,7 +199,7 @@ def daily_distance_stream(trips: DataFrame, work_dir: str,
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     deltas = UpdateLog(f"{work_dir}/threshold_deltas")
-    result_dir = f"{work_dir}/daily_distance_distribution"
+    result = VersionedTable(f"{work_dir}/daily_distance_distribution")
     changes = (distinct_trip_stream(trips).select("houseid", "personid", "trpmiles")
                .groupBy("houseid", "personid")
                .applyInPandasWithState(person_band_changes(thresholds), DELTA_SCHEMA, PERSON_STATE_SCHEMA,
@@ -189,28 +210,21 @@ def daily_distance_stream(trips: DataFrame, work_dir: str,
                                                       F.sum("total_delta").alias("total_delta"))
         deltas.write(summed, batch_id)
         spark = batch.sparkSession
-        totals = (spark.read.parquet(deltas.folder).groupBy("threshold_miles")
+        start = spark.createDataFrame([(int(t), 0, 0) for t in thresholds],
+                                      "threshold_miles int, below_delta long, total_delta long")
+        totals = (start.unionByName(spark.read.parquet(deltas.folder).select(
+                      F.col("threshold_miles").cast("int"), "below_delta", "total_delta"))
+                  .groupBy("threshold_miles")
                   .agg(F.sum("below_delta").alias("persons_below"), F.sum("total_delta").alias("persons_total")))
-        (totals.select(F.col("threshold_miles").cast("int"), F.col("persons_below").cast("long"),
-                       F.col("persons_total").cast("long"),
-                       ratio("persons_below", "persons_total").alias("share"))
-         .coalesce(1).write.mode("overwrite").parquet(result_dir))
+        result.write(totals.select("threshold_miles", "persons_below", "persons_total",
+                                   ratio("persons_below", "persons_total").alias("share")), batch_id)
 
     return _run(changes, f"{work_dir}/checkpoints/person_miles", handle, "append",
                 available_now, processing_time)
 
 
-def distribution_from_persons(persons: DataFrame, thresholds: Sequence[int] = DISTANCE_THRESHOLDS) -> DataFrame:
-    """The distribution from per-person distances (``miles``), as the batch report computes it."""
-    return threshold_sweep(persons, thresholds, lambda t: {
-        "persons_below": f"count_if(miles < {t})",
-        "persons_total": "count(1)",
-    }).select("threshold_miles", "persons_below", "persons_total",
-              ratio("persons_below", "persons_total").alias("share"))
-
-
 def read_daily_distance(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/daily_distance_distribution")
+    return VersionedTable(f"{work_dir}/daily_distance_distribution").read(spark)
 
 
 # --- household share of transport CO2 ------------------------------------------------------
@@ -220,36 +234,39 @@ def household_share_stream(trips: DataFrame, households: DataFrame, vehicles: Da
                            processing_time: str | None = None) -> StreamingQuery:
     """Keep the monthly household share of transport CO2 current as trips arrive.
 
-    Households, vehicles and the transport file are read whole; streamed trips join
-    their vehicle (household, vehicle id and month) without state, and the monthly
-    gallon sums live in the state store.  After each micro-batch the result table
-    ``work_dir/household_emissions_share`` (one row per month) is rewritten.
+    Households, vehicles and the transport file are read whole.  The miles of each
+    micro-batch are summed per vehicle and month before they meet the vehicle's fuel
+    economy, so a vehicle with very many trips is one row in that join.  The batch's gallons
+    per month are stored under its id, and a new version of the result table
+    ``work_dir/household_emissions_share`` (one row per month) is made from all of them.
     """
     from tripwise.plans.emissions import household_share_from_monthly
 
     log = UpdateLog(f"{work_dir}/monthly_gallons")
-    result_dir = f"{work_dir}/household_emissions_share"
-    mpg = (distinct_vehicles(vehicles).where(F.col("epatmpg") > 0)
-           .select("houseid", "vehid", month_key("tdaydate").alias("yyyymm"), "epatmpg"))
+    result = VersionedTable(f"{work_dir}/household_emissions_share")
+    mpg_dir = f"{work_dir}/vehicle_mpg/{uuid.uuid4().hex}"
+    (distinct_vehicles(vehicles).where(F.col("epatmpg") > 0)
+     .select("houseid", "vehid", month_key("tdaydate").alias("yyyymm"), "epatmpg").write.parquet(mpg_dir))
     kept = (distinct_trip_stream(trips).where(F.col("trpmiles") > 0)
-            .select("houseid", "vehid", month_key("tdaydate").alias("yyyymm"), "trpmiles")
-            .join(mpg, ["houseid", "vehid", "yyyymm"]))
-    monthly = (kept.groupBy("yyyymm")
-               .agg(F.sum(F.col("trpmiles") / F.col("epatmpg")).alias("gallons"),
-                    F.count(F.lit(1)).alias("trips")))
+            .select("houseid", "vehid", month_key("tdaydate").alias("yyyymm"), "trpmiles"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
         spark = batch.sparkSession
-        current = log.latest(spark, ["yyyymm"])
-        household_share_from_monthly(current, households, transport).write.mode("overwrite").parquet(result_dir)
-
-    return _run(monthly, f"{work_dir}/checkpoints/monthly_gallons", handle, "update",
+        per_vehicle = (batch.groupBy("houseid", "vehid", "yyyymm")
+                       .agg(F.sum("trpmiles").alias("miles"), F.count(F.lit(1)).alias("trips")))
+        log.write(per_vehicle.join(spark.read.parquet(mpg_dir), ["houseid", "vehid", "yyyymm"])
+                  .groupBy("yyyymm").agg(F.sum(F.col("miles") / F.col("epatmpg")).alias("gallons"),
+                                         F.sum("trips").alias("trips")), batch_id)
+        current = (spark.read.parquet(log.folder).groupBy("yyyymm")
+                   .agg(F.sum("gallons").alias("gallons"), F.sum("trips").alias("trips")))
+        result.write(household_share_from_monthly(current, households, transport), batch_id)
+
+    return _run(kept, f"{work_dir}/checkpoints/household_share", handle, "append",
                 available_now, processing_time)
 
 
 def read_household_share(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/household_emissions_share")
+    return VersionedTable(f"{work_dir}/household_emissions_share").read(spark)
 
 
 # --- trip ingest -------------------------------------------------------------------------
