@@ -28,9 +28,9 @@ LIST_VECTORS = 64
 MAX_CENTROIDS = 16_384
 LIST_ROWS = 4_096
 # A vector joins up to COPIES lists within (1 + BORDER) of its nearest centroid's distance; a
-# query reads up to PROBES lists within (1 + REACH).
+# query reads up to PROBES lists within (1 + REACH), and the nearest LEAST_PROBES in any case.
 COPIES, BORDER = 4, 0.2
-PROBES, REACH = 48, 0.6
+PROBES, REACH, LEAST_PROBES = 160, 0.6, 32
 LINKS = 24
 
 
@@ -112,14 +112,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _assign(graph, id_column: str, count: int, reach: float):
-    """Rows (list, id, vector) for the lists within ``reach`` of each vector's nearest centroid."""
+def _assign(graph, id_column: str, count: int, reach: float, least: int = 1):
+    """Rows (list, id, vector) for the ``least`` nearest lists and those within ``reach`` of the nearest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 lists, dist = graph.value.search(_matrix(batch.column("vector")), count)
-                rows, places = np.nonzero(np.isfinite(dist) & (dist <= (1 + reach) * dist[:, :1] + 1e-12))
+                near = (dist <= (1 + reach) * dist[:, :1]) | (np.arange(dist.shape[1]) < least)
+                rows, places = np.nonzero(np.isfinite(dist) & near)
                 taken = batch.take(pa.array(rows))
                 yield pa.record_batch([pa.array(lists[rows, places]), taken.column(id_column), taken.column("vector")],
                                       names=["list", id_column, "vector"])
@@ -180,7 +181,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, count: int = NEIGHBOU
         _assign(graph, "vec_id", COPIES, BORDER), "list long, vec_id long, vector array<double>"), "postings")
     asked = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "same", "vector")
     probes = asked.groupBy(F.col("same").alias("query")).agg(F.first("vector").alias("vector")).mapInArrow(
-        _assign(graph, "query", PROBES, REACH), "list long, query long, vector array<double>")
+        _assign(graph, "query", PROBES, REACH, LEAST_PROBES), "list long, query long, vector array<double>")
     parts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / LIST_ROWS).alias("parts")))
     postings = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     probes = probes.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
