@@ -4,6 +4,9 @@ Jaccard distance is a metric, and the join uses it as one:
 
 * **Pivots and regions.**  Every n-gram is a pivot; pivots are ordered by hash.  A document
   lies nearest the pivots it contains, and its regions are those of the first of them.
+* **Head start.**  Under each of several orders a document lies in one region only, that of its
+  first pivot there, and is measured against the region's smallest document.  This already
+  connects nearly all of a large group of near copies, whatever its size.
 * **Windows.**  Two documents within distance ``r`` of each other miss few of each other's
   n-grams, so a document is copied to as many regions as it takes for any neighbour to share
   several of them.  Documents that share fewer have no neighbour and leave the join.  For the
@@ -38,6 +41,10 @@ PERCENT = 80
 # texts; more are found with a shuffled join.
 BROADCAST_ROWS = 1_000_000
 
+# Orders of the pivots in the head start, and how many regions two documents must share there to be
+# measured.  Pairs that share fewer are left to the exact join.
+ORDERS, SHARED_ORDERS = 6, 4
+
 _STEPS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -99,6 +106,11 @@ def _signatures(words: int, percent: int):
     return run
 
 
+def _first_pivots(grams: np.ndarray) -> np.ndarray:
+    """The hash of the first n-gram of a set under each of the ``ORDERS`` orders."""
+    return np.array([mix(grams ^ step).min(initial=~np.uint64(0)) for step in _STEPS[:ORDERS]])
+
+
 def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,9 +118,11 @@ def _full_sets(words: int):
                 part = batch.slice(block, 256)
                 sets = list(shingle_sets(part.column("text"), words))
                 flat = np.concatenate(sets).astype(np.int64)
+                pivots = np.concatenate([_first_pivots(s) for s in sets]).astype(np.int64)
                 yield pa.record_batch([pa.array([_set_key(s) for s in sets], pa.int64()),
-                                       list_column(flat, [len(s) for s in sets], pa.int64())],
-                                      names=["node", "grams"])
+                                       list_column(flat, [len(s) for s in sets], pa.int64()),
+                                       list_column(pivots, [ORDERS] * len(sets), pa.int64())],
+                                      names=["node", "grams", "first_pivots"])
     return run
 
 
@@ -183,14 +197,29 @@ def _rarest_regions(sets: DataFrame, percent: int) -> DataFrame:
             .select("region", "node", "size", (F.col("shared") - F.col("place") + 1).alias("rest")))
 
 
+def _head_start(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """(a, b): links to the smallest nodes of the regions around each node's first pivots."""
+    members = sets.select("node", F.size("grams").alias("size"), F.explode("first_pivots").alias("region"))
+    centres = (members.groupBy("region").agg(F.min(F.struct("node", "size")).alias("centre"), F.count("*").alias("nodes"))
+               .where("nodes > 1").drop("nodes"))
+    pairs = (members.join(centres, "region")
+             .where((F.col("node") != F.col("centre.node"))
+                    & (F.least("size", "centre.size") * 100 >= F.greatest("size", "centre.size") * percent))
+             .groupBy(F.col("centre.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("orders"))
+             .where(F.col("orders") >= SHARED_ORDERS).select("a", "b"))
+    return scratch.store(_measure(pairs, sets).where(F.col("common") * 100 >= F.col("either") * percent)
+                         .select("a", "b"), "head-start")
+
+
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """(a, b): the links found by measuring distances to centres, region by region."""
-    left = scratch.store(members.select(
-        "region", "node", "size", "rest", F.col("node").alias("component"),
-        F.lit(None).cast("double").alias("distance")), "regions")
+    links = _head_start(sets, percent, scratch)
+    left = scratch.store(_undecided(members.join(_merged(links), "node", "left").select(
+        "region", "node", "size", "rest", F.coalesce("now", "node").alias("component"),
+        F.lit(None).cast("double").alias("distance"))), "regions")
     radius = 1 - percent / 100
-    links, centres = None, 1
-    while True:
+    centres = 1
+    while not left.isEmpty():
         place = F.row_number().over(Window.partitionBy("region").orderBy("node"))
         chosen = left.withColumn("place", place).where(F.col("place") <= centres)
         chosen = chosen.select(
@@ -208,11 +237,24 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int, scratch: Sc
                  .distinct())
         measured = scratch.store(_measure(pairs, sets), "distances")
         found = measured.where(F.col("common") * 100 >= F.col("either") * percent).select("a", "b")
-        links = found if links is None else links.union(found)
+        links = links.union(found)
         left = scratch.replace(_what_is_left(left, chosen, measured, found), "regions")
-        if left.isEmpty():
-            return links.distinct()
         centres *= 8
+    return links.distinct()
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """(node, now): a smaller node that each larger end of the links ``found`` is connected with."""
+    merged = found.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("now"))
+    further = merged.select(F.col("node").alias("now"), F.col("now").alias("root"))
+    return merged.join(further, "now", "left").select("node", F.coalesce("root", "now").alias("now"))
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of regions that hold more than one component."""
+    several = (members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low != high").select("region"))
+    return members.join(several, "region")
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -221,7 +263,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     if nodes.count() <= BROADCAST_ROWS:
         ids = F.broadcast(ids)
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-    sets = texts.mapInArrow(_full_sets(words), "node long, grams array<long>")
+    sets = texts.mapInArrow(_full_sets(words), "node long, grams array<long>, first_pivots array<long>")
     return sets.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
@@ -244,20 +286,17 @@ def _what_is_left(left: DataFrame, chosen: DataFrame, measured: DataFrame, found
     """
     first = chosen.where("place = 1").select("region", F.col("centre").alias("first_centre"))
     distances = measured.select("a", "b", (1 - F.col("common") / F.col("either")).alias("measured"))
-    merged = found.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("now"))
-    further = merged.select(F.col("node").alias("now"), F.col("now").alias("root"))
-    merged = merged.join(further, "now", "left").select("node", F.coalesce("root", "now").alias("now"))
+    merged = _merged(found)
+    further = found.groupBy(F.col("b").alias("component")).agg(F.min("a").alias("root"))
     rest = (left.join(chosen.select("region", F.col("centre").alias("node")), ["region", "node"], "left_anti")
             .join(first, "region")
             .withColumns({"a": F.least("node", "first_centre"), "b": F.greatest("node", "first_centre")})
             .join(distances, ["a", "b"], "left")
             .join(merged, "node", "left")
-            .join(further.select(F.col("now").alias("component"), "root"), "component", "left")
+            .join(further, "component", "left")
             .select("region", "node", "size", "rest", F.least("now", "root", "component").alias("component"),
                     F.col("measured").alias("distance")))
-    several = (rest.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low != high").select("region"))
-    return rest.join(several, "region")
+    return _undecided(rest)
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
