@@ -55,6 +55,19 @@ def test_components_equal_those_of_all_pairs(documents):
     assert found(similar_documents(documents(rows))) == expected_components(rows)
 
 
+def test_one_crowded_group_of_edited_copies(documents):
+    """Copies of one invented text whose pairs lie on both sides of the threshold."""
+    rng = random.Random(8)
+    core, rows = [f"w{i}" for i in range(120)], []
+    for _ in range(90):
+        words = list(core)
+        for _ in range(rng.choice([1, 2, 3, 4])):
+            words[rng.randrange(len(words))] = f"n{rng.randrange(10**6)}"
+        rows.append(" ".join(words))
+    rows = list(enumerate(rows))
+    assert found(similar_documents(documents(rows))) == expected_components(rows)
+
+
 def test_repeated_rows_and_clashing_columns(documents):
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (2, "A b c d  e f"), (9, None)]
     table = documents(rows).withColumns({"node": F.lit(1), "size": F.lit("x"), "component": F.lit(0)})

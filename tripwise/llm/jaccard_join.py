@@ -10,9 +10,10 @@ Jaccard distance is a metric, and the join uses it as one:
   rest, pivots are ordered anew, rarest first, which splits the crowded regions.
 * **Recursion.**  In each region some documents become centres and their exact distance to the
   others is measured.  By the triangle inequality, documents whose distances to a centre
-  differ by more than ``r`` cannot be neighbours; documents already in one component need no
-  further comparison.  What is left of a region is joined again around four times as many new
-  centres, until nothing is left.
+  differ by more than ``r`` cannot be neighbours.  The components of all links found so far
+  are worked out after each pass, and documents of one component need no further comparison.
+  What is left of a region is joined again around eight times as many new centres, until
+  nothing is left.
 
 Equal n-gram sets are joined as one node from the start, so exact copies cost nothing.
 """
@@ -38,6 +39,9 @@ PERCENT = 80
 # texts; more are found with a shuffled join.
 BROADCAST_ROWS = 1_000_000
 
+# Regions before each of its own that a document remembers, so that a pair seldom meets twice.
+REMEMBERED = 8
+
 _STEPS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -140,9 +144,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     able = scratch.store(_may_have_neighbour(windows, percent).join(nodes, "node"), "able")
     scratch.drop("windows")
     sets = scratch.store(_sets_of(docs, able, words), "sets")
-    links = _join_regions(_rarest_regions(sets, percent), sets, percent, scratch)
-
-    roots = connected_components(links, scratch)
+    links, roots = _join_regions(_rarest_regions(sets, percent), sets, percent, scratch)
     linked = scratch.store(roots.join(nodes, "node").select("node", "root", "least_id"), "linked")
     named = linked.groupBy("root").agg(F.min("least_id").alias("component"))
     degree = (links.select(F.explode(F.array("a", "b")).alias("node"))
@@ -166,36 +168,42 @@ def _may_have_neighbour(windows: DataFrame, percent: int) -> DataFrame:
 
 
 def _rarest_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """(region, node, size, rest): the regions that are left when rare pivots come first.
+    """(region, node, size, rest, earlier): the regions that are left when rare pivots come first.
 
     A node shares ``percent`` of its n-grams with any neighbour.  Nodes of which fewer occur
     elsewhere drop out; the others keep their rarest regions, as many as make sure that
     neighbours meet.  A passage that very many documents quote so seldom forms a region.
+
+    ``earlier`` lists the node's regions just before this one.  All nodes keep one order of
+    regions, so two nodes whose lists overlap have met before.
     """
     members = sets.select("node", F.size("grams").alias("size"), F.explode("grams").alias("region"))
     shared = members.groupBy("region").agg(F.count("*").alias("nodes")).where("nodes > 1")
     of_node = Window.partitionBy("node")
+    in_order = of_node.orderBy("nodes", "region")
     kept = F.col("shared") - F.ceil(F.col("size") * percent / 100) + 1
     return (members.join(shared, "region")
-            .withColumns({"place": F.row_number().over(of_node.orderBy("nodes", "region")),
+            .withColumns({"place": F.row_number().over(in_order),
+                          "earlier": F.collect_list("region").over(in_order.rowsBetween(-REMEMBERED, -1)),
                           "shared": F.count("*").over(of_node)})
             .where(F.col("place") <= kept)
-            .select("region", "node", "size", (F.col("shared") - F.col("place") + 1).alias("rest")))
+            .select("region", "node", "size", (F.col("shared") - F.col("place") + 1).alias("rest"), "earlier"))
 
 
-def _join_regions(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """(a, b): the links found by measuring distances to centres, region by region."""
+def _join_regions(members: DataFrame, sets: DataFrame, percent: int,
+                  scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The links (a, b) found by measuring distances to centres, and their components (node, root)."""
     left = scratch.store(members.select(
-        "region", "node", "size", "rest", F.col("node").alias("component"),
+        "region", "node", "size", "rest", "earlier", F.col("node").alias("component"),
         F.lit(None).cast("double").alias("distance")), "regions")
     radius = 1 - percent / 100
-    links, centres = None, 1
+    links, stars, centres = None, None, 1
     while True:
         place = F.row_number().over(Window.partitionBy("region").orderBy("node"))
         chosen = left.withColumn("place", place).where(F.col("place") <= centres)
         chosen = chosen.select(
             "region", "place", F.col("node").alias("centre"), F.col("size").alias("centre_size"),
-            F.col("rest").alias("centre_rest"),
+            F.col("rest").alias("centre_rest"), F.col("earlier").alias("centre_earlier"),
             F.col("component").alias("centre_component"), F.col("distance").alias("centre_distance"))
         near = ((F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent)
                 & (F.least("rest", "centre_rest") * (100 + percent)
@@ -203,15 +211,18 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int, scratch: Sc
         apart = F.abs(F.col("distance") - F.col("centre_distance")) > radius + 1e-9
         pairs = (left.join(chosen, "region")
                  .where((F.col("node") != F.col("centre")) & near & ~F.coalesce(apart, F.lit(False))
-                        & (F.col("component") != F.col("centre_component")))
+                        & (F.col("component") != F.col("centre_component"))
+                        & ~F.arrays_overlap("earlier", "centre_earlier"))
                  .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
                  .distinct())
         measured = scratch.store(_measure(pairs, sets), "distances")
         found = measured.where(F.col("common") * 100 >= F.col("either") * percent).select("a", "b")
         links = found if links is None else links.union(found)
-        left = scratch.replace(_what_is_left(left, chosen, measured, found), "regions")
+        roots = connected_components(found if stars is None else stars.union(found), scratch)
+        stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        left = scratch.replace(_what_is_left(left, chosen, measured, roots), "regions")
         if left.isEmpty():
-            return links.distinct()
+            return links, roots
         centres *= 8
 
 
@@ -235,25 +246,21 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     (F.size("grams_a") + F.size("grams_b") - common).alias("either")))
 
 
-def _what_is_left(left: DataFrame, chosen: DataFrame, measured: DataFrame, found: DataFrame) -> DataFrame:
+def _what_is_left(left: DataFrame, chosen: DataFrame, measured: DataFrame, roots: DataFrame) -> DataFrame:
     """Region members that may still have an unknown neighbour there in another component.
 
     The centres leave their regions, having been compared with every member.  The others
     take along their distance to the region's first centre, where it was measured, and
-    the smallest centre they are linked to as their component so far.
+    their component so far.
     """
     first = chosen.where("place = 1").select("region", F.col("centre").alias("first_centre"))
     distances = measured.select("a", "b", (1 - F.col("common") / F.col("either")).alias("measured"))
-    merged = found.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("now"))
-    further = merged.select(F.col("node").alias("now"), F.col("now").alias("root"))
-    merged = merged.join(further, "now", "left").select("node", F.coalesce("root", "now").alias("now"))
     rest = (left.join(chosen.select("region", F.col("centre").alias("node")), ["region", "node"], "left_anti")
             .join(first, "region")
             .withColumns({"a": F.least("node", "first_centre"), "b": F.greatest("node", "first_centre")})
             .join(distances, ["a", "b"], "left")
-            .join(merged, "node", "left")
-            .join(further.select(F.col("now").alias("component"), "root"), "component", "left")
-            .select("region", "node", "size", "rest", F.least("now", "root", "component").alias("component"),
+            .join(roots, "node", "left")
+            .select("region", "node", "size", "rest", "earlier", F.coalesce("root", "node").alias("component"),
                     F.col("measured").alias("distance")))
     several = (rest.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low != high").select("region"))
