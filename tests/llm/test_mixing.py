@@ -24,6 +24,24 @@ def test_weights_meet_all_margins(spark):
     assert most <= 1 and expected == pytest.approx(0.9 * total, rel=1e-6)
 
 
+def test_final_probabilities_meet_all_margins(spark, documents):
+    """Small categories beside a large source cannot fill their share of a sample of 60%."""
+    rows = [(i, f"{'@' if i % 20 == 0 else 'w'} {i}" + " word" * 8) for i in range(4000)]
+    table = documents(rows).withColumns({
+        "source": F.when(F.col("doc_id") % 9 == 0, "small").when(F.col("doc_id") % 31 == 0, "tiny").otherwise("hot"),
+        "lang": F.when(F.col("doc_id") % 7 == 0, "de").otherwise("en")})
+    topic = F.when(F.col("text").contains("@"), "contact").otherwise("prose")
+    cells = (table.withColumn("topic", topic).groupBy(*MARGINS).agg(F.sum(token_count(F.col("text"))).alias("tokens")))
+    known = mix_documents(table, topic).select("document.source", "document.lang", "topic", "probability").distinct()
+    kept = cells.join(known, list(MARGINS)).withColumn("kept", F.col("tokens") * F.col("probability")).cache()
+    assert kept.count() == cells.count()
+    whole, most = kept.agg(F.sum("kept"), F.max("probability")).first()
+    assert most <= 1 and 0.1 * 40_000 < whole < 0.6 * 40_000
+    for margin, targets in tempered_targets(cells).items():
+        got = {r[0]: r[1] / whole for r in kept.groupBy(margin).agg(F.sum("kept")).collect()}
+        assert got == pytest.approx({r.value: r.target for r in targets.collect()}, rel=0.01)
+
+
 def test_sample_is_repeatable_and_whole_rows_come_back(documents):
     rows = [(i, "word " * (1 + i % 9)) for i in range(400)] + [(None, None), (7, "word word"), (8, "")]
     table = documents(rows).withColumns({
