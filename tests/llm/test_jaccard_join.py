@@ -3,8 +3,10 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from tripwise.llm import jaccard_join
 from tripwise.llm.jaccard_join import similar_documents
 
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -55,7 +57,7 @@ def test_components_equal_those_of_all_pairs(documents):
     assert found(similar_documents(documents(rows))) == expected_components(rows)
 
 
-def test_one_crowded_group_of_edited_copies(documents):
+def crowded_group():
     """Copies of one invented text whose pairs lie on both sides of the threshold."""
     rng = random.Random(8)
     core, rows = [f"w{i}" for i in range(120)], []
@@ -64,10 +66,25 @@ def test_one_crowded_group_of_edited_copies(documents):
         for _ in range(rng.choice([1, 2, 3, 4])):
             words[rng.randrange(len(words))] = f"n{rng.randrange(10**6)}"
         rows.append(" ".join(words))
-    rows = list(enumerate(rows))
+    return list(enumerate(rows))
+
+
+def test_one_crowded_group_of_edited_copies(documents):
+    rows = crowded_group()
     assert found(similar_documents(documents(rows))) == expected_components(rows)
 
 
+@pytest.mark.parametrize("block", [1_000, 25])
+def test_every_link_is_counted(documents, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block)
+    rows = invented_corpus() + [(1000 + i, text) for i, text in crowded_group()]
+    sets = {i: frozenset(shingles(text)) for i, text in rows}
+    distinct = {s for s in sets.values() if s}
+    links = {s: sum(s != t and 100 * len(s & t) >= 80 * len(s | t) for t in distinct) for s in distinct}
+    got = {r.doc_id: r.n_links for r in similar_documents(documents(rows)).collect()}
+    assert got == {i: links.get(s, 0) for i, s in sets.items()}
+
+
 def test_repeated_rows_and_clashing_columns(documents):
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (2, "A b c d  e f"), (9, None)]
     table = documents(rows).withColumns({"node": F.lit(1), "size": F.lit("x"), "component": F.lit(0)})

@@ -14,6 +14,8 @@ Jaccard distance is a metric, and the join uses it as one:
   are worked out after each pass, and documents of one component need no further comparison.
   What is left of a region is joined again around eight times as many new centres, until
   nothing is left.
+* **Links.**  Neighbours always share a component, so each set's links are counted afterwards
+  among the members of its component, block by block; only the counts leave a block.
 
 Equal n-gram sets are joined as one node from the start, so exact copies cost nothing.
 """
@@ -42,6 +44,12 @@ BROADCAST_ROWS = 1_000_000
 # Regions before each of its own that a document remembers, so that a pair seldom meets twice.
 REMEMBERED = 8
 
+# A block of a component has about this many sets, and n-grams in them, at most.
+BLOCK_SETS = 1_000
+BLOCK_GRAMS = 1_000_000
+# Columns of the table of sets by n-grams that are multiplied at once.
+COLUMNS = 2_048
+
 _STEPS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -122,8 +130,8 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     Two documents are linked when their sets of distinct ``words``-grams A and B satisfy
     ``100 * |A & B| >= percent * |A | B|``.  Returns one row per input row: ``doc_id``,
     ``n_shingles`` (size of its set), ``component_id`` (smallest ``doc_id`` reachable over
-    links, its own included) and ``n_links`` (other distinct sets measured within the
-    distance; copies and pairs already known to be connected are not counted).
+    links, its own included) and ``n_links`` (other distinct sets that its set is linked with;
+    copies have the same set and count once).
 
     NULL and wordless texts are linked with nothing.  Repeated rows come back repeated.  A
     NULL ``doc_id`` never names a component unless nothing else in it has an id.  Columns
@@ -144,11 +152,10 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     able = scratch.store(_may_have_neighbour(windows, percent).join(nodes, "node"), "able")
     scratch.drop("windows")
     sets = scratch.store(_sets_of(docs, able, words), "sets")
-    links, roots = _join_regions(_rarest_regions(sets, percent), sets, percent, scratch)
+    roots = _join_regions(_rarest_regions(sets, percent), sets, percent, scratch)
     linked = scratch.store(roots.join(nodes, "node").select("node", "root", "least_id"), "linked")
     named = linked.groupBy("root").agg(F.min("least_id").alias("component"))
-    degree = (links.select(F.explode(F.array("a", "b")).alias("node"))
-              .groupBy("node").agg(F.count("*").alias("n_links")))
+    degree = scratch.store(_count_links(linked.select("node", "root"), sets, percent), "links")
     linked = linked.join(named, "root").join(degree, "node").select("node", "component", "n_links")
     copies = nodes.select("node", "least_id").join(linked, "node", "left")
     return (rows.join(copies, "node", "left")
@@ -191,13 +198,13 @@ def _rarest_regions(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int,
-                  scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The links (a, b) found by measuring distances to centres, and their components (node, root)."""
+                  scratch: Scratch) -> DataFrame:
+    """The components (node, root) of the links found by measuring distances to centres."""
     left = scratch.store(members.select(
         "region", "node", "size", "rest", "earlier", F.col("node").alias("component"),
         F.lit(None).cast("double").alias("distance")), "regions")
     radius = 1 - percent / 100
-    links, stars, centres = None, None, 1
+    stars, centres = None, 1
     while True:
         place = F.row_number().over(Window.partitionBy("region").orderBy("node"))
         chosen = left.withColumn("place", place).where(F.col("place") <= centres)
@@ -217,12 +224,11 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int,
                  .distinct())
         measured = scratch.store(_measure(pairs, sets), "distances")
         found = measured.where(F.col("common") * 100 >= F.col("either") * percent).select("a", "b")
-        links = found if links is None else links.union(found)
         roots = connected_components(found if stars is None else stars.union(found), scratch)
         stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
         left = scratch.replace(_what_is_left(left, chosen, measured, roots), "regions")
         if left.isEmpty():
-            return links, roots
+            return roots
         centres *= 8
 
 
@@ -267,6 +273,60 @@ def _what_is_left(left: DataFrame, chosen: DataFrame, measured: DataFrame, roots
     return rest.join(several, "region")
 
 
+def _count_links(roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, n_links) for every node of ``roots`` (node, root).
+
+    The sets of a component are dealt into blocks, and each pair of blocks is compared in one
+    place.  A component of two has one link.
+    """
+    members = roots.join(sets.select("node", F.size("grams").alias("size")), "node")
+    blocks = members.groupBy("root").agg(
+        F.count("*").alias("nodes"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_GRAMS)).alias("blocks"))
+    placed = roots.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    several = (placed.where("nodes > 2")
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+               .select("node", "root", "block", F.least("block", "other").alias("low"),
+                       F.greatest("block", "other").alias("high")))
+    counted = (several.join(sets, "node").groupBy("root", "low", "high")
+               .applyInArrow(_links_between_blocks(percent), "node long, n long")
+               .groupBy("node").agg(F.sum("n").alias("n_links")))
+    return placed.where("nodes = 2").select("node", F.lit(1).cast("long").alias("n_links")).union(counted)
+
+
+def _links_between_blocks(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        grams = table["grams"].combine_chunks()
+        sizes = grams.value_lengths().to_numpy().astype(np.int64)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        _, column, uses = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = uses[column] > 1
+        place = np.cumsum(uses > 1) - 1
+        row, column = row[shared], place[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        lower = table["block"].to_numpy() == table["low"].to_numpy()
+        within = table["low"][0].as_py() == table["high"][0].as_py()
+        first = np.flatnonzero(lower)
+        second = first if within else np.flatnonzero(~lower)
+        common = np.zeros((len(first), len(second)), np.float32)
+        for begin in range(0, int((uses > 1).sum()), COLUMNS):
+            part = slice(*np.searchsorted(column, [begin, begin + COLUMNS]))
+            has = np.zeros((len(sizes), COLUMNS), np.float32)
+            has[row[part], column[part] - begin] = 1
+            common += has[first] @ has[second].T
+        either = sizes[first][:, None] + sizes[second] - common
+        linked = common * 100.0 >= either * percent
+        if within:
+            np.fill_diagonal(linked, False)
+        counts = np.zeros(len(sizes), np.int64)
+        counts[first] = linked.sum(axis=1)
+        if not within:
+            counts[second] = linked.sum(axis=0)
+        return pa.table({"node": table["node"], "n": pa.array(counts)})
+    return run
+
+
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-equal documents of the ``documents`` table: 5-word shingles, similarity 0.8."""
     return similar_documents(read_table(spark, data_dir, "documents"))
