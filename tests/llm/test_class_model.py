@@ -51,6 +51,23 @@ def test_scores(documents, monkeypatch, shared, gain):
     assert all(r.score < 0 for r in scored)
 
 
+@pytest.mark.parametrize("shared", [200_000, 20])
+def test_words_outside_the_start_join_the_classes_of_their_kind(documents, monkeypatch, shared):
+    """In this invented grammar rare nouns stand where frequent ones do, and rare verbs likewise."""
+    monkeypatch.setattr(class_model, "CLUSTERED_WORDS", 20)
+    monkeypatch.setattr(class_model, "SHARED_COUNTS", shared)
+    monkeypatch.setattr(class_model, "CLASSES", 2)
+    monkeypatch.setattr(class_model, "CLASS_GROWTH", 0)
+    rng = random.Random(3)
+    word = lambda kind: f"{kind}{rng.randrange(10) if rng.random() < 0.6 else rng.randrange(10, 150)}"
+    rows = [(i, " ".join(word(kind) for _ in range(6) for kind in ("noun", "verb"))) for i in range(800)]
+    right = "noun20 verb30 noun40 verb50 noun60 verb70"
+    rows += [(1000, right), (1001, " ".join(sorted(right.split())))]
+    scores = {r.doc_id: r for r in score_texts(documents(rows), F.col("doc_id") < 1000).collect()}
+    assert scores[1000].base_score == pytest.approx(scores[1001].base_score)
+    assert scores[1000].score > scores[1001].score + 3
+
+
 def test_exchange_finds_alternating_classes():
     bigrams = np.zeros((9, 9))
     bigrams[np.ix_(range(0, 8, 2), range(1, 8, 2))] = 10

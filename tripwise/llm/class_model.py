@@ -1,12 +1,13 @@
 """Scores texts with a class-based bigram language model.
 
-Frequent words are clustered into classes by the exchange algorithm: each word moves to the class
-where it most raises the likelihood of the class bigrams, until no move helps.  The remaining
-words form one class, the end of a text another.  A text's probability is the product of
-class transitions and of each word's probability within its class.
-
-Counts cover every training word.  Those of the most frequent words are small enough to be
-sent to every task; the others are looked up with a join, which no frequent word can skew.
+The most frequent words are clustered into classes by the exchange algorithm: each word moves to
+the class where it most raises the likelihood of the class bigrams, until no move helps.  Every
+other training word then joins the class under which its neighbours are likeliest.  The end of a
+text has a class of its own, and so have words that training did not show.  A text's probability
+is the product of class transitions and of each word's probability within its class.
+
+Counts and classes of the most frequent words are small enough to be sent to every task; those
+of the others are looked up with a join, which no frequent word can skew.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from tripwise.llm.text import NOT_SPACE, find_words, hash_words, list_column, te
 from tripwise.sources.tables import read_table
 
 CLUSTERED_WORDS = 1_000
+# The number of classes is this power of the number of distinct words, or CLASSES if that is more.
 CLASSES = 24
+CLASS_GROWTH = 0.3
 SWEEPS = 4
-# Counts of this many words (16 bytes each) are sent to every task.
+# Counts and classes of this many words (32 bytes each) are sent to every task.
 SHARED_COUNTS = 200_000
 # The key of the token that ends each text; words hash to other values.
 END = 0
@@ -92,23 +95,25 @@ def exchange_clusters(bigrams: np.ndarray, words: int, classes: int, sweeps: int
 
 
 @dataclass(frozen=True)
-class ClassModel:
-    """Log10 probabilities, and the sorted keys of the words whose counts every task has.
+class WordClasses:
+    """Classes of the training words; ``keys`` (sorted), ``counts`` and ``symbols`` of those that every task has.
 
-    ``symbols`` gives the class of each such word; ``within`` its log10 probability there, without
-    the count for words of the open class, whose size is ``open_size``.
+    ``sizes`` has the log10 number of tokens of each class.  The class after those of words is that of
+    unseen words, the next that of the ends of texts.
     """
 
     keys: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
-    within: np.ndarray
-    transitions: np.ndarray
-    open_class: int
-    end_class: int
-    open_size: float
-    tokens: int
-    distinct: int
+    sizes: np.ndarray
+
+    @property
+    def unseen(self) -> int:
+        return len(self.sizes)
+
+    @property
+    def end(self) -> int:
+        return len(self.sizes) + 1
 
 
 def _look_up(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,32 +156,150 @@ def _count_bigrams(clustered: np.ndarray):
     return run
 
 
-def fit_class_model(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """The model of the column ``text`` of ``texts``, whose word counts are ``counts``."""
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(SHARED_COUNTS).toPandas()
-    words, n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    clustered = words[:CLUSTERED_WORDS]
+def _count_neighbours(clustered: np.ndarray, member: np.ndarray, classes: int):
+    """Per word outside ``clustered``: how often each class precedes it (0 on) and follows it (``classes`` + 2 on)."""
+    order = np.argsort(clustered)
+    keys, of_key, size = clustered[order], member[order], classes + 2
+
+    def symbol(words: np.ndarray) -> tuple[np.ndarray, int]:
+        place, known = _look_up(keys, words)
+        return (np.where(known, of_key[place], classes) if len(keys) else np.full(len(words), classes)), classes + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sides = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
+            for words, ends, symbols in _sequence(batch.column("text"), symbol):
+                place = np.delete(np.arange(len(symbols)), ends)
+                before = np.concatenate([[classes + 1], symbols[:-1]])[place]
+                other = symbols[place] == classes
+                found.append(words[other])
+                sides.append(np.stack([before[other], size + symbols[place[other] + 1]]))
+            words, row = np.unique(np.concatenate(found), return_inverse=True)
+            pairs, n = np.unique(row * (2 * size) + np.concatenate(sides, axis=1), return_counts=True)
+            lengths = np.bincount(pairs // (2 * size), minlength=len(words))
+            yield pa.record_batch([pa.array(words), list_column(pairs % (2 * size), lengths, pa.int64()),
+                                   list_column(n, lengths, pa.int64())], names=["word", "sides", "counts"])
+    return run
+
+
+def _likeliest_class(between: np.ndarray, classes: int):
+    """Per word with its neighbours' classes: its count, and the class that makes its tokens likeliest."""
+    onward = np.log(between / between.sum(axis=1, keepdims=True))
+    entering = onward[:, :classes] - np.log(between.sum(axis=0)[:classes])
+    gains = np.concatenate([entering, onward[:classes].T])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides, width = batch.column("sides"), len(gains)
+            row = np.repeat(np.arange(batch.num_rows), sides.value_lengths().to_numpy())
+            table = np.bincount(row * width + sides.flatten().to_numpy(), batch.column("counts").flatten().to_numpy(),
+                                batch.num_rows * width).reshape(batch.num_rows, width)
+            yield pa.record_batch([
+                batch.column("word"), pa.array(table[:, :width // 2].sum(axis=1).astype(np.int64)),
+                pa.array((table @ gains).argmax(axis=1).astype(np.int64))], names=["word", "n", "class"])
+    return run
+
+
+def _pair_table(pairs: DataFrame, size: int) -> np.ndarray:
+    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(size * size)
+    table[found["pair"].to_numpy(np.int64)] = found["n"]
+    return table.reshape(size, size)
+
+
+def classify_words(texts: DataFrame, counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, WordClasses]:
+    """(word, n, class) for every word of the column ``text`` of ``texts``, whose word counts are ``counts``."""
+    words = counts.where(F.col("word") != END)
+    classes = max(CLASSES, round(words.count() ** CLASS_GROWTH))
+    top = words.orderBy(F.desc("n"), "word").limit(min(CLUSTERED_WORDS, SHARED_COUNTS)).toPandas()
+    clustered = top["word"].to_numpy(np.int64)
     size = len(clustered) + 2
-    pairs = (texts.select("text").mapInArrow(_count_bigrams(clustered), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    bigrams = np.zeros(size * size)
-    bigrams[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    bigrams = bigrams.reshape(size, size)
-    member = exchange_clusters(bigrams, len(clustered), CLASSES)
-    one = np.zeros((size, CLASSES + 2))
+    bigrams = _pair_table(texts.mapInArrow(_count_bigrams(clustered), "pair long, n long"), size)
+    member = exchange_clusters(bigrams, len(clustered), classes)
+    one = np.zeros((size, classes + 2))
     one[np.arange(size), member] = 1
     between = one.T @ bigrams @ one + 0.5
-    transitions = np.log10(between / between.sum(axis=1, keepdims=True))
 
-    class_size = np.bincount(member[:len(clustered)], weights=n[:len(clustered)], minlength=CLASSES)
-    symbols = np.concatenate([member[:len(clustered)], np.full(len(words) - len(clustered), CLASSES)]).astype(np.int64)
-    open_size = float(tokens - n[:len(clustered)].sum() + distinct - len(clustered) + 1)
-    within = np.log10(n + 1.0) - np.log10(open_size)
-    within[:len(clustered)] = np.log10(n[:len(clustered)] / class_size[symbols[:len(clustered)]])
-    order = np.argsort(words)
-    return ClassModel(words[order], n[order], symbols[order], within[order], transitions, CLASSES, CLASSES + 1,
-                      open_size, tokens, distinct)
+    others = (texts.mapInArrow(_count_neighbours(clustered, member, classes),
+                               "word long, sides array<long>, counts array<long>")
+              .groupBy("word").agg(F.flatten(F.collect_list("sides")).alias("sides"),
+                                   F.flatten(F.collect_list("counts")).alias("counts"))
+              .mapInArrow(_likeliest_class(between, classes), "word long, n long, class long"))
+    start = texts.sparkSession.createDataFrame(pa.table({
+        "word": clustered, "n": top["n"].to_numpy(np.int64), "class": member[:len(clustered)].astype(np.int64)}))
+    known = scratch.store(others.union(start), "classes")
+
+    sizes = np.ones(classes)
+    for row in known.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        sizes[row["class"]] = row["n"]
+    shared = known.orderBy(F.desc("n"), "word").limit(SHARED_COUNTS).toPandas().sort_values("word")
+    return known, WordClasses(*(shared[c].to_numpy(np.int64) for c in ("word", "n", "class")), np.log10(sizes))
+
+
+def _code_texts(shared):
+    """Texts as sequences of classes, -1 for words that not every task knows; those are listed in ``rare``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        base, within = np.log10(m.counts + 1.0), np.log10(m.counts) - m.sizes[m.symbols]
+
+        def symbol(words: np.ndarray) -> tuple[np.ndarray, int]:
+            place, known = _look_up(m.keys, words)
+            return (np.where(known, m.symbols[place], -1) if len(m.keys) else np.full(len(words), -1)), m.end
+
+        for batch in batches:
+            columns, coded, rare, rare_lengths = [], [], [], []
+            for words, last, symbols in _sequence(batch.column("text"), symbol):
+                place, known = _look_up(m.keys, words)
+                bounds = np.concatenate([[0], last - np.arange(len(last))])
+                per_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
+                pick = lambda values: per_text(np.where(known, values[place], 0.0)) if len(m.keys) else np.zeros(len(last))
+                columns.append((np.diff(bounds) + 1, per_text(known), pick(base), pick(within)))
+                coded.append(symbols)
+                rare.append(words[~known])
+                rare_lengths.extend(per_text(~known))
+            tokens, n_known, base_sum, within_sum = (
+                np.concatenate(c) for c in zip(*columns)) if columns else [np.zeros(0)] * 4
+            keys = np.frombuffer(os.urandom(8 * batch.num_rows), dtype=np.int64)
+            flat = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
+            yield pa.record_batch([
+                batch.column("doc_id"), batch.column("training"), pa.array(keys), pa.array(tokens.astype(np.int64)),
+                pa.array(n_known.astype(np.int64)), pa.array(base_sum), pa.array(within_sum),
+                list_column(flat(coded).astype(np.int16), tokens.astype(np.int64), pa.int16()),
+                list_column(flat(rare), rare_lengths, pa.int64()),
+            ], names=["doc_id", "training", "row", "n_tokens", "n_known", "base", "within", "symbols", "rare"])
+    return run
+
+
+def _fill_in(shared):
+    """Puts the classes ``found`` for rare words in their places; what is left is unseen."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            lengths = batch.column("symbols").value_lengths().to_numpy()
+            symbols = batch.column("symbols").flatten().to_numpy().copy()
+            gaps = np.flatnonzero(symbols < 0)
+            text_of = np.repeat(np.arange(batch.num_rows), lengths)
+            gaps_of = np.bincount(text_of[gaps], minlength=batch.num_rows)
+            found = batch.column("found")
+            text = np.repeat(np.arange(batch.num_rows), found.value_lengths().fill_null(0).to_numpy())
+            place, of_class, n = (found.flatten().field(i).to_numpy() for i in range(3))
+            symbols[gaps[(np.cumsum(gaps_of) - gaps_of)[text] + place]] = of_class
+            symbols[symbols < 0] = m.unseen
+            more = lambda values: np.bincount(text, values, batch.num_rows)
+            yield pa.record_batch([
+                batch.column("doc_id"), batch.column("training"), batch.column("n_tokens"),
+                pa.array(batch.column("n_known").to_numpy() + np.bincount(text, minlength=batch.num_rows)),
+                pa.array(batch.column("base").to_numpy() + more(np.log10(n + 1.0))),
+                pa.array(batch.column("within").to_numpy() + more(np.log10(n) - m.sizes[of_class])),
+                list_column(symbols, lengths, pa.int16()),
+            ], names=["doc_id", "training", "n_tokens", "n_known", "base", "within", "symbols"])
+    return run
+
+
+def _moves(symbols: pa.Array, end: int, size: int) -> np.ndarray:
+    """Each token's class and the one before it as one number; every text follows an end."""
+    flat = symbols.flatten().to_numpy().astype(np.int64)
+    return np.concatenate([[end], flat[:-1]])[:len(flat)] * size + flat
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -190,56 +313,49 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "class-model")
     train = documents.where(training).select("text")
     counts = scratch.store(count_words(train), "counts")
-    model = fit_class_model(train, counts)
+    tokens, distinct, ends = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+        F.coalesce(F.max(F.when(F.col("word") == END, F.col("n"))), F.lit(0))).first()
+    known, model = classify_words(train, counts, scratch)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    ends = counts.where(F.col("word") == END).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    end, size = model.end, model.end + 1
+
+    sums = "n_tokens long, n_known long, base double, within double, symbols array<short>"
+    coded = scratch.store(
+        documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+        .mapInArrow(_code_texts(shared), f"doc_id long, training boolean, row long, {sums}, rare array<long>"), "coded")
+    found = (coded.select("row", F.posexplode("rare").alias("place", "word")).join(known, "word")
+             .groupBy("row").agg(F.collect_list(F.struct("place", "class", "n")).alias("found")))
+    filled = scratch.store(coded.drop("rare").join(found, "row", "left").mapInArrow(
+        _fill_in(shared), f"doc_id long, training boolean, {sums}"), "filled")
+
+    def count_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(_moves(batch.column("symbols"), end, size), minlength=size * size)
+        pairs = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(pairs), pa.array(total[pairs])], names=["pair", "n"])
 
-    def partial_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+    between = _pair_table(filled.where("training").select("symbols").mapInArrow(count_moves, "pair long, n long"), size)
+    between[model.unseen] = between.sum(axis=0) / max(1.0, between.sum())
+    between += 0.5
+    transitions = np.log10(between / between.sum(axis=1, keepdims=True)).ravel()
+
+    def add_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns, rare, rare_lengths = [], [], []
-            symbol = lambda words: (_classes_of(m, words), m.end_class)
-            for words, last, symbols in _sequence(batch.column("text"), symbol):
-                place, known = _look_up(m.keys, words)
-                bounds = np.concatenate([[0], last - np.arange(len(last))])
-                before = np.concatenate([[m.end_class], symbols[:-1]])
-                move = np.concatenate([[0], np.cumsum(m.transitions[before, symbols])])
-                moved = np.diff(move[np.concatenate([[0], last + 1])])
-                pick = lambda values, other: np.diff(
-                    np.concatenate([[0], np.cumsum(np.where(known, values[place], other))])[bounds]) \
-                    if len(m.keys) else np.diff(bounds) * float(other)
-                within = pick(m.within, -np.log10(m.open_size))
-                columns.append((np.diff(bounds) + 1, pick(np.ones(len(m.keys)), 0.0),
-                                pick(np.log10(m.counts + 1.0), 0.0), within + moved))
-                unknown = np.concatenate([[0], np.cumsum(~known)])[bounds]
-                rare.append(words[~known])
-                rare_lengths.extend(np.diff(unknown))
-            tokens, n_known, base, score = (np.concatenate(c) for c in zip(*columns)) if columns else [np.zeros(0)] * 4
-            keys = np.frombuffer(os.urandom(8 * batch.num_rows), dtype=np.int64)
+            moved = np.concatenate([[0], np.cumsum(transitions[_moves(batch.column("symbols"), end, size)])])
+            bounds = np.concatenate([[0], np.cumsum(batch.column("n_tokens").to_numpy())])
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array(keys), pa.array(tokens.astype(np.int64)),
-                pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(score),
-                list_column(np.concatenate([np.zeros(0, np.int64), *rare]), rare_lengths, pa.int64()),
-            ], names=["doc_id", "row", "n_tokens", "n_known", "base", "score", "rare"])
-
-    partial = scratch.store(documents.select("doc_id", "text").mapInArrow(
-        partial_scores, "doc_id long, row long, n_tokens long, n_known long, base double, score double, rare array<long>"),
-        "partial")
-    rare = (partial.select("row", F.explode("rare").alias("word")).join(counts, "word")
-            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("found")))
-    more, found = F.coalesce("more", F.lit(0.0)), F.coalesce("found", F.lit(0))
-    unit = float(np.log10(model.tokens + model.distinct + 1))
-    return partial.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + found + int(ends > 0)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more + float(np.log10(ends + 1)) - F.col("n_tokens") * unit).alias("base_score"),
-        (F.col("score") + more).alias("score"))
-
-
-def _classes_of(model: ClassModel, words: np.ndarray) -> np.ndarray:
-    place, known = _look_up(model.keys, words)
-    return np.where(known, model.symbols[place], model.open_class) if len(model.keys) \
-        else np.full(len(words), model.open_class)
+                *(batch.column(c) for c in ("doc_id", "n_tokens", "n_known", "base")),
+                pa.array(batch.column("within").to_numpy() + np.diff(moved[bounds]))],
+                names=["doc_id", "n_tokens", "n_known", "base", "score"])
+
+    unit = float(np.log10(tokens + distinct + 1))
+    return filled.drop("training").mapInArrow(
+        add_moves, "doc_id long, n_tokens long, n_known long, base double, score double").select(
+        "doc_id", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + float(np.log10(ends + 1)) - F.col("n_tokens") * unit).alias("base_score"), "score")
 
 
 def text_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
