@@ -6,8 +6,10 @@
   at a similarity of exactly 0.8 misses all of them with a probability of 2e-7.
 * **Links.**  A candidate pair whose signatures agree too seldom is dropped.  The others are confirmed on
   their full sets.  First, all sets of a band are compared with up to three of them.  Where that leaves a
-  band in several components, those outside its largest one are compared with all the rest, so no
-  link between components is lost, while a large group of copies never meets itself pair by pair.
+  band in several components, sets with too many shingles of their own leave it, as they have no
+  neighbour.  The rest are measured against the set that shares most with others, and only pairs whose
+  differences from it overlap enough are compared.  So no link between components is lost, while
+  a large group of copies never meets itself pair by pair.
 * **Components** come from alternating large-star and small-star steps.
 
 Equal sets are one node from the start, so exact copies cost nothing.
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.components import connected_components
@@ -37,6 +39,9 @@ MINIMA = BANDS * BAND_ROWS
 BLOCK = 1 << 18
 # A set's number, with these bits flipped, is compared to choose the sets that others of a band are compared with.
 CENTRES = (0, -1, 0x2AAAAAAAAAAAAAAA)
+# Where a set differs from another is kept as a mask of this many 64-bit words.
+MASK = 8
+MASKS = [f"mask_{i}" for i in range(MASK)]
 
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mix(np.arange(1001, MINIMA + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -160,14 +165,15 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     links = scratch.store(_confirmed(stars.select(*_pairs("node", "centre")).distinct(), nodes, sets, percent), "stars")
     groups = connected_components(links, scratch)
     # Only a band with more sets than its centres and one more holds pairs that were not compared.
-    left = scratch.store(members.where(F.col("sets") > F.size("centres") + 1).select("band", "node")
-                         .join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")),
-                         "left")
-    strays = _outside_largest(left)
-    others = left.select("band", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    pairs = strays.join(others, "band").where("root != other_root").select(*_pairs("node", "other")).distinct()
-    more = scratch.store(_confirmed(pairs, nodes, sets, percent), "more")
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more), scratch)
+    left = members.where(F.col("sets") > F.size("centres") + 1).select("band", "node")
+    left = scratch.store(_able(_divided(left, groups), sets, percent), "left")
+    left = left.join(left.groupBy("band").agg(F.max_by("node", F.col("shared") / F.col("size")).alias("centre")), "band")
+    measured = scratch.store(_differences(left.select("node", "centre").distinct(), sets), "differences")
+    links = measured.where((F.col("node") != F.col("centre")) & _near("differing", "sizes", percent))
+    groups = connected_components(_links(groups).union(links.select("node", "centre")), scratch)
+    left = scratch.store(_divided(left.drop("root"), groups).join(measured.drop("sizes"), ["node", "centre"]), "strays")
+    links = scratch.store(_confirmed(_apart(_outside_largest(left), left, percent), nodes, sets, percent), "last")
+    groups = connected_components(_links(groups).union(links), scratch)
 
     named = (nodes.select("node", "least_id").join(groups, "node", "left")
              .select("node", "least_id", F.coalesce("root", "node").alias("root")))
@@ -179,12 +185,79 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
+def _links(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
+def _divided(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` of bands that hold several groups, with the ``root`` of each one's group."""
+    placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return placed.join(several.select("band"), "band", "left_semi")
+
+
+def _able(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` that share enough shingles with others of them to have a neighbour there.
+
+    Two neighbours have at least ``percent`` % of the larger set in common, so a set with more shingles of its
+    own than that leaves has none.  Adds ``size`` and ``shared``, the shingles that occur in other sets.
+    """
+    parts = sets.join(members.select("node"), "node", "left_semi").select(
+        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = parts.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1").select("shingle")
+    shared = (parts.join(common, "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
+              .where(F.col("shared") * 100 >= F.col("size") * percent))
+    return members.join(shared, "node")
+
+
+def _near(differing: str, sizes: str, percent: int) -> Column:
+    """Whether two sets are similar enough, given their symmetric difference and the sum of their sizes."""
+    return F.expr(f"({differing}) * {100 + percent} <= ({sizes}) * {100 - percent}")
+
+
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (node, centre) with the sum of their sizes and the size of their symmetric difference.
+
+    The difference is kept as a bit mask as well; ``hidden`` of its shingles share a bit with another.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differing, masks = [], np.zeros((batch.num_rows, 64 * MASK), np.uint8)
+            for row, (a, b) in enumerate(zip(batch.column("shingles"), batch.column("centre_shingles"))):
+                own = np.setxor1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True)
+                masks[row, own % (64 * MASK)] = 1
+                differing.append(len(own))
+            words = np.packbits(masks, axis=1).view(np.int64)
+            hidden = np.array(differing, np.int64) - masks.sum(axis=1, dtype=np.int64)
+            sizes = [len(a) + len(b) for a, b in zip(batch.column("shingles"), batch.column("centre_shingles"))]
+            yield pa.record_batch([batch.column("node"), batch.column("centre"), pa.array(sizes, pa.int64()),
+                                   pa.array(differing, pa.int64()), pa.array(hidden),
+                                   *(pa.array(np.ascontiguousarray(w)) for w in words.T)],
+                                  names=["node", "centre", "sizes", "differing", "hidden", *MASKS])
+    centres = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_shingles"))
+    return pairs.join(sets, "node").join(centres, "centre").mapInArrow(
+        run, ", ".join(f"{c} long" for c in ("node", "centre", "sizes", "differing", "hidden", *MASKS)))
+
+
+def _apart(some: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``some`` and ``members`` of a band that are of different groups and may be neighbours.
+
+    Sets x and y differ from each other where just one of them differs from the band's centre.  Their
+    masks bound how many differences they can have in common, and so how similar they can be.
+    """
+    others = members.select("band", *[F.col(c).alias(f"other_{c}") for c in
+                                      ("node", "root", "size", "differing", "hidden", *MASKS)])
+    common = " + ".join(f"bit_count({m} & other_{m})" for m in MASKS) + " + least(hidden, other_hidden)"
+    enough = _near(f"differing + other_differing - 2 * ({common})", "size + other_size", percent)
+    return some.join(others, "band").where((F.col("root") != F.col("other_root")) & enough).select(
+        *_pairs("node", "other_node")).distinct()
+
+
 def _outside_largest(members: DataFrame) -> DataFrame:
-    """The ``members`` (band, node, root) of bands with several roots that are not in the band's largest group."""
+    """The ``members`` (band, node, root) that are not in the largest group of their band."""
     largest = (members.groupBy("band", "root").agg(F.count("*").alias("sets"))
-               .groupBy("band").agg(F.max_by("root", "sets").alias("largest"), F.count("*").alias("roots"))
-               .where("roots > 1"))
-    return members.join(largest, "band").where("root != largest").select("band", "node", "root")
+               .groupBy("band").agg(F.max_by("root", "sets").alias("largest")))
+    return members.join(largest, "band").where("root != largest").drop("largest")
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
