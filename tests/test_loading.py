@@ -66,6 +66,8 @@ def test_repeated_key_or_wide_text_refuses_the_whole_load(spark, scratch):
     target = os.path.join(scratch, "survey")
     report = {r["table_name"]: r for r in load_survey(spark, _survey_sources(spark, scratch, bad), target,
                                                       from_text=True).collect()}
+    assert list(report["trips"].asDict()) == ["table_name", "rows_read", "type_violations", "width_violations", "null_keys",
+                                              "repeated_keys", "written"]
     assert report["trips"]["repeated_keys"] == 1
     assert report["trips"]["width_violations"] == 1
     assert not any(r["written"] for r in report.values())

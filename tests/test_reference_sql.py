@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, dataset, duckdb_frame
 
-MODULES = ("travel", "emissions", "energy", "quality")
+MODULES = ("travel", "emissions", "electrification", "energy", "households", "quality")
 
 
 def _pairs():

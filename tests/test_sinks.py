@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tripwise.sources.sinks import TableGroupWriter
+from tripwise.sources.sinks import TableGroupWriter, input_fingerprint
 
 
 def _value(spark, folder, name):
@@ -42,3 +42,13 @@ def test_changed_inputs_are_not_mixed(spark, scratch):
     with pytest.raises(ValueError, match="changed"):
         _start(spark, target, 2, ["b"], inputs=inputs[1])
     assert _start(spark, target, 2, [], "overwrite", inputs[1])[1] == ["a", "b"]
+
+
+def test_a_file_replaced_in_place_is_another_input(spark, scratch):
+    path = os.path.join(scratch, "with blank.csv")
+    prints = []
+    for text in ("a\n1\n", "a\n22\n"):
+        with open(path, "w") as file:
+            file.write(text)
+        prints.append([input_fingerprint([spark.read.csv(path, header=True)]) for _ in range(2)])
+    assert prints[0][0] == prints[0][1] != prints[1][0] == prints[1][1]

@@ -34,8 +34,7 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
 
     Output columns: ``gallons_within`` and ``gallons_over`` (sums of ``mpd / mpg`` of
     days within and beyond range), ``inverse_mpg_within`` / ``inverse_mpg_over``
-    (sums of ``1 / mpg``), ``inverse_mpg_unknown`` (sum of ``1 / mpg`` over days whose
-    miles are all NULL), ``days_within`` (days with ``mpd <= R``) and
+    (sums of ``1 / mpg``), ``days_within`` (days with ``mpd <= R``) and
     ``vehicle_days`` (all days of the month, NULL miles included).  Days whose mpg is 0
     or NULL add nothing to the sums.
 
@@ -60,20 +59,18 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
                                F.lit(hi + 1)).cast("int").alias("bin"),
                     F.when(usable, miles / mpg).alias("gallons"),
                     F.when(usable & miles.isNotNull(), F.lit(1) / mpg).alias("inverse_mpg"),
-                    F.when(usable & miles.isNull(), F.lit(1) / mpg).alias("inverse_mpg_unknown"),
                     (taken & miles.isNotNull()).cast("int").alias("has_miles"),
                     taken.cast("int").alias("taken"),
                     *[c.alias(f"_m_{n}") for n, c in month_sums.items()])
             .groupBy(*groups, "bin")
             .agg(F.sum("gallons").alias("gallons"),
                  F.sum("inverse_mpg").alias("inverse_mpg"),
-                 F.sum("inverse_mpg_unknown").alias("inverse_mpg_unknown"),
                  F.sum("has_miles").cast("long").alias("days_with_miles"),
                  F.sum("taken").cast("long").alias("days"),
                  *[F.sum(f"_m_{n}").alias(f"_m_{n}") for n in month_sums]))
     if months is None:
         months = bins.select(*groups).distinct()
-    sums = ["gallons", "inverse_mpg", "inverse_mpg_unknown", "days_with_miles", "days",
+    sums = ["gallons", "inverse_mpg", "days_with_miles", "days",
             *[f"_m_{n}" for n in month_sums]]
     zero = {c: F.lit(0).cast(bins.schema[c].dataType) for c in sums}
     marks = months.select(*groups, F.explode(F.array(*[F.lit(r) for r in ranges])).alias("bin"))
@@ -89,12 +86,10 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
         F.sum("gallons").over(after).alias("gallons_over"),
         F.sum("inverse_mpg").over(upto).alias("inverse_mpg_within"),
         F.sum("inverse_mpg").over(after).alias("inverse_mpg_over"),
-        F.sum("inverse_mpg_unknown").over(month_total).alias("inverse_mpg_unknown"),
         F.sum("days_with_miles").over(upto).alias("days_within"),
         F.sum("days").over(month_total).alias("vehicle_days"),
         *[F.sum(f"_m_{n}").over(month_total).alias(n) for n in month_sums])
-    legs = ["gallons_within", "gallons_over", "inverse_mpg_within", "inverse_mpg_over",
-            "inverse_mpg_unknown"]
+    legs = ["gallons_within", "gallons_over", "inverse_mpg_within", "inverse_mpg_over"]
     return swept.where(F.col("is_range") == 1).select(
         *groups, F.col("bin").alias("range_miles"),
         *[F.coalesce(c, zero["gallons" if "gallons" in c else "inverse_mpg"]).alias(c) for c in legs],

@@ -567,10 +567,7 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     gallons_within = F.col("gallons_within").cast("double")
     gallons_over = F.col("gallons_over").cast("double")
     inverse_over = F.col("inverse_mpg_over").cast("double")
-    # Charging the first R miles of every day: least(mpd, R), where a day of unknown miles counts R.
-    inverse_unknown = F.col("inverse_mpg_unknown").cast("double")
-    electric_gallons = (gallons_within + r * (inverse_over + inverse_unknown) if charge_first_miles
-                        else gallons_within)
+    electric_gallons = gallons_within + r * inverse_over if charge_first_miles else gallons_within
     fuel_gallons = gallons_over - r * inverse_over if kind == "hybrid" else gallons_over
     kwh = kwh_from_gallons(electric_gallons, miles_per_kwh_per_mpg)
 
@@ -593,7 +590,7 @@ def _scenario_sql(ranges: Sequence[int], kind: str, grid: str, charge_first: boo
     clean_filter = "WHERE d.epatmpg > 0 AND d.positive_miles IS NOT NULL" if clean else ""
     fuel_expr = (f"({miles} - r.range_miles) / d.epatmpg::DOUBLE" if kind == "hybrid"
                  else f"{miles} / d.epatmpg::DOUBLE")
-    elec_expr = (f"LEAST({miles}, r.range_miles) / NULLIF(d.epatmpg::DOUBLE * {MILES_PER_KWH_PER_MPG}, 0)"
+    elec_expr = (f"CASE WHEN {miles} > r.range_miles THEN r.range_miles ELSE {miles} END / NULLIF(d.epatmpg::DOUBLE * {MILES_PER_KWH_PER_MPG}, 0)"
                  if charge_first else
                  f"CASE WHEN {miles} <= r.range_miles THEN {miles} / NULLIF(d.epatmpg::DOUBLE * {MILES_PER_KWH_PER_MPG}, 0) END")
     if grid == "grid":

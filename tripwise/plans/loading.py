@@ -29,10 +29,10 @@ from tripwise.sources.tables import read_energy, read_survey
 SURVEY_REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows_read", T.LongType()),
+    T.StructField("type_violations", T.LongType()),
     T.StructField("width_violations", T.LongType()),
     T.StructField("null_keys", T.LongType()),
     T.StructField("repeated_keys", T.LongType()),
-    T.StructField("type_violations", T.LongType()),
     T.StructField("written", T.BooleanType()),
 ])
 
@@ -133,8 +133,8 @@ def load_survey(spark: SparkSession, sources: dict[str, DataFrame], target_dir:
         for t in group.prepare():
             group.write(t, bound[t].drop("_type_bad", "_width_bad"))
         group.finish()
-    rows = [(r["table_name"], r["rows_read"], r["width_violations"], r["null_keys"], r["repeated_keys"],
-             r["type_violations"], clean) for r in counts]
+    rows = [(r["table_name"], r["rows_read"], r["type_violations"], r["width_violations"], r["null_keys"],
+             r["repeated_keys"], clean) for r in counts]
     return spark.createDataFrame(rows, SURVEY_REPORT_SCHEMA)
 
 
@@ -201,8 +201,7 @@ def load_energy(spark: SparkSession, sources: dict[str, DataFrame], target_dir:
 
 def load_survey_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the survey tables of a dataset folder into a fresh shared folder."""
-    report = load_survey(spark, read_survey(spark, data_dir), fresh_work_dir(spark, "survey"))
-    return report.drop("type_violations")
+    return load_survey(spark, read_survey(spark, data_dir), fresh_work_dir(spark, "survey"))
 
 
 def load_energy_job(spark: SparkSession, data_dir: str) -> DataFrame:

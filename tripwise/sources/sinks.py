@@ -20,8 +20,10 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MANIFEST = "_RUN_STARTED"
 COMPLETE = "_COMPLETE"
@@ -63,9 +65,18 @@ def read_marker(spark: SparkSession, path: str) -> str:
 
 
 def input_fingerprint(inputs: Iterable[DataFrame]) -> str:
-    """Changes when the files behind ``inputs`` are others; tables not read from files do not count."""
-    files = sorted(f for df in inputs for f in df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+    """Changes when the files behind ``inputs`` are others or were written anew; other tables do not count.
+
+    Sizes and times of change come from listing the files, which Spark distributes; none is opened.
+    """
+    inputs = list(inputs)
+    files = sorted({unquote(f) for df in inputs for f in df.inputFiles()})
+    if not files:
+        return ""
+    found = inputs[0].sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    sums = found.agg(F.count("*"), *[F.sum(F.xxhash64(F.lit(salt), *found.columns).cast("decimal(38,0)"))
+                                     for salt in (1, 2)]).first()
+    return hashlib.sha256(str(tuple(sums)).encode()).hexdigest()
 
 
 class TableGroupWriter:
