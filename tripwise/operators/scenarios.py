@@ -68,14 +68,20 @@ def range_sweep(vehicle_days_mpg: DataFrame, ranges: Sequence[int],
                  F.sum("has_miles").cast("long").alias("days_with_miles"),
                  F.sum("taken").cast("long").alias("days"),
                  *[F.sum(f"_m_{n}").alias(f"_m_{n}") for n in month_sums]))
-    if months is None:
-        months = bins.select(*groups).distinct()
     sums = ["gallons", "inverse_mpg", "days_with_miles", "days",
             *[f"_m_{n}" for n in month_sums]]
     zero = {c: F.lit(0).cast(bins.schema[c].dataType) for c in sums}
-    marks = months.select(*groups, F.explode(F.array(*[F.lit(r) for r in ranges])).alias("bin"))
-    marks = marks.select(*groups, "bin", *[zero[c].alias(c) for c in sums], F.lit(1).alias("is_range"))
-    both = bins.withColumn("is_range", F.lit(0)).unionByName(marks)
+    if months is None:
+        # A month has few bins, so they are gathered and joined by its ranges without a second scan.
+        row = F.struct("bin", F.lit(0).alias("is_range"), *sums)
+        marks = F.transform(F.array(*[F.lit(r) for r in ranges]), lambda r: F.struct(
+            r.alias("bin"), F.lit(1).alias("is_range"), *[zero[c].alias(c) for c in sums]))
+        both = (bins.groupBy(*groups).agg(F.collect_list(row).alias("rows"))
+                .select(*groups, F.inline(F.concat("rows", marks))))
+    else:
+        marks = months.select(*groups, F.explode(F.array(*[F.lit(r) for r in ranges])).alias("bin"))
+        marks = marks.select(*groups, "bin", *[zero[c].alias(c) for c in sums], F.lit(1).alias("is_range"))
+        both = bins.withColumn("is_range", F.lit(0)).unionByName(marks)
     order = Window.partitionBy(*groups).orderBy("bin", "is_range")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)

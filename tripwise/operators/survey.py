@@ -21,6 +21,9 @@ VEHICLE_COLUMNS = ("houseid", "vehid", "tdaydate", "epatmpg")
 HOUSEHOLD_COLUMNS = ("houseid", "tdaydate", "hhstate", "wthhfin")
 PERSON_COLUMNS = ("houseid", "personid", "wtperfin")
 
+# The columns that hold a row's digest.
+DIGEST = ("_digest_1", "_digest_2")
+
 
 def _trimmed_ids(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns({c: trimmed(c) for c in SURVEY_ID_COLUMNS[table] if c in df.columns})
@@ -42,7 +45,7 @@ def row_digest(columns) -> list[Column]:
     Spark's hashes skip NULLs, so each value is followed by whether it is NULL.
     """
     parts = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
-    return [F.xxhash64(F.lit(salt), *parts).alias(f"_digest_{salt}") for salt in (1, 2)]
+    return [F.xxhash64(F.lit(salt), *parts).alias(name) for salt, name in enumerate(DIGEST, 1)]
 
 
 def distinct_trips(trips: DataFrame, *also: str) -> DataFrame:

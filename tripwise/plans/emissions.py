@@ -535,10 +535,7 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
         states = distinct_households(households).select("houseid", "hhstate").distinct()
         vdm = vdm.join(states, "houseid", "left")
         group_cols = ["hhstate"]
-        # (state, month) pairs from two trip columns, not from the deduplicated vehicle-days.
-        months = (trips.select(F.rtrim("houseid").alias("houseid"), month_key("tdaydate").alias("yyyymm"))
-                  .where(_in_period(first, last)).distinct()
-                  .join(states, "houseid", "left").select("hhstate", "yyyymm").distinct())
+        months = None
     swept = range_sweep(
         vdm, ranges, months=months, group_cols=group_cols,
         miles_col="positive_miles" if drop_missing_codes else "mpd",
@@ -704,15 +701,10 @@ def range_for_target_savings(households, trips, vehicles, electricity, generatio
 
 # --- scenario building blocks ---------------------------------------------------------
 
-def trip_months(trips: DataFrame) -> DataFrame:
-    """Distinct trip months, read from the month column alone."""
-    return trips.select(month_key("tdaydate").alias("yyyymm")).distinct()
-
-
 def _vehicle_day_legs(trips: DataFrame, vehicles: DataFrame, ranges: Sequence[int]) -> DataFrame:
     """Range legs per month that has a joined vehicle-day (one pass over the trip rows)."""
     vdm = vehicle_day_mpg(distinct_trips(trips), distinct_vehicles(vehicles))
-    return range_sweep(vdm, ranges, months=trip_months(trips)).where(F.col("vehicle_days") > 0)
+    return range_sweep(vdm, ranges)
 
 
 def monthly_electric_kwh(trips: DataFrame, vehicles: DataFrame, ranges: Sequence[int] = ALL_RANGES,
@@ -772,8 +764,7 @@ def share_of_vehicles_within_range(trips: DataFrame, vehicles: DataFrame,
                                    first: int = REPORT_FIRST_MONTH, last: int = REPORT_LAST_MONTH) -> DataFrame:
     """Share of joined vehicle-days whose miles fit within each range, by survey month."""
     vdm = vehicle_day_mpg(distinct_trips(trips), distinct_vehicles(vehicles)).where(_in_period(first, last))
-    months = trip_months(trips).where(_in_period(first, last))
-    legs = range_sweep(vdm, ranges, months=months).where(F.col("vehicle_days") > 0)
+    legs = range_sweep(vdm, ranges)
     return legs.select("range_miles", "yyyymm", F.col("vehicle_days").cast("long"),
                        F.col("days_within").cast("long").alias("within"),
                        ratio("days_within", "vehicle_days").alias("share"))
@@ -816,20 +807,15 @@ def scenario_fuel_emissions(households, trips, vehicles, kind: str | None = None
     ``kind`` is ``"hybrid"`` (miles beyond range) or ``"electric"`` (whole days beyond
     range); by default both kinds are returned.
     """
-    kinds = [kind] if kind else list(KINDS)
-    parts = []
-    for k in kinds:
-        legs = _legs_on_household_months(households, trips, vehicles, KINDS[k], first, last, population)
-        gallons = F.col("gallons_over").cast("double")
-        if k == "hybrid":
-            gallons = gallons - F.col("range_miles").cast("double") * F.col("inverse_mpg_over").cast("double")
-        parts.append(legs.select(F.lit(k).alias("kind"), "range_miles", "yyyymm",
-                                 _national(F.col("days"), F.col("scale"),
-                                           gallons * F.lit(CO2_MMT_PER_GALLON)).alias("fuel_mmt")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ranges = {k: KINDS[k] for k in ([kind] if kind else KINDS)}
+    legs = _legs_on_household_months(households, trips, vehicles, sorted({r for rs in ranges.values() for r in rs}),
+                                     first, last, population)
+    kinds = F.array_compact(F.array(*[F.when(F.col("range_miles").isin(*rs), F.lit(k)) for k, rs in ranges.items()]))
+    beyond = F.when(F.col("kind") == "hybrid", F.col("range_miles") * F.col("inverse_mpg_over").cast("double"))
+    gallons = F.col("gallons_over").cast("double") - F.coalesce(beyond, F.lit(0.0))
+    return legs.withColumn("kind", F.explode(kinds)).select(
+        "kind", "range_miles", "yyyymm",
+        _national(F.col("days"), F.col("scale"), gallons * F.lit(CO2_MMT_PER_GALLON)).alias("fuel_mmt"))
 
 
 def scenario_electric_demand_kwh(households, trips, vehicles, ranges: Sequence[int] = ALL_RANGES,

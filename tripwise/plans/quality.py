@@ -7,11 +7,13 @@ trips is a few rows when it meets its parent table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions.keys import integer_code, month_key, trimmed
-from tripwise.operators.survey import distinct_rows
+from tripwise.operators.survey import DIGEST, distinct_rows, row_digest
 from tripwise.session import fresh_work_dir
 from tripwise.sources.schemas import SURVEY_ID_COLUMNS, SURVEY_KEYS, text_widths
 from tripwise.sources.sinks import TableGroupWriter
@@ -53,13 +55,14 @@ def survey_schema_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def key_groups(df: DataFrame, table: str) -> DataFrame:
     """Per primary key (trimmed parts): ``rows``, ``distinct_rows`` and ``has_null``.
 
-    Rows are first counted per distinct whole row (verbatim repeats collapse in the
-    map-side combine), then per key.
+    Rows are told apart by a digest of all their columns, so only keys and digests are shuffled;
+    verbatim repeats collapse before that.
     """
     key = list(SURVEY_KEYS[table])
     ids = [c for c in SURVEY_ID_COLUMNS[table] if c in df.columns]
     trimmed_rows = df.withColumns({c: trimmed(c) for c in ids})
-    per_row = trimmed_rows.groupBy(*trimmed_rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    digest = row_digest(trimmed_rows.columns)
+    per_row = trimmed_rows.select(*key, *digest).groupBy(*key, *DIGEST).agg(F.count(F.lit(1)).alias("_n"))
     has_null = F.lit(False)
     for c in key:
         has_null = has_null | F.col(c).isNull()
@@ -178,29 +181,29 @@ def household_roster_consistency(households: DataFrame, persons: DataFrame,
     return out.where(F.coalesce(differs, F.lit(False)))
 
 
-def split_trip_keys(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, conflicting) distinct trip rows.
+def split_trip_keys(trips: DataFrame, wanted: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(clean, conflicting) distinct trip rows; of the clean ones only the ``wanted`` columns, all by default.
 
     Ids lose trailing blanks and verbatim repeats collapse.  A trip key that still has
     more than one distinct row is conflicting: all its rows go to quarantine and none to
-    the clean table.  The clean side is one grouping by key (each group carries its row),
-    so no key is ever collected beyond its own distinct rows.
+    the clean table.  The clean side is one grouping by key: each group carries one row and the
+    least and greatest digest of its rows, which differ when the rows do.
     """
     key = list(SURVEY_KEYS["trips"])
-    rows = distinct_rows(trips, "trips")
-    others = [c for c in rows.columns if c not in key]
-    per_key = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"),
-                                     F.any_value(F.struct(*others)).alias("_row"))
-    clean = per_key.where(F.col("_rows") == 1).select(*key, "_row.*").select(*rows.columns)
-    conflicting_keys = per_key.where(F.col("_rows") > 1).select(*key)
-    quarantine = rows.join(conflicting_keys, key, "left_semi")
+    rows = trips.withColumns({c: trimmed(c) for c in SURVEY_ID_COLUMNS["trips"]})
+    columns = list(wanted or rows.columns)
+    others = F.struct(*[F.col(c) for c in columns if c not in key]).alias("_row")
+    per_key = rows.select(*key, others, *row_digest(rows.columns)).groupBy(*key).agg(
+        F.any_value("_row").alias("_row"),
+        F.expr(" AND ".join(f"min({d}) = max({d})" for d in DIGEST)).alias("_same"))
+    clean = per_key.where("_same").select(*key, "_row.*").select(*columns)
+    quarantine = distinct_rows(trips, "trips").join(per_key.where("NOT _same").select(*key), key, "left_semi")
     return clean, quarantine
 
 
 def clean_trip_table(trips: DataFrame) -> DataFrame:
     """One row per clean trip key: key, vehicle id, month text and miles."""
-    clean, _ = split_trip_keys(trips)
-    return clean.select("houseid", "personid", "tdtrpnum", "vehid", "tdaydate", "trpmiles")
+    return split_trip_keys(trips, ["houseid", "personid", "tdtrpnum", "vehid", "tdaydate", "trpmiles"])[0]
 
 
 def write_clean_trip_table(trips: DataFrame, target_dir: str, mode: str = "errorifexists") -> dict[str, str]:

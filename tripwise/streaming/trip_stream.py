@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripwise.functions.constants import DISTANCE_THRESHOLDS
 from tripwise.functions.keys import month_key, trimmed
-from tripwise.operators.survey import distinct_vehicles
+from tripwise.operators.survey import DIGEST, distinct_vehicles, row_digest
 from tripwise.functions.conversions import ratio
 from tripwise.sources.schemas import SURVEY_ID_COLUMNS, SURVEY_KEYS
 
@@ -32,9 +32,14 @@ def trip_stream(spark: SparkSession, folder: str, schema, file_filter: str | Non
 
 
 def distinct_trip_stream(trips: DataFrame) -> DataFrame:
-    """Trip rows with ids trimmed, each distinct row once across the whole stream."""
+    """Trip rows with ids trimmed, each distinct row once across the whole stream.
+
+    The state keeps each row's trip key and digest, not the row.
+    """
     ids = [c for c in SURVEY_ID_COLUMNS["trips"] if c in trips.columns]
-    return trips.withColumns({c: trimmed(c) for c in ids}).dropDuplicates()
+    rows = trips.withColumns({c: trimmed(c) for c in ids})
+    return (rows.select("*", *row_digest(rows.columns)).dropDuplicates([*SURVEY_KEYS["trips"], *DIGEST])
+            .drop(*DIGEST))
 
 
 class VersionedTable:
@@ -71,8 +76,15 @@ class UpdateLog:
         self.folder = folder.rstrip("/")
         self.snapshots = f"{self.folder}_snapshots"
 
+    def batch(self, batch_id: int) -> str:
+        return f"{self.folder}/batch_id={int(batch_id)}"
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/batch_id={int(batch_id)}")
+        df.write.mode("overwrite").parquet(self.batch(batch_id))
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows of the batch before ``batch_id``; None for the first."""
+        return spark.read.parquet(self.batch(batch_id - 1)) if batch_id else None
 
     def _newest_snapshot(self, spark: SparkSession) -> int | None:
         jvm = spark.sparkContext._jvm
@@ -169,9 +181,10 @@ def person_band_changes(thresholds: Sequence[int]):
         old = None if first_seen else state.get[0]
         miles = old
         for pdf in batches:
-            positive = [m for m in pdf["trpmiles"] if m is not None and m > 0]
-            if positive:
-                miles = (miles if miles is not None else 0) + sum(positive)
+            known = pdf["trpmiles"].dropna()
+            positive = known[known > 0]
+            if len(positive):
+                miles = (miles if miles is not None else 0) + positive.sum()
         state.update((miles,))
         rows = []
         for t in bounds:
@@ -192,9 +205,9 @@ def daily_distance_stream(trips: DataFrame, work_dir: str,
 
     Each person's distance lives in the state store (one decimal per person).  A
     micro-batch emits only the threshold counts that its persons change, sums them to at
-    most one row per threshold and stores them under its batch id; the result table
-    ``work_dir/daily_distance_distribution`` is then rebuilt from those small delta rows,
-    so the work per batch grows with the batch, not with the number of persons.
+    most one row per threshold and adds them to the sums of the batch before, so the work per batch
+    grows with the batch, not with the number of persons or of batches.  The result table is
+    ``work_dir/daily_distance_distribution``.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -208,14 +221,18 @@ def daily_distance_stream(trips: DataFrame, work_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         summed = batch.groupBy("threshold_miles").agg(F.sum("below_delta").alias("below_delta"),
                                                       F.sum("total_delta").alias("total_delta"))
-        deltas.write(summed, batch_id)
         spark = batch.sparkSession
         start = spark.createDataFrame([(int(t), 0, 0) for t in thresholds],
                                       "threshold_miles int, below_delta long, total_delta long")
-        totals = (start.unionByName(spark.read.parquet(deltas.folder).select(
+        # Each batch stores the sums so far, so that only the newest earlier batch is read.
+        earlier = deltas.before(spark, batch_id)
+        totals = ((start if earlier is None else earlier).unionByName(summed.select(
                       F.col("threshold_miles").cast("int"), "below_delta", "total_delta"))
-                  .groupBy("threshold_miles")
-                  .agg(F.sum("below_delta").alias("persons_below"), F.sum("total_delta").alias("persons_total")))
+                  .groupBy("threshold_miles").agg(F.sum("below_delta").alias("below_delta"),
+                                                  F.sum("total_delta").alias("total_delta")))
+        deltas.write(totals, batch_id)
+        totals = spark.read.parquet(deltas.batch(batch_id)).withColumnsRenamed(
+            {"below_delta": "persons_below", "total_delta": "persons_total"})
         result.write(totals.select("threshold_miles", "persons_below", "persons_total",
                                    ratio("persons_below", "persons_total").alias("share")), batch_id)
 
