@@ -27,3 +27,12 @@ def test_shards_are_even_gapless_and_reproducible(spark, documents):
 
 def test_empty_table(documents):
     assert shuffled_into_shards(documents([]), ["doc_id"]).count() == 0
+
+
+def test_input_columns_keep_their_values(spark):
+    names = ["part", "place", "target", "first", "document", "order_0", "a.b", "shard"]
+    rows = spark.createDataFrame([(i, *[f"{n}{i}" for n in names]) for i in range(50)], ["id", *names])
+    found = shuffled_into_shards(rows, [F.col("id") % 7, "id"], shards=4)
+    assert found.columns == ["id", *names[:-1], "row_number", "shard", "slot"]
+    for r in found.collect():
+        assert list(r)[1:8] == [f"{n}{r.id}" for n in names[:-1]] and r.shard in range(4)

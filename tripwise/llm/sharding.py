@@ -57,34 +57,39 @@ def permute(number: Column, count: int, key: int = KEY) -> Column:
     return F.when(walked < count, walked).otherwise(F.raise_error(F.lit("permutation left the table")).cast("long"))
 
 
-def numbered(rows: DataFrame, order: list[str], scratch: Scratch) -> DataFrame:
-    """``rows`` with ``row_number``: their place, from 0, in the order of the ``order`` columns.
+def numbered(rows: DataFrame, order: list[str | Column], scratch: Scratch) -> DataFrame:
+    """Each row as ``document``, with ``row_number``: its place, from 0, in the order of ``order``.
 
     Rows are sorted by range, so no task holds more than its part; equal rows can part
     company anywhere.
     """
-    spread = [*order, F.monotonically_increasing_id()]
-    ranged = scratch.store(
-        rows.repartitionByRange(*spread).withColumn("part", F.spark_partition_id()), "ranged")
+    keys = [f"order_{i}" for i in range(len(order))]
+    keyed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("document"), *[
+        (F.col(c) if isinstance(c, str) else c).alias(key) for c, key in zip(order, keys)])
+    ranged = scratch.store(keyed.repartitionByRange(*keys, F.monotonically_increasing_id())
+                           .withColumn("part", F.spark_partition_id()), "ranged")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = ranged.groupBy("part").agg(F.count("*").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    place = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*keys))
     return (ranged.withColumn("place", place).join(F.broadcast(parts), "part")
-            .withColumn("row_number", F.col("first") + F.col("place") - 1).drop("part", "place", "first"))
+            .select("document", (F.col("first") + F.col("place") - 1).alias("row_number")))
 
 
-def shuffled_into_shards(rows: DataFrame, order: list[str], shards: int = SHARDS, key: int = KEY) -> DataFrame:
+def shuffled_into_shards(rows: DataFrame, order: list[str | Column], shards: int = SHARDS, key: int = KEY) -> DataFrame:
     """``rows`` with ``row_number``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... in each shard).
 
     Shard sizes differ by one row at most.  The result depends only on the rows, ``order`` and
-    the key; rows equal in every ``order`` column are interchangeable.  NULLs sort first.
+    the key; rows equal in everything they are ordered by are interchangeable.  NULLs sort first.
+    Samples of what rows are ordered by go to the driver, so order by a hash of long texts.  Input
+    columns with the name of one of the three new ones are replaced.
     """
     table = numbered(rows, order, Scratch(rows.sparkSession, "shards"))
     target = permute(F.col("row_number"), table.count(), key)
-    return (table.withColumn("target", target)
-            .withColumn("shard", (F.col("target") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("target") / shards)).drop("target"))
+    kept = [F.col("document")[c].alias(c) for c in rows.columns if c.lower() not in ("row_number", "shard", "slot")]
+    return table.withColumn("target", target).select(
+        *kept, "row_number", (F.col("target") % shards).cast("int").alias("shard"),
+        F.floor(F.col("target") / shards).alias("slot"))
 
 
 def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
