@@ -51,7 +51,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their place in the shuffled training set: ``shard`` and ``slot``."""
-    return shuffled_into_shards(docs, ["doc_id", "text"])
+    return shuffled_into_shards(docs, ["doc_id", F.xxhash64("text")])
 
 
 STAGES = [
