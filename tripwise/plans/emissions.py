@@ -493,7 +493,7 @@ def _shifted_month(col: Column, months: int) -> Column:
 
 def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFrame,
                      electricity: DataFrame, generation: DataFrame,
-                     ranges: Sequence[int], kind: str = "hybrid",
+                     ranges: Sequence[int], kind: str | Sequence[str] = "hybrid",
                      grid: str = "grid", charge_first_miles: bool = False,
                      drop_missing_codes: bool = False, month_shift: int | None = None,
                      first: int = REPORT_FIRST_MONTH, last: int = REPORT_LAST_MONTH,
@@ -520,9 +520,11 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     ``vehicle_days_mpg`` may pass vehicle-days already joined to mpg, to share one trip
     scan between reports.  ``by_state`` splits every row by the household's state
     (NULL when the household is missing), scaled with the national monthly factor, so
-    the states of a month add up to the national row.
+    the states of a month add up to the national row.  Several kinds share one sweep and are told
+    apart by a first column ``kind``.
     """
-    if kind not in KINDS:
+    kinds = [kind] if isinstance(kind, str) else list(kind)
+    if not kinds or not set(kinds) <= set(KINDS):
         raise ValueError("kind must be 'hybrid' or 'electric'")
     vdm = vehicle_days_mpg if vehicle_days_mpg is not None else vehicle_day_mpg(
         distinct_trips(trips), distinct_vehicles(vehicles))
@@ -565,7 +567,11 @@ def scenario_savings(households: DataFrame, trips: DataFrame, vehicles: DataFram
     gallons_over = F.col("gallons_over").cast("double")
     inverse_over = F.col("inverse_mpg_over").cast("double")
     electric_gallons = gallons_within + r * inverse_over if charge_first_miles else gallons_within
-    fuel_gallons = gallons_over - r * inverse_over if kind == "hybrid" else gallons_over
+    if len(kinds) > 1:
+        with_intensity = with_intensity.withColumn("kind", F.explode(F.array(*[F.lit(k) for k in kinds])))
+        group_cols = ["kind", *group_cols]
+    hybrid = F.col("kind") == "hybrid" if len(kinds) > 1 else F.lit(kinds == ["hybrid"])
+    fuel_gallons = F.when(hybrid, gallons_over - r * inverse_over).otherwise(gallons_over)
     kwh = kwh_from_gallons(electric_gallons, miles_per_kwh_per_mpg)
 
     out = with_intensity.select(
@@ -660,11 +666,7 @@ def electrification_range_sweep(households, trips, vehicles, electricity, genera
                                 ranges: Sequence[int] = (*range(10, 310, 10), *ELECTRIC_VEHICLE_RANGES),
                                 **options) -> DataFrame:
     """Savings of both vehicle kinds over many ranges, with each kind and range's total delta."""
-    parts = []
-    for kind in ("hybrid", "electric"):
-        s = scenario_savings(households, trips, vehicles, electricity, generation, ranges, kind, **options)
-        parts.append(s.withColumn("kind", F.lit(kind)))
-    both = parts[0].unionByName(parts[1])
+    both = scenario_savings(households, trips, vehicles, electricity, generation, ranges, tuple(KINDS), **options)
     group = Window.partitionBy("kind", "range_miles")
     total = F.when(F.count("delta_mmt").over(group) == F.count(F.lit(1)).over(group),
                    F.sum("delta_mmt").over(group))
@@ -677,26 +679,22 @@ def range_for_target_savings(households, trips, vehicles, electricity, generatio
                              max_range: int = 1000, **options) -> DataFrame:
     """Smallest integer range (0..``max_range``) saving at least each target share of baseline CO2.
 
-    All 1,001 ranges come from one range sweep per kind; only the per-range totals
+    All 1,001 ranges of both kinds come from one range sweep; only the per-range totals
     (at most ``max_range + 1`` rows per kind) are searched.
     """
-    ranges = list(range(0, max_range + 1))
-    parts = []
-    for kind in ("hybrid", "electric"):
-        s = scenario_savings(households, trips, vehicles, electricity, generation, ranges, kind, **options)
-        kept = s.where(F.col("delta_mmt").isNotNull())
-        totals = (kept.groupBy("range_miles")
-                  .agg(F.sum("delta_mmt").alias("d"), F.sum("baseline_mmt").alias("b"))
-                  .select("range_miles", (F.lit(100.0) * ratio("d", "b")).alias("total_pct")))
-        found = totals.agg(*[F.min(F.when(F.col("total_pct") >= t, F.col("range_miles"))).alias(f"t{t}")
-                             for t in targets])
-        rows = F.array(*[F.struct(F.lit(int(t)).alias("target_pct"), F.col(f"t{t}").alias("range_miles"))
-                         for t in targets])
-        picked = found.select(F.inline(rows)).withColumn("kind", F.lit(kind))
-        parts.append(picked.join(totals, "range_miles", "left"))
-    both = parts[0].unionByName(parts[1])
-    return both.select("kind", F.col("target_pct").cast("int"), F.col("range_miles").cast("int"),
-                       "total_pct")
+    savings = scenario_savings(households, trips, vehicles, electricity, generation, range(max_range + 1),
+                               tuple(KINDS), **options)
+    share = F.lit(100.0) * ratio("d", "b")
+    totals = (savings.where(F.col("delta_mmt").isNotNull()).groupBy("kind", "range_miles")
+              .agg(F.sum("delta_mmt").alias("d"), F.sum("baseline_mmt").alias("b"))
+              .select("kind", "range_miles", share.alias("total_pct")))
+    # The smallest range that is enough, with its share; no input at all still gives a row per kind and target.
+    enough = [F.min(F.when(F.col("total_pct") >= t, F.struct("range_miles", "total_pct"))).alias(f"t{t}") for t in targets]
+    found = totals.groupBy("kind").agg(*enough)
+    kinds = savings.sparkSession.createDataFrame([(k,) for k in KINDS], "kind string")
+    rows = F.array(*[F.struct(F.lit(int(t)).alias("target_pct"), F.col(f"t{t}").alias("first")) for t in targets])
+    return kinds.join(found, "kind", "left").select("kind", F.inline(rows)).select(
+        "kind", "target_pct", F.col("first.range_miles").cast("int").alias("range_miles"), "first.total_pct")
 
 
 # --- scenario building blocks ---------------------------------------------------------
