@@ -96,7 +96,7 @@ def read_value(text, declared):
         return None, True
     if declared == "double":
         return number, False
-    digits, scale = {"smallint": (5, 0), "int": (10, 0)}.get(declared) or eval(declared[7:])
+    digits, scale = {"smallint": (5, 0), "int": (10, 0)}.get(declared) or map(int, declared[8:-1].split(","))
     number = number.quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP)
     limit = {"smallint": 2 ** 15, "int": 2 ** 31}.get(declared, 10 ** (digits - scale))
     return number, abs(number) >= limit
