@@ -124,14 +124,16 @@ def _full_sets(words: int):
     return run
 
 
-def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT,
+                      count_links: bool = True) -> DataFrame:
     """The component of near-equal documents that each row of ``documents`` belongs to.
 
     Two documents are linked when their sets of distinct ``words``-grams A and B satisfy
     ``100 * |A & B| >= percent * |A | B|``.  Returns one row per input row: ``doc_id``,
     ``n_shingles`` (size of its set), ``component_id`` (smallest ``doc_id`` reachable over
     links, its own included) and ``n_links`` (other distinct sets that its set is linked with;
-    copies have the same set and count once).
+    copies have the same set and count once).  Without ``count_links`` that column is left out, which saves
+    comparing the members of each component.
 
     NULL and wordless texts are linked with nothing.  Repeated rows come back repeated.  A
     NULL ``doc_id`` never names a component unless nothing else in it has an id.  Columns
@@ -155,13 +157,14 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     roots = _join_regions(_rarest_regions(sets, percent), sets, percent, scratch)
     linked = scratch.store(roots.join(nodes, "node").select("node", "root", "least_id"), "linked")
     named = linked.groupBy("root").agg(F.min("least_id").alias("component"))
-    degree = scratch.store(_count_links(linked.select("node", "root"), sets, percent), "links")
-    linked = linked.join(named, "root").join(degree, "node").select("node", "component", "n_links")
-    copies = nodes.select("node", "least_id").join(linked, "node", "left")
-    return (rows.join(copies, "node", "left")
-            .select("doc_id", "n_shingles",
-                    F.coalesce("component", "least_id", "doc_id").alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    members = linked.join(named, "root").select("node", "component")
+    if count_links:
+        degree = scratch.store(_count_links(linked.select("node", "root"), sets, percent), "links")
+        members = members.join(degree, "node")
+    copies = nodes.select("node", "least_id").join(members, "node", "left")
+    links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    return rows.join(copies, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "least_id", "doc_id").alias("component_id"), *links)
 
 
 def _may_have_neighbour(windows: DataFrame, percent: int) -> DataFrame:
