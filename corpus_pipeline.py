@@ -32,7 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     named = F.col("doc_id") == F.col("component_id")
     ids = Scratch(spark, "similar").store(
-        similar_documents(docs).where("doc_id is not null").groupBy("doc_id")
+        similar_documents(docs, count_links=False).where("doc_id is not null").groupBy("doc_id")
         .agg(F.max(named).alias("kept"), F.count("*").alias("rows")).where("rows > 1 or not kept"), "ids")
     repeated = docs.join(ids.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(ids.select("doc_id"), "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
