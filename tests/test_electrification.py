@@ -77,3 +77,23 @@ def test_concentration_with_ties_and_few_households(spark):
     home, trips, cars = tables
     assert households.emissions_concentration(home.limit(0), trips, cars).isEmpty()
     assert households.emissions_concentration(home, trips.limit(0), cars).where("share_pct IS NOT NULL").isEmpty()
+
+
+def test_charging_at_stops_helps(spark):
+    """Without chargers a vehicle drives min(range, miles) on electricity; more power or range never costs fuel."""
+    folder = dataset("odd")
+    rows = {(r.range_miles, r.charger_watts, r.yyyymm): r for r in electrification.plugin_hybrid_stop_charging_job(spark, folder).collect()}
+    report = {(r.range_miles, r.yyyymm): r.baseline_mmt for r in emissions.plugin_hybrid_savings_job(spark, folder).collect()}
+    assert {(r, m) for r, _, m in rows} == set(report) and len(rows) == 3 * len(report)
+    for (miles, watts, month), row in rows.items():
+        assert row.baseline_mmt == pytest.approx(report[miles, month], rel=1e-9)
+        for other in [(miles, w, month) for w in (1400, 7200) if w > watts] + [(r, watts, month) for r in (40, 60) if r > miles]:
+            assert rows[other].fuel_mmt <= row.fuel_mmt + 1e-9
+
+
+# Invented day of one vehicle: 60 minutes parked after each drive, then a drive without times.
+def test_a_day_with_stops(spark):
+    drives = spark.sql("""SELECT array(named_struct('start', 480, 'arrival', 500, 'miles', 30D), named_struct('start', 560, 'arrival', 580,
+        'miles', 15D), named_struct('start', 570, 'arrival', 575, 'miles', 5D), named_struct('start', NULL, 'arrival', NULL, 'miles', 5D)) AS drives""")
+    left = [electrification.gasoline_miles(F.col("drives"), F.lit(20.0), F.lit(rate)) for rate in (0.0, 0.1, 0.25, 9.0)]
+    assert list(drives.select(*left).first()) == pytest.approx([35.0, 29.0, 20.0, 15.0])

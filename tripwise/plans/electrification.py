@@ -23,6 +23,8 @@ from tripwise.operators.series import latest_observations, observations, series_
 from tripwise.operators.survey import distinct_trips, distinct_vehicles, vehicle_day_mpg, vehicle_fuel_economy
 from tripwise.plans.emissions import (
     ALL_RANGES,
+    BASELINE_EMISSIONS_SQL,
+    GRID_CARBON_INTENSITY_SQL,
     HOUSEHOLD_SCALE_SQL,
     SCENARIO_ELECTRIC_DEMAND_KWH_SQL,
     grid_carbon_intensity,
@@ -76,6 +78,12 @@ def minute_of_day(text: str) -> Column:
                   F.substring(text, 1, 2).cast("int") * 60 + F.substring(text, 3, 2).cast("int"))
 
 
+def arrival_minute() -> Column:
+    """The minute at which a trip arrives, past 1,440 if after midnight; NULL unless both its times can be read."""
+    start, end = minute_of_day("strttime"), minute_of_day("endtime")
+    return end + F.when(end < start, 24 * 60).when(start.isNotNull(), 0)
+
+
 def charging_demand_by_hour(households: DataFrame, trips: DataFrame, vehicles: DataFrame,
                             ranges: Sequence[int] = ELECTRIC_VEHICLE_RANGES) -> DataFrame:
     """Grid demand of one day by hour, if electric vehicles recharged on their last arrival of the day.
@@ -85,10 +93,8 @@ def charging_demand_by_hour(households: DataFrame, trips: DataFrame, vehicles: D
     readable times.  ``demand_mkwh`` summed over the hours, times the days of the month, is that of
     ``scenario_electric_demand_kwh``.
     """
-    start, end = minute_of_day("strttime"), minute_of_day("endtime")
     rows = distinct_trips(trips, "strttime", "endtime").select(
-        "houseid", "vehid", month_key("tdaydate").alias("yyyymm"), "trpmiles",
-        (end + F.when(end < start, 24 * 60).when(start.isNotNull(), 0)).alias("arrival"))
+        "houseid", "vehid", month_key("tdaydate").alias("yyyymm"), "trpmiles", arrival_minute().alias("arrival"))
     days = (rows.groupBy("houseid", "vehid", "yyyymm").agg(F.sum("trpmiles").alias("mpd"), F.max("arrival").alias("arrival"))
             .join(vehicle_fuel_economy(distinct_vehicles(vehicles)), ["houseid", "vehid", "yyyymm"]))
     hour = F.floor(F.col("arrival") / 60) % 24
@@ -148,6 +154,100 @@ FROM p LEFT JOIN g USING (yyyymm)
 """
 
 
+# Power of the chargers at stops: none, a household socket and a wall box.
+CHARGER_WATTS = (0, 1400, 7200)
+
+
+def gasoline_miles(drives: Column, battery: Column, miles_per_minute: Column) -> Column:
+    """Miles of a day's ``drives`` left to gasoline by a battery that also charges while the vehicle is parked.
+
+    ``drives`` are structs of ``start`` and ``arrival`` (minutes) and ``miles``, in order.  The battery holds
+    ``battery`` miles, is full at first, and gains ``miles_per_minute`` from the latest arrival so far to the
+    next start.  A drive without a start finds no time to charge.
+    """
+    def after(state: Column, drive: Column) -> Column:
+        parked = F.greatest(drive["start"] - state["arrival"], F.lit(0))
+        charged = F.least(battery, state["charge"] + miles_per_minute * parked)
+        electric = F.least(charged, drive["miles"])
+        return F.struct((charged - electric).alias("charge"), F.greatest(state["arrival"], drive["arrival"]).alias("arrival"),
+                        (state["gasoline"] + drive["miles"] - electric).alias("gasoline"))
+
+    first = F.struct(battery.alias("charge"), F.lit(None).cast("int").alias("arrival"), F.lit(0.0).alias("gasoline"))
+    return F.aggregate(drives, first, after, lambda state: state["gasoline"])
+
+
+def plugin_hybrid_stop_charging(households: DataFrame, trips: DataFrame, vehicles: DataFrame, electricity: DataFrame,
+                                generation: DataFrame, ranges: Sequence[int] = PLUGIN_HYBRID_RANGES,
+                                charger_watts: Sequence[int] = CHARGER_WATTS) -> DataFrame:
+    """Monthly national CO2 saved if plug-in hybrids also recharged wherever they park between trips.
+
+    Compares bigger batteries (``range_miles``) with chargers at stops (``charger_watts``).  Only the trips of
+    the gasoline baseline count.  Trips without readable times come last in their day.  Trips that start in
+    the same minute leave no time to charge between them and are summed first, so a vehicle-day has at
+    most 1,441 drives, however many trips it has.
+    """
+    arrival = arrival_minute()
+    rows = distinct_trips(trips, "strttime", "endtime").where("trpmiles > 0").select(
+        "houseid", "vehid", month_key("tdaydate").alias("yyyymm"), "trpmiles", arrival.alias("arrival"),
+        F.when(arrival.isNotNull(), minute_of_day("strttime")).alias("start"))
+    vehicle_day = ["houseid", "vehid", "yyyymm"]
+    drives = (rows.where(F.col("yyyymm").between(REPORT_FIRST_MONTH, REPORT_LAST_MONTH)).groupBy(*vehicle_day, "start")
+              .agg(F.sum("trpmiles").cast("double").alias("miles"), F.max("arrival").alias("arrival")))
+    days = (drives.groupBy(*vehicle_day).agg(F.sum("miles").alias("miles"), F.sort_array(F.collect_list(
+                F.struct(F.col("start").isNull().alias("untimed"), "start", "arrival", "miles"))).alias("drives"))
+            .join(vehicle_fuel_economy(distinct_vehicles(vehicles)).where("epatmpg > 0"), vehicle_day)
+            .withColumn("epatmpg", F.col("epatmpg").cast("double")))
+    choices = F.array(*[F.struct(F.lit(int(r)).alias("range_miles"), F.lit(int(w)).alias("charger_watts"))
+                        for r in ranges for w in charger_watts])
+    miles_per_watt_minute = F.col("epatmpg") * MILES_PER_KWH_PER_MPG / 60_000
+    driven = days.select("yyyymm", "miles", "epatmpg", F.inline(F.transform(choices, lambda c: F.struct(
+        c["range_miles"].alias("range_miles"), c["charger_watts"].alias("charger_watts"),
+        gasoline_miles(F.col("drives"), c["range_miles"].cast("double"), c["charger_watts"] * miles_per_watt_minute)
+        .alias("gasoline")))))
+    summed = driven.groupBy("range_miles", "charger_watts", "yyyymm").agg(
+        F.sum(F.col("miles") / F.col("epatmpg")).alias("baseline"), F.sum(F.col("gasoline") / F.col("epatmpg")).alias("fuel"),
+        F.sum((F.col("miles") - F.col("gasoline")) / F.col("epatmpg")).alias("electric"))
+    intensity = grid_carbon_intensity(electricity, generation).select("yyyymm", "intensity")
+    national = F.col("days") * F.col("scale")
+    rows = (summed.join(F.broadcast(_survey_months(households)), "yyyymm").join(F.broadcast(intensity), "yyyymm", "left")
+            .select("range_miles", "charger_watts", "yyyymm", (national * gasoline_co2_mmt("baseline")).alias("baseline_mmt"),
+                    (national * electric_co2_mmt(kwh_from_gallons("electric"), "intensity")).alias("electric_mmt"),
+                    (national * gasoline_co2_mmt("fuel")).alias("fuel_mmt")))
+    delta, delta_pct = change_from_baseline("baseline_mmt", "electric_mmt", "fuel_mmt")
+    return rows.withColumn("delta_mmt", delta).withColumn("delta_pct", delta_pct)
+
+
+# Follows each vehicle trip by trip.
+PLUGIN_HYBRID_STOP_CHARGING_SQL = f"""
+WITH RECURSIVE t AS (SELECT *, {_TIME.format('strttime')} AS s, {_TIME.format('endtime')} AS e FROM ({DISTINCT_TRIPS_SQL}) x),
+a AS (SELECT *, CASE WHEN e < s THEN e + 1440 WHEN e >= s THEN e END AS arrival FROM t),
+k AS MATERIALIZED (
+  SELECT dense_rank() OVER (ORDER BY a.houseid, a.vehid, a.tdaydate) AS day, CAST(a.tdaydate AS INTEGER) AS yyyymm,
+         row_number() OVER (PARTITION BY a.houseid, a.vehid, a.tdaydate ORDER BY arrival IS NULL, s) AS n,
+         CASE WHEN arrival IS NOT NULL THEN s END AS s, arrival, trpmiles::DOUBLE AS miles, v.epatmpg::DOUBLE AS mpg
+  FROM a JOIN ({DISTINCT_VEHICLES_SQL}) v ON a.houseid = v.houseid AND a.vehid = v.vehid
+    AND CAST(a.tdaydate AS INTEGER) = CAST(v.tdaydate AS INTEGER)
+  WHERE trpmiles > 0 AND epatmpg > 0 AND CAST(a.tdaydate AS INTEGER) BETWEEN {REPORT_FIRST_MONTH} AND {REPORT_LAST_MONTH}),
+c AS (SELECT r, w FROM (SELECT unnest([{', '.join(map(str, PLUGIN_HYBRID_RANGES))}]) AS r) x,
+                       (SELECT unnest([{', '.join(map(str, CHARGER_WATTS))}]) AS w) y),
+d AS (SELECT r, w, day, n, yyyymm, mpg, miles, arrival, r::DOUBLE AS charged FROM k, c WHERE n = 1
+      UNION ALL
+      SELECT r, w, k.day, k.n, k.yyyymm, k.mpg, k.miles, greatest(d.arrival, k.arrival),
+             least(r, greatest(charged - d.miles, 0)
+                      + w / 1000 * k.mpg * {MILES_PER_KWH_PER_MPG} * greatest(coalesce(k.s - d.arrival, 0), 0) / 60)
+      FROM d JOIN k ON k.day = d.day AND k.n = d.n + 1),
+g AS (SELECT r, w, yyyymm, SUM(miles / mpg) AS baseline, SUM(least(charged, miles) / mpg) AS electric,
+             SUM(greatest(miles - charged, 0) / mpg) AS fuel FROM d GROUP BY ALL),
+m AS (SELECT r, w, b.yyyymm, b.baseline_mmt, b.baseline_mmt * fuel / baseline AS fuel_mmt,
+             b.days * b.scale * i.intensity / 1e6 * electric / {MILES_PER_KWH_PER_MPG} AS electric_mmt
+      FROM g JOIN ({BASELINE_EMISSIONS_SQL}) b USING (yyyymm) LEFT JOIN ({GRID_CARBON_INTENSITY_SQL}) i ON i.yyyymm = b.yyyymm)
+SELECT CAST(r AS INTEGER) AS range_miles, CAST(w AS INTEGER) AS charger_watts, yyyymm, baseline_mmt, electric_mmt, fuel_mmt,
+       baseline_mmt - electric_mmt - fuel_mmt AS delta_mmt,
+       100 * (baseline_mmt - electric_mmt - fuel_mmt) / NULLIF(baseline_mmt, 0) AS delta_pct
+FROM m
+"""
+
+
 def _survey(spark: SparkSession, data_dir: str):
     return [read_table(spark, data_dir, name) for name in ("households", "trips", "vehicles")]
 
@@ -164,3 +264,8 @@ def charging_demand_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame
 def electric_demand_peak_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     energy = read_energy(spark, data_dir, ("energy_generation",))
     return electric_demand_peak_month(*_survey(spark, data_dir), energy["energy_generation"])
+
+
+def plugin_hybrid_stop_charging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    energy = read_energy(spark, data_dir, ("energy_co2_electricity", "energy_generation"))
+    return plugin_hybrid_stop_charging(*_survey(spark, data_dir), *energy.values())

@@ -1,6 +1,6 @@
-"""Estimating rated fuel economy for vehicles whose mpg is missing.
+"""Estimating what the survey lacks: the fuel economy of vehicles and the distance of trips.
 
-The estimate is a hierarchy of group medians learned from vehicles that report mpg:
+The estimate of fuel economy is a hierarchy of group medians learned from vehicles that report mpg:
 vehicle type, then type with fuel and hybrid flag, then make, model and model year.
 Below the vehicle type, each level's estimate is shrunk toward its parent level in
 proportion to how few vehicles it has (``(n * estimate + k * parent) / (n + k)``), so a
@@ -14,16 +14,18 @@ Every level is one grouping of the training rows (a bounded quantile sketch per
 and predictions are joins on the group keys, so fitting and scoring are distributed
 aggregations.  A prediction is a weighted average of training medians and so always lies
 within the range of the training labels.
+
+A trip's distance follows from its duration and the usual pace of its travel mode.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.operators.survey import VEHICLE_COLUMNS, distinct_vehicles
+from tripwise.operators.survey import VEHICLE_COLUMNS, distinct_trips, distinct_vehicles
 from tripwise.plans.sampling import uniform_draw
 from tripwise.sources.tables import read_table
 
@@ -147,5 +149,54 @@ def evaluate_mpg_imputation(vehicles: DataFrame, holdout: float = 0.2, seed: int
                       F.avg(F.abs(baseline - y)).alias("type_mean_mae"))
 
 
+# Medians are taken over logarithms in steps of half a percent, so a group has few distinct values to keep.
+LOG_STEPS = 200
+
+# A group's pace counts from this many trips on; below it, all modes of that duration are taken together.
+MIN_TRIPS = 10
+
+
+def _median(values: Column) -> Column:
+    """The median of positive values within half a percent: exact counts, so the same rows always give the same."""
+    return F.exp(F.percentile(F.round(F.ln(values) * LOG_STEPS), 0.5) / LOG_STEPS)
+
+
+def impute_trip_miles(trips: DataFrame, holdout: float = 0.2, seed: int = 17) -> DataFrame:
+    """A distance for each trip that lacks one, and for those of held-out households to show how good it is.
+
+    A distance is known when ``trpmiles`` is above 0.  The estimate is the trip's duration times the median
+    pace of trips of the same mode and a similar duration; without a duration, the median distance of
+    the mode, or else of all trips.  ``holdout`` is the share of households, drawn by ``seed``, whose trips
+    are not learned from; their known trips have ``held_out`` true.  Without any known distance to learn
+    from, the estimates are NULL.
+    """
+    minutes = F.when(F.col("trvl_min") > 0, F.col("trvl_min").cast("double"))
+    rows = distinct_trips(trips, "trptrans", "trvl_min").select(
+        "houseid", "personid", "tdtrpnum", "trpmiles", F.coalesce(F.rtrim("trptrans"), F.lit("")).alias("mode"),
+        minutes.alias("minutes"), F.floor(F.log2(minutes) * 4).alias("duration"),
+        F.coalesce(F.col("trpmiles") > 0, F.lit(False)).alias("known"),
+        (uniform_draw(seed, F.col("houseid")) < holdout).alias("drawn"))
+    learned = rows.where("known AND NOT drawn").withColumn("miles", F.col("trpmiles").cast("double"))
+    timed = learned.where("minutes IS NOT NULL")
+    pace = _median(F.col("miles") / F.col("minutes"))
+    by_mode = (timed.groupBy("mode", "duration").agg(pace.alias("mode_pace"), F.count("*").alias("trips"))
+               .where(F.col("trips") >= MIN_TRIPS).drop("trips"))
+    by_duration = timed.groupBy("duration").agg(pace.alias("any_pace"))
+    distances = learned.groupBy("mode").agg(_median(F.col("miles")).alias("mode_miles"))
+    overall = learned.agg(_median(F.col("miles")).alias("any_miles"), F.max("miles").alias("greatest"))
+    # Modes are codes of two characters and durations a few dozen bands, whatever the number of trips.
+    scored = (rows.where("drawn OR NOT known").join(F.broadcast(by_mode), ["mode", "duration"], "left")
+              .join(F.broadcast(by_duration), "duration", "left").join(F.broadcast(distances), "mode", "left")
+              .crossJoin(F.broadcast(overall)))
+    estimate = F.coalesce(F.col("minutes") * F.coalesce("mode_pace", "any_pace"), "mode_miles", "any_miles")
+    return scored.select("houseid", "personid", "tdtrpnum", "trpmiles",
+                         F.when(F.col("greatest").isNotNull(), F.least(estimate, "greatest")).alias("predicted_miles"),
+                         F.col("known").alias("held_out"))
+
+
+def impute_trip_miles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impute_trip_miles(read_table(spark, data_dir, "trips"))
+
+
 def impute_vehicle_mpg_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_vehicle_mpg(read_table(spark, data_dir, "vehicles"))
