@@ -177,11 +177,10 @@ def impute_trip_miles(trips: DataFrame, holdout: float = 0.2, seed: int = 17) ->
         F.coalesce(F.col("trpmiles") > 0, F.lit(False)).alias("known"),
         (uniform_draw(seed, F.col("houseid")) < holdout).alias("drawn"))
     learned = rows.where("known AND NOT drawn").withColumn("miles", F.col("trpmiles").cast("double"))
-    timed = learned.where("minutes IS NOT NULL")
     pace = _median(F.col("miles") / F.col("minutes"))
-    by_mode = (timed.groupBy("mode", "duration").agg(pace.alias("mode_pace"), F.count("*").alias("trips"))
+    by_mode = (learned.groupBy("mode", "duration").agg(pace.alias("mode_pace"), F.count("*").alias("trips"))
                .where(F.col("trips") >= MIN_TRIPS).drop("trips"))
-    by_duration = timed.groupBy("duration").agg(pace.alias("any_pace"))
+    by_duration = learned.groupBy("duration").agg(pace.alias("any_pace"))
     distances = learned.groupBy("mode").agg(_median(F.col("miles")).alias("mode_miles"))
     overall = learned.agg(_median(F.col("miles")).alias("any_miles"), F.max("miles").alias("greatest"))
     # Modes are codes of two characters and durations a few dozen bands, whatever the number of trips.
