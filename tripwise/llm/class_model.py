@@ -207,6 +207,21 @@ def _pair_table(pairs: DataFrame, size: int) -> np.ndarray:
     return table.reshape(size, size)
 
 
+def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
+    """The most frequent ``words``, ``limit`` at most; of words about equally frequent (within a tenth), all or none.
+
+    The driver sees how many words each frequency has, and then only the words that it keeps.
+    """
+    level = F.floor(F.log2("n") * 8)
+    lowest, room = None, limit
+    for row in words.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        room -= row["words"]
+        if room < 0:
+            break
+        lowest = row["level"]
+    return words.where(level >= F.lit(lowest).cast("long"))
+
+
 def classify_words(texts: DataFrame, counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, WordClasses]:
     """(word, n, class) for every word of the column ``text`` of ``texts``, whose word counts are ``counts``."""
     words = counts.where(F.col("word") != END)
@@ -232,7 +247,7 @@ def classify_words(texts: DataFrame, counts: DataFrame, scratch: Scratch) -> tup
     sizes = np.ones(classes)
     for row in known.groupBy("class").agg(F.sum("n").alias("n")).collect():
         sizes[row["class"]] = row["n"]
-    shared = known.orderBy(F.desc("n"), "word").limit(SHARED_COUNTS).toPandas().sort_values("word")
+    shared = _most_frequent(known, SHARED_COUNTS).toPandas().sort_values("word")
     return known, WordClasses(*(shared[c].to_numpy(np.int64) for c in ("word", "n", "class")), np.log10(sizes))
 
 
