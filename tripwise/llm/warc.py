@@ -27,6 +27,9 @@ ARCHIVE_BYTES = 256 << 20
 GAP_BYTES = 64 << 10
 READ_BYTES = 4 << 20
 OUTPUT_ROWS = 256
+# Archives are dealt to read tasks in blocks, with about TASK_BYTES for each task.
+BLOCK_BYTES = 8 << 20
+TASK_BYTES = 128 << 20
 
 INDEX = ("archive string, offset long, length long, url string, digest string, record_type string, "
          "page_id long, refers_to long")
@@ -166,10 +169,13 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that the rows of ``index`` point to; ``folder`` is where they were written.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``digest`` (as the record states
-    it) and ``payload``, which is empty for a revisit.
+    it) and ``payload``, which is empty for a revisit.  The number of tasks follows the bytes to read,
+    since the index itself is too small to tell.
     """
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
     places = (index.select("archive", "offset", "length", "page_id", "refers_to")
-              .repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset"))
+              .repartition(tasks, "archive", F.floor(F.col("offset") / BLOCK_BYTES)).sortWithinPartitions("archive", "offset"))
     return places.mapInArrow(_read(folder), RECORDS)
 
 
