@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def test_scores(documents, monkeypatch, shared, gain):
 @pytest.mark.parametrize("shared", [200_000, 20])
 def test_words_outside_the_start_join_the_classes_of_their_kind(documents, monkeypatch, shared):
     """In this invented grammar rare nouns stand where frequent ones do, and rare verbs likewise."""
-    monkeypatch.setattr(class_model, "CLUSTERED_WORDS", 20)
+    monkeypatch.setattr(class_model, "START_WORDS", 20)
     monkeypatch.setattr(class_model, "SHARED_COUNTS", shared)
     monkeypatch.setattr(class_model, "CLASSES", 2)
     monkeypatch.setattr(class_model, "CLASS_GROWTH", 0)
@@ -68,6 +69,21 @@ def test_words_outside_the_start_join_the_classes_of_their_kind(documents, monke
     assert scores[1000].score > scores[1001].score + 3
 
 
+def test_counts_of_a_word_are_summed_over_batches(monkeypatch):
+    """One word fills many rows, between others; its class is that of all its neighbours together."""
+    monkeypatch.setattr(class_model, "ROWS_AT_ONCE", 3)
+    between = np.array([[1, 9, 1, 1], [9, 1, 1, 1], [1, 1, 1, 1], [1, 1, 1, 1]], float)
+    rows = [(1, [0, 5], [2, 2])] + [(5, [0], [1])] * 4 + [(5, [1, 4], [1, 2])] * 7 + [(8, [1], [4])]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("word", "sides", "counts"), r)) for r in part])
+               for part in (rows[:2], [], rows[2:9], rows[9:]) if part]
+    got = [tuple(r.values()) for b in class_model._likeliest_class(between, 2)(iter(batches)) for r in b.to_pylist()]
+    once = [(1, [0, 5], [2, 2]), (5, [0, 1, 4], [4, 7, 14]), (8, [1], [4])]
+    monkeypatch.setattr(class_model, "ROWS_AT_ONCE", 100)
+    whole = pa.RecordBatch.from_pylist([dict(zip(("word", "sides", "counts"), r)) for r in once])
+    assert got == [tuple(r.values()) for b in class_model._likeliest_class(between, 2)(iter([whole])) for r in b.to_pylist()]
+    assert [r[:2] for r in got] == [(1, 2), (5, 11), (8, 4)]
+
+
 def test_exchange_finds_alternating_classes():
     bigrams = np.zeros((9, 9))
     bigrams[np.ix_(range(0, 8, 2), range(1, 8, 2))] = 10

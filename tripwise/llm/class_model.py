@@ -1,10 +1,10 @@
 """Scores texts with a class-based bigram language model.
 
-The most frequent words are clustered into classes by the exchange algorithm: each word moves to
-the class where it most raises the likelihood of the class bigrams, until no move helps.  Every
-other training word then joins the class under which its neighbours are likeliest.  The end of a
-text has a class of its own, and so have words that training did not show.  A text's probability
-is the product of class transitions and of each word's probability within its class.
+Words are clustered into classes by the exchange algorithm: each word moves to the class where it
+most raises the likelihood of the class bigrams.  The most frequent words start, one move at a time;
+then all training words move together, in a few rounds over the whole corpus.  The end of a text has
+a class of its own, and so have words that training did not show.  A text's probability is the
+product of class transitions and of each word's probability within its class.
 
 Counts and classes of the most frequent words are small enough to be sent to every task; those
 of the others are looked up with a join, which no frequent word can skew.
@@ -26,11 +26,14 @@ from tripwise.llm.tables import Scratch
 from tripwise.llm.text import NOT_SPACE, find_words, hash_words, list_column, text_blocks
 from tripwise.sources.tables import read_table
 
-CLUSTERED_WORDS = 1_000
+# Clustering starts with this many words; in the rounds after that, all words take part.
+START_WORDS = 1_000
+ROUNDS = 2
 # The number of classes is this power of the number of distinct words, or CLASSES if that is more.
 CLASSES = 24
 CLASS_GROWTH = 0.3
 SWEEPS = 4
+ROWS_AT_ONCE = 2_048
 # Counts and classes of this many words (32 bytes each) are sent to every task.
 SHARED_COUNTS = 200_000
 # The key of the token that ends each text; words hash to other values.
@@ -137,13 +140,18 @@ def _sequence(column: pa.Array, of_word) -> Iterator[tuple[np.ndarray, np.ndarra
         yield words, ends, symbols
 
 
-def _count_bigrams(clustered: np.ndarray):
-    order = np.argsort(clustered)
-    keys, size = clustered[order], len(clustered) + 2
-
+def _numbered(shared, size: int):
+    """Gives words the numbers that ``shared`` holds for them, others ``size`` - 2 and ends of texts ``size`` - 1."""
     def symbol(words: np.ndarray) -> tuple[np.ndarray, int]:
+        keys, numbers = shared.value
         place, known = _look_up(keys, words)
-        return (np.where(known, order[place], size - 2) if len(keys) else np.full(len(words), size - 2)), size - 1
+        return (np.where(known, numbers[place], size - 2) if len(keys) else np.full(len(words), size - 2)), size - 1
+    return symbol
+
+
+def _count_pairs(shared, size: int):
+    """How often each number follows each other one, as ``before * size + after``."""
+    symbol = _numbered(shared, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, dtype=np.int64)
@@ -156,47 +164,55 @@ def _count_bigrams(clustered: np.ndarray):
     return run
 
 
-def _count_neighbours(clustered: np.ndarray, member: np.ndarray, classes: int):
-    """Per word outside ``clustered``: how often each class precedes it (0 on) and follows it (``classes`` + 2 on)."""
-    order = np.argsort(clustered)
-    keys, of_key, size = clustered[order], member[order], classes + 2
-
-    def symbol(words: np.ndarray) -> tuple[np.ndarray, int]:
-        place, known = _look_up(keys, words)
-        return (np.where(known, of_key[place], classes) if len(keys) else np.full(len(words), classes)), classes + 1
+def _count_neighbours(shared, size: int):
+    """Per word of a batch: how often each class precedes it (0 on) and follows it (``size`` on)."""
+    symbol = _numbered(shared, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, sides = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
             for words, ends, symbols in _sequence(batch.column("text"), symbol):
                 place = np.delete(np.arange(len(symbols)), ends)
-                before = np.concatenate([[classes + 1], symbols[:-1]])[place]
-                other = symbols[place] == classes
-                found.append(words[other])
-                sides.append(np.stack([before[other], size + symbols[place[other] + 1]]))
+                found.append(words)
+                sides.append(np.stack([np.concatenate([[size - 1], symbols[:-1]])[place], size + symbols[place + 1]]))
             words, row = np.unique(np.concatenate(found), return_inverse=True)
             pairs, n = np.unique(row * (2 * size) + np.concatenate(sides, axis=1), return_counts=True)
             lengths = np.bincount(pairs // (2 * size), minlength=len(words))
-            yield pa.record_batch([pa.array(words), list_column(pairs % (2 * size), lengths, pa.int64()),
-                                   list_column(n, lengths, pa.int64())], names=["word", "sides", "counts"])
+            yield pa.record_batch([pa.array(words), list_column(pairs % (2 * size), lengths, pa.int16()),
+                                   list_column(n, lengths, pa.int32())], names=["word", "sides", "counts"])
     return run
 
 
 def _likeliest_class(between: np.ndarray, classes: int):
-    """Per word with its neighbours' classes: its count, and the class that makes its tokens likeliest."""
+    """Per word: its count, and the class that makes its tokens likeliest between their neighbours.
+
+    Rows come sorted by word.  Those of one word are summed as they pass, so a frequent word takes no
+    more memory than a rare one.
+    """
     onward = np.log(between / between.sum(axis=1, keepdims=True))
     entering = onward[:, :classes] - np.log(between.sum(axis=0)[:classes])
     gains = np.concatenate([entering, onward[:classes].T])
+    width = len(gains)
+
+    def choose(words: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([
+            pa.array(words), pa.array(table[:, :width // 2].sum(axis=1).astype(np.int64)),
+            pa.array((table @ gains).argmax(axis=1).astype(np.int64))], names=["word", "n", "class"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides, width = batch.column("sides"), len(gains)
-            row = np.repeat(np.arange(batch.num_rows), sides.value_lengths().to_numpy())
-            table = np.bincount(row * width + sides.flatten().to_numpy(), batch.column("counts").flatten().to_numpy(),
-                                batch.num_rows * width).reshape(batch.num_rows, width)
-            yield pa.record_batch([
-                batch.column("word"), pa.array(table[:, :width // 2].sum(axis=1).astype(np.int64)),
-                pa.array((table @ gains).argmax(axis=1).astype(np.int64))], names=["word", "n", "class"])
+        last, summed = np.zeros(0, np.int64), np.zeros((0, width))
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                words, row = np.unique(np.concatenate([last, batch.column("word").to_numpy()]), return_inverse=True)
+                sides = batch.column("sides")
+                place = np.repeat(row[len(last):], sides.value_lengths().to_numpy()) * width + sides.flatten().to_numpy()
+                table = np.bincount(place, batch.column("counts").flatten().to_numpy(), len(words) * width)
+                table = table.reshape(len(words), width)
+                table[row[:len(last)]] += summed
+                yield choose(words[:-1], table[:-1])
+                last, summed = words[-1:], table[-1:]
+        yield choose(last, summed)
     return run
 
 
@@ -223,32 +239,33 @@ def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
 
 
 def classify_words(texts: DataFrame, counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, WordClasses]:
-    """(word, n, class) for every word of the column ``text`` of ``texts``, whose word counts are ``counts``."""
+    """(word, n, class) for every word of the column ``text`` of ``texts``, whose word counts are ``counts``.
+
+    The most frequent words are clustered first.  In each round after that, every word moves to its best
+    class given the classes that its neighbours had in the round before.
+    """
+    spark = texts.sparkSession
     words = counts.where(F.col("word") != END)
     classes = max(CLASSES, round(words.count() ** CLASS_GROWTH))
-    top = words.orderBy(F.desc("n"), "word").limit(min(CLUSTERED_WORDS, SHARED_COUNTS)).toPandas()
-    clustered = top["word"].to_numpy(np.int64)
-    size = len(clustered) + 2
-    bigrams = _pair_table(texts.mapInArrow(_count_bigrams(clustered), "pair long, n long"), size)
-    member = exchange_clusters(bigrams, len(clustered), classes)
-    one = np.zeros((size, classes + 2))
-    one[np.arange(size), member] = 1
-    between = one.T @ bigrams @ one + 0.5
-
-    others = (texts.mapInArrow(_count_neighbours(clustered, member, classes),
-                               "word long, sides array<long>, counts array<long>")
-              .groupBy("word").agg(F.flatten(F.collect_list("sides")).alias("sides"),
-                                   F.flatten(F.collect_list("counts")).alias("counts"))
-              .mapInArrow(_likeliest_class(between, classes), "word long, n long, class long"))
-    start = texts.sparkSession.createDataFrame(pa.table({
-        "word": clustered, "n": top["n"].to_numpy(np.int64), "class": member[:len(clustered)].astype(np.int64)}))
-    known = scratch.store(others.union(start), "classes")
+    start = words.orderBy(F.desc("n"), "word").limit(min(START_WORDS, SHARED_COUNTS)).toPandas()["word"].to_numpy(np.int64)
+    order, size = np.argsort(start), len(start) + 2
+    shared = spark.sparkContext.broadcast((start[order], order))
+    bigrams = _pair_table(texts.mapInArrow(_count_pairs(shared, size), "pair long, n long"), size)
+    keys, of_key, size = start[order], exchange_clusters(bigrams, len(start), classes)[order], classes + 2
+
+    for _ in range(ROUNDS):
+        shared = spark.sparkContext.broadcast((keys, of_key))
+        between = _pair_table(texts.mapInArrow(_count_pairs(shared, size), "pair long, n long"), size) + 0.5
+        neighbours = texts.mapInArrow(_count_neighbours(shared, size), "word long, sides array<short>, counts array<int>")
+        known = scratch.replace(neighbours.repartition("word").sortWithinPartitions("word").mapInArrow(
+            _likeliest_class(between, classes), "word long, n long, class long"), "classes")
+        frequent = _most_frequent(known, SHARED_COUNTS).toPandas().sort_values("word")
+        keys, of_key = (frequent[c].to_numpy(np.int64) for c in ("word", "class"))
 
     sizes = np.ones(classes)
     for row in known.groupBy("class").agg(F.sum("n").alias("n")).collect():
         sizes[row["class"]] = row["n"]
-    shared = _most_frequent(known, SHARED_COUNTS).toPandas().sort_values("word")
-    return known, WordClasses(*(shared[c].to_numpy(np.int64) for c in ("word", "n", "class")), np.log10(sizes))
+    return known, WordClasses(keys, frequent["n"].to_numpy(np.int64), of_key, np.log10(sizes))
 
 
 def _code_texts(shared):
