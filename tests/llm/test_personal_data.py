@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripwise.llm.personal_data import base_spans, find_personal_data, passes_luhn, reconcile
+from tripwise.llm.personal_data import base_spans, find_personal_data, passes_luhn, reconcile, tagged_spans
 from tripwise.llm.tagger import Tagger
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -52,6 +52,35 @@ def test_reconciled_spans_are_the_heaviest_disjoint_ones():
     assert reconcile({}) == []
 
 
+class MarksAddresses:
+    """Stands in for a trained tagger: letters, dots and @ signs (classes 0, 3 and 4) are an address, all else is text."""
+
+    def decode(self, x):
+        return np.isin(x, (0, 3, 4)).astype(int)
+
+
+def test_spans_longer_than_a_window_are_joined():
+    """The addresses are made up; the tagger sees 64 characters at a time."""
+    for before in range(0, 70, 7):
+        for name, domain in ((3, 150), (150, 3), (90, 90), (2, 2)):
+            address = "a" * name + "@" + "b" * domain + ".cd"
+            text = "1" * before + " " + address + " 2"
+            assert tagged_spans([text, "", "plain"], MarksAddresses()) == [
+                [(before + 1, 0, before + 1 + len(address))], [], []]
+
+
+def test_tagger_finds_long_spaced_addresses_whole(documents):
+    """All addresses are made up; the strict patterns find none of those with a space."""
+    rng = random.Random(4)
+    filler = lambda: " ".join(rng.choices(["some", "plain", "words", "in", "between"], k=rng.randint(3, 20)))
+    rows = [(i, f"{filler()} user{i}@mail.example.com {filler()}") for i in range(300)]
+    long = "firstname.lastname-office @ department.of.university.edu"
+    rows += [(1000 + i, f"{filler()} {long} {filler()}") for i in range(20)]
+    found = {r.document.doc_id: r for r in find_personal_data(documents(rows + rows[-1:])).collect()}
+    whole = [any(r.document.text[s.start:s.end] == long for s in r.spans) for i, r in found.items() if i >= 1000]
+    assert sum(whole) >= 18
+
+
 def test_tagger_adds_spans_and_keeps_base_ones(documents):
     """All addresses and numbers are made up."""
     rng = random.Random(1)

@@ -23,9 +23,11 @@ from tripwise.llm.tagger import Tagger
 from tripwise.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-# Texts (with digits or an @) that the tagger learns from; a random sample if there are more.
+# The tagger learns from about this many different texts that look as if they held personal data, and
+# from as many others with digits; a random sample if there are more.
 TRAINING_TEXTS = 2_000
-TRAINING_STEPS = 200
+TRAINING_STEPS = 500
+REWRITINGS = 4
 WINDOW, STRIDE = 64, 32
 WINDOWS_AT_ONCE = 512
 
@@ -37,8 +39,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_TELLING = r"[A-Za-z0-9]@[A-Za-z0-9]|\+[0-9]|[0-9](\.[0-9]{1,3}){3}|([0-9]{4}[ -]?){3}"
 _MAYBE = re.compile(r"[0-9][0-9() .-]+[0-9]")
+_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]++ ?@ ?[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DIGITS = re.compile("[0-9]")
+_AROUND = " .,;:-\n"
 _NUMBER = re.compile("[0-9]+")
 
 
@@ -102,7 +107,11 @@ def _encode(text: str) -> np.ndarray:
 def _rewritten(kind: int, text: str, rng: random.Random) -> str:
     """The same data as people also write it."""
     if kind == 0:
-        return text.replace("@", rng.choice(["@", " @ ", "@ "]))
+        letters = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 12)))
+        name, domain = text.split("@")
+        name = rng.choice(".-_").join([letters() for _ in range(rng.randrange(3))] + [name] * rng.randrange(2)) or name
+        domain = ".".join([letters() for _ in range(rng.randrange(3))] + [domain])
+        return name + rng.choice(["@", " @ ", "@ "]) + domain
     if kind == 3:
         digits = "".join(_DIGITS.findall(text))[-10:]
         a, b, c = digits[:-7], digits[-7:-4], digits[-4:]
@@ -116,47 +125,64 @@ def _rewritten(kind: int, text: str, rng: random.Random) -> str:
 def training_windows(texts: list[str], seed: int = 9) -> tuple[np.ndarray, np.ndarray]:
     """Windows of character classes and their tags: 0 for plain text, else 1 + kind.
 
-    Numbers that could be personal data but match no strict pattern are neither one nor the
-    other, so windows with such numbers are left out.
+    Texts with personal data are used several times, written anew each time.  What could be personal
+    data but matches no strict pattern is neither one nor the other, so windows with it are left out.
     """
     rng, rows = random.Random(seed), []
     for text in texts:
-        parts, tags, at = [], [], 0
-        for start, kind, end in base_spans(text):
-            if start >= at:
-                new = _rewritten(kind, text[start:end], rng)
-                parts += [text[at:start], new]
-                tags += [np.zeros(start - at, np.int64), np.full(len(new), 1 + kind)]
-                at = end
-        new, tag = "".join([*parts, text[at:]]), np.concatenate([*tags, np.zeros(len(text) - at, np.int64)])
-        for maybe in _MAYBE.finditer(new):
-            if not tag[maybe.start():maybe.end()].any() and (_is_card(maybe[0]) or _is_phone(maybe[0])):
-                tag[maybe.start():maybe.end()] = -1
-        codes = np.pad(_encode(new), WINDOW, constant_values=9)
-        tag = np.pad(tag, WINDOW)
-        places = [m.start() for m in _TRIGGER.finditer(new)]
-        for place in rng.sample(places, min(4, len(places))):
-            begin = place + WINDOW - rng.randrange(WINDOW)
-            if tag[begin:begin + WINDOW].min() >= 0:
-                rows.append((codes[begin:begin + WINDOW], tag[begin:begin + WINDOW]))
+        spans = base_spans(text)
+        for _ in range(REWRITINGS if spans else 1):
+            parts, tags, at = [], [], 0
+            for start, kind, end in spans:
+                if start >= at:
+                    new = _rewritten(kind, text[start:end], rng)
+                    parts += [text[at:start], new]
+                    tags += [np.zeros(start - at, np.int64), np.full(len(new), 1 + kind)]
+                    at = end
+            new, tag = "".join([*parts, text[at:]]), np.concatenate([*tags, np.zeros(len(text) - at, np.int64)])
+            unsure = [m for m in _MAYBE.finditer(new) if _is_card(m[0]) or _is_phone(m[0])]
+            for maybe in [*unsure, *_ADDRESS.finditer(new)]:
+                if not tag[maybe.start():maybe.end()].any():
+                    tag[maybe.start():maybe.end()] = -1
+            codes = np.pad(_encode(new), WINDOW, constant_values=9)
+            tag = np.pad(tag, WINDOW)
+            places = [m.start() for m in _TRIGGER.finditer(new)]
+            for place in rng.sample(places, min(2, len(places))):
+                begin = place + WINDOW - rng.randrange(WINDOW)
+                if tag[begin:begin + WINDOW].min() >= 0:
+                    rows.append((codes[begin:begin + WINDOW], tag[begin:begin + WINDOW]))
     if not rows:
         return np.zeros((0, WINDOW), np.int64), np.zeros((0, WINDOW), np.int64)
     return np.stack([r[0] for r in rows]), np.stack([r[1] for r in rows])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What stands around the digits and @ signs of each text: up to four pieces, evenly spread."""
+    """What stands around the base spans of each text, or its digits and @ signs: up to four pieces, evenly spread."""
     for batch in batches:
         pieces = []
         for text in batch.column("text").to_pylist():
-            places = [m.start() for m in _TRIGGER.finditer(text)]
+            places = [s[0] for s in base_spans(text)] or [m.start() for m in _TRIGGER.finditer(text)]
             pieces += [text[max(0, at - 100):at + 150] for at in places[::max(1, len(places) // 4)][:4]]
         yield pa.record_batch([pa.array(pieces, pa.string())], names=["text"])
 
 
+def training_pieces(documents: DataFrame) -> list[str]:
+    """Pieces of about ``TRAINING_TEXTS`` different texts of each sort, chosen by the texts' hashes.
+
+    Only the chosen pieces leave their tasks, and copies of a text count as one.
+    """
+    digest, telling = F.xxhash64("text"), F.col("text").rlike(_TELLING)
+    texts = documents.select("text").where(F.col("text").contains("@") | F.col("text").rlike("[0-9]"))
+    sizes = dict(texts.groupBy(telling).agg(F.approx_count_distinct(digest)).collect())
+    bound = {sort: int((2 * min(1.0, TRAINING_TEXTS / max(1, size)) - 1) * (2 ** 63 - 1024)) if size > TRAINING_TEXTS
+             else 2 ** 63 - 1 for sort, size in sizes.items()}
+    some = texts.where((digest <= bound.get(True, 0)) & telling | (digest <= bound.get(False, 0)) & ~telling)
+    return sorted(r.text for r in some.mapInArrow(_surroundings, "text string").distinct().toLocalIterator())
+
+
 def _plausible(kind: int, text: str) -> bool:
     if kind == 0:
-        return bool(re.fullmatch(r"[A-Za-z0-9._%+-]+ ?@ ?[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text))
+        return bool(_ADDRESS.fullmatch(text))
     if kind == 1:
         return len(_NUMBER.findall(text)) == 4 and _is_ip(text)
     shape = re.fullmatch(r"[0-9]+([ .-][0-9]+)*" if kind == 2 else r"[+(]?[0-9][0-9() .-]*[0-9]", text)
@@ -182,37 +208,67 @@ def reconcile(spans: dict[Span, float]) -> list[Span]:
     return sorted(chosen)
 
 
+def _runs(tags: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(row, begin, kind, end) of the tagged stretches of each window."""
+    edges = np.flatnonzero(np.diff(np.pad(tags, ((0, 0), (1, 1)), constant_values=-1), axis=1).ravel())
+    rows, columns = np.divmod(edges, WINDOW + 1)
+    for row, begin, end in zip(rows.tolist(), columns.tolist(), columns[1:].tolist()):
+        if begin < end and tags[row, begin]:
+            yield row, begin, int(tags[row, begin]) - 1, end
+
+
+def _joined(runs: set[Span]) -> Iterator[Span]:
+    """Stretches of one kind that meet or overlap, as one."""
+    for kind in range(len(KINDS)):
+        begin = end = -1
+        for start, _, stop in sorted(r for r in runs if r[1] == kind):
+            if start > end:
+                if end >= 0:
+                    yield begin, kind, end
+                begin, end = start, stop
+            end = max(end, stop)
+        if end >= 0:
+            yield begin, kind, end
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """The tagger's spans of each text.
 
-    Every kind of data has a digit or an @, so windows without any cannot hold a span and are not
-    decoded.  A span cut off by the edge of one window counts half as much as a whole one.
+    Every kind of data has a digit or an @, so decoding starts with the windows that have one.  Where a
+    span runs over the edge of a window, the next window is decoded too, and the parts are joined, so a
+    span may be of any length.  A part that is cut off by an edge counts half as much as a whole span.
     """
     codes = [np.pad(_encode(t), (0, WINDOW), constant_values=9) if _TRIGGER.search(t) else None for t in texts]
-    places = []
-    for i, text in enumerate(texts):
-        if codes[i] is not None:
-            at = np.array([m.start() for m in _TRIGGER.finditer(text)]) // STRIDE
-            places += [(i, int(w) * STRIDE) for w in np.unique(np.concatenate([at, np.maximum(at - 1, 0)]))]
-    found: list[dict[Span, float]] = [{} for _ in texts]
-    for part in range(0, len(places), WINDOWS_AT_ONCE):
-        group = places[part:part + WINDOWS_AT_ONCE]
-        tags = tagger.decode(np.stack([codes[i][at:at + WINDOW] for i, at in group]))
-        edges = np.flatnonzero(np.diff(np.pad(tags, ((0, 0), (1, 1)), constant_values=-1), axis=1).ravel())
-        rows, columns = np.divmod(edges, WINDOW + 1)
-        for row, begin, end in zip(rows, columns, columns[1:]):
-            if begin < end and tags[row, begin]:
-                i, at = group[row]
-                piece = texts[i][at + begin:at + end]
-                begin += len(piece) - len(piece.lstrip(" .,;:-\n"))
-                piece = piece.strip(" .,;:-\n")
-                kind = int(tags[row, begin]) - 1 if piece else 0
-                if piece and _plausible(kind, piece):
-                    start = int(at + begin)
-                    inside = (begin > 0 or at == 0) and begin + len(piece) < WINDOW
-                    span = (start, kind, start + len(piece))
-                    found[i][span] = found[i].get(span, 0) + len(piece) * (1.0 if inside else 0.5)
-    return [reconcile(spans) for spans in found]
+    waiting = {(i, max(0, m.start() // STRIDE - back)) for i, text in enumerate(texts) if codes[i] is not None
+               for m in _TRIGGER.finditer(text) for back in (0, 1)}
+    seen = set(waiting)
+    runs: list[dict[Span, float]] = [{} for _ in texts]
+    while waiting:
+        places, waiting = sorted(waiting), set()
+        for part in range(0, len(places), WINDOWS_AT_ONCE):
+            group = places[part:part + WINDOWS_AT_ONCE]
+            tags = tagger.decode(np.stack([codes[i][w * STRIDE:w * STRIDE + WINDOW] for i, w in group]))
+            for row, begin, kind, end in _runs(tags):
+                i, w = group[row]
+                at = w * STRIDE
+                cut = [w - 1] * (begin == 0 and w > 0) + [w + 1] * (end == WINDOW and at + end < len(texts[i]))
+                waiting |= {(i, other) for other in cut} - seen
+                span = at + begin, kind, min(at + end, len(texts[i]))
+                runs[i][span] = runs[i].get(span, 0) + (0.5 if cut else 1.0)
+        seen |= waiting
+    found = []
+    for text, parts in zip(texts, runs):
+        spans: dict[Span, float] = {}
+        for start, kind, end in _joined(set(parts)):
+            parts.setdefault((start, kind, end), 1.0)
+        for (start, kind, end), weight in parts.items():
+            piece = text[start:end].lstrip(_AROUND)
+            start, piece = end - len(piece), piece.rstrip(_AROUND)
+            if piece and _plausible(kind, piece):
+                span = start, kind, start + len(piece)
+                spans[span] = spans.get(span, 0) + len(piece) * weight
+        found.append(reconcile(spans))
+    return found
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -221,13 +277,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     A span has ``start``, ``kind`` (place in ``KINDS``) and ``end``, in code points, end exclusive.
     ``spans`` holds the base spans and those of the tagger that overlap none of them.  NULL and
     empty texts have none.  If no text holds personal data, there is nothing to learn from
-    and only base spans can be found.
+    and only base spans can be found.  Repeated rows are each searched and keep their own row.
     """
     spark = documents.sparkSession
-    some = (documents.select("text").where(F.col("text").contains("@") | F.col("text").rlike("[0-9]"))
-            .orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS))
-    texts = [r.text for r in some.mapInArrow(_surroundings, "text string").toLocalIterator()]
-    x, y = training_windows(texts)
+    x, y = training_windows(training_pieces(documents))
     tagger = None
     if y.any():
         tagger = Tagger(N_CLASSES, 1 + len(KINDS))
