@@ -3,7 +3,8 @@
 Vectors are assigned to the centroids next to them; one near a border joins several lists.  The
 centroids form a graph that is small enough for every task's memory and is searched from
 neighbour to neighbour.  A query reads the lists whose centroids are not much further away
-than the nearest, and distances to the vectors in them are exact.
+than the nearest, and distances to the vectors in them are exact.  How far away they may be, and how
+many lists that is at most, follows from the true neighbours of some trial queries.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ LIST_VECTORS = 64
 MAX_CENTROIDS = 16_384
 LIST_ROWS = 4_096
 # A vector joins up to COPIES lists within (1 + BORDER) of its nearest centroid's distance; a
-# query reads up to PROBES lists within (1 + REACH), and the nearest LEAST_PROBES in any case.
+# query reads the nearest LEAST_PROBES lists in any case.
 COPIES, BORDER = 4, 0.2
-PROBES, REACH, LEAST_PROBES = 160, 0.6, 32
+LEAST_PROBES = 32
+# Both limits on a query's further lists leave room for this share of the neighbours of TRIALS queries.
+TRIALS, FOUND = 64, 0.985
 LINKS = 24
 
 
@@ -113,13 +116,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _assign(graph, id_column: str, count: int, reach: float, least: int = 1):
-    """Rows (list, id, vector) for the ``least`` nearest lists and those within ``reach`` of the nearest."""
+    """Rows (list, id, vector) for the ``least`` nearest lists and those at most (1 + ``reach``) times as far as the last of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 lists, dist = graph.value.search(_matrix(batch.column("vector")), count)
-                near = (dist <= (1 + reach) * dist[:, :1]) | (np.arange(dist.shape[1]) < least)
+                last = min(least, dist.shape[1]) - 1
+                near = dist <= (1 + reach) * dist[:, last:last + 1]
                 rows, places = np.nonzero(np.isfinite(dist) & near)
                 taken = batch.take(pa.array(rows))
                 yield pa.record_batch([pa.array(lists[rows, places]), taken.column(id_column), taken.column("vector")],
@@ -127,6 +131,57 @@ def _assign(graph, id_column: str, count: int, reach: float, least: int = 1):
     return run
 
 
+def _true_neighbours(graph, trials: tuple[np.ndarray, np.ndarray], count: int):
+    """The nearest vectors of each trial query in a partition, by all distances, and where the index keeps them.
+
+    ``lists`` is how many lists a query must read to find the vector, and ``ratio`` how far away the
+    last of them is, in distances of the query's centroid number ``LEAST_PROBES``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, asked = trials
+        ids = np.zeros((len(asked), 0), np.int64)
+        dist, vectors = np.zeros((len(asked), 0)), np.zeros((len(asked), 0, asked.shape[1]))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                data, new_ids = _matrix(part.column("vector")), part.column("vec_id").to_numpy()
+                new = np.where(new_ids == own[:, None], np.inf, np.sqrt(squared_distances(asked, data)))
+                best = np.argsort(new, axis=1)[:, :count]
+                ids = np.concatenate([ids, new_ids[best]], 1)
+                dist = np.concatenate([dist, np.take_along_axis(new, best, 1)], 1)
+                vectors = np.concatenate([vectors, data[best]], 1)
+                order = np.argsort(dist, axis=1)[:, :count]
+                ids, dist = np.take_along_axis(ids, order, 1), np.take_along_axis(dist, order, 1)
+                vectors = np.take_along_axis(vectors, order[:, :, None], 1)
+        query, place = np.nonzero(np.isfinite(dist))
+        ranks, ratios = np.zeros(len(query), np.int64), np.zeros(len(query))
+        if len(query):
+            lists, far = graph.value.search(vectors[query, place], COPIES)
+            centroids = np.sqrt(squared_distances(asked, graph.value.centres))
+            own_lists = np.where(far <= (1 + BORDER) * far[:, :1], centroids[query[:, None], lists], np.inf).min(1)
+            ranks = (centroids[query] <= own_lists[:, None]).sum(1)
+            least = np.sort(centroids, axis=1)[:, :LEAST_PROBES][:, -1]
+            ratios = own_lists / np.maximum(least[query], 1e-300)
+        yield pa.record_batch([pa.array(query), pa.array(ids[query, place]), pa.array(dist[query, place]),
+                               pa.array(ranks), pa.array(ratios)], names=["query", "vec_id", "score", "lists", "ratio"])
+    return run
+
+
+def lists_to_read(listed: DataFrame, asked: DataFrame, graph, count: int) -> tuple[int, float]:
+    """How many lists a query reads at most, and how far away, in distances of centroid ``LEAST_PROBES``."""
+    some = asked.select("query_id", "vector").orderBy(F.xxhash64("query_id", "vector")).limit(TRIALS).toArrow()
+    if not some.num_rows:
+        return LEAST_PROBES, 1.0
+    trials = some.column("query_id").to_numpy(), _matrix(some.column("vector").combine_chunks())
+    nearest = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
+    true = (listed.select("vec_id", "vector").mapInArrow(
+        _true_neighbours(graph, trials, count), "query long, vec_id long, score double, lists long, ratio double")
+        .withColumn("place", nearest).where(F.col("place") <= count).select("lists", "ratio").toPandas())
+    if true.empty:
+        return LEAST_PROBES, 1.0
+    return max(LEAST_PROBES, int(np.ceil(true["lists"].quantile(FOUND)))), max(1.0, float(true["ratio"].quantile(FOUND)))
+
+
 def _compare(count: int):
     """The ``count`` nearest vectors of one list for each query that reads it."""
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
@@ -180,8 +235,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, count: int = NEIGHBOU
     postings = scratch.store(listed.select("vec_id", "vector").mapInArrow(
         _assign(graph, "vec_id", COPIES, BORDER), "list long, vec_id long, vector array<double>"), "postings")
     asked = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "same", "vector")
+    most, ratio = lists_to_read(listed, asked, graph, count)
     probes = asked.groupBy(F.col("same").alias("query")).agg(F.first("vector").alias("vector")).mapInArrow(
-        _assign(graph, "query", PROBES, REACH, LEAST_PROBES), "list long, query long, vector array<double>")
+        _assign(graph, "query", most, ratio - 1, LEAST_PROBES), "list long, query long, vector array<double>")
     parts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / LIST_ROWS).alias("parts")))
     postings = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     probes = probes.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
