@@ -59,6 +59,27 @@ def test_daily_distance_stream(spark, trips, scratch):
                      travel.daily_distance_distribution(trips).toPandas())
 
 
+def test_daily_distance_keeps_only_the_seen_rows_as_state(spark, trips, scratch):
+    inbox, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    os.makedirs(inbox)
+    _arrive(trips, inbox, 4, seed=8)
+    query = ts.daily_distance_stream(_stream(spark, inbox, trips.schema), work, compact_every=2)
+    query.awaitTermination()
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
+    assert sorted(os.listdir(os.path.join(work, "person_miles_snapshots"))) == ["upto=1", "upto=3"]
+    assert_same_rows(ts.read_daily_distance(spark, work).toPandas(),
+                     travel.daily_distance_distribution(trips).toPandas())
+
+
+def test_a_batch_that_stored_its_snapshot_can_run_again(spark, scratch):
+    log = ts.UpdateLog(os.path.join(scratch, "log"))
+    for batch_id in (0, 1):
+        log.write(spark.createDataFrame([("a", batch_id)], "k string, v int"), batch_id)
+    log.compact(spark, ["k"], 1)
+    log.compact(spark, ["k"], 1)
+    assert [tuple(r) for r in log.latest(spark, ["k"]).collect()] == [("a", 1)]
+
+
 def test_household_share_stream(spark, trips, scratch):
     folder = dataset("odd")
     households, vehicles = read_table(spark, folder, "households"), read_table(spark, folder, "vehicles")

@@ -83,7 +83,11 @@ def daily_distance_distribution(trips: DataFrame,
     ``persons_total`` counts everyone with a trip row; a person with no positive trip
     has no distance and is never below a threshold.
     """
-    persons = person_distances(distinct_trips(trips))
+    return distance_shares(person_distances(distinct_trips(trips)), thresholds)
+
+
+def distance_shares(persons: DataFrame, thresholds: Sequence[int] = DISTANCE_THRESHOLDS) -> DataFrame:
+    """Share of ``persons`` (one row each) whose ``miles`` are less than each threshold."""
     return threshold_sweep(persons, thresholds, _below_and_total).select(
         *_share_columns("persons_below", "persons_total"))
 

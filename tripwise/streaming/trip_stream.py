@@ -82,11 +82,7 @@ class UpdateLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.batch(batch_id))
 
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The rows of the batch before ``batch_id``; None for the first."""
-        return spark.read.parquet(self.batch(batch_id - 1)) if batch_id else None
-
-    def _newest_snapshot(self, spark: SparkSession) -> int | None:
+    def _newest_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.snapshots)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -97,23 +93,36 @@ class UpdateLog:
             name = status.getPath().getName()
             if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 done.append(int(name[len("upto="):]))
-        return max(done) if done else None
+        return max((upto for upto in done if before is None or upto < before), default=None)
 
-    def latest(self, spark: SparkSession, key: Sequence[str]) -> DataFrame:
-        """The latest logged row of each key."""
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest snapshot, if there is one, and the batches after it.
+
+        While batch N is handled, ``before=N`` leaves out a snapshot that an interrupted run of
+        the same batch has stored.
+        """
         log = spark.read.parquet(self.folder)
-        upto = self._newest_snapshot(spark)
+        upto = self._newest_snapshot(spark, before)
         if upto is not None:
             snapshot = (spark.read.parquet(f"{self.snapshots}/upto={upto}")
                         .withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType)))
             log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
+        return log
+
+    def latest(self, spark: SparkSession, key: Sequence[str], before: int | None = None) -> DataFrame:
+        """The latest logged row of each key."""
+        log = self.rows(spark, before)
         values = [c for c in log.columns if c not in (*key, "batch_id")]
         return (log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
                 .select(*key, "_v.*"))
 
     def compact(self, spark: SparkSession, key: Sequence[str], batch_id: int) -> None:
         """Store the latest row of every key up to ``batch_id`` as a snapshot."""
-        self.latest(spark, key).write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(batch_id)}")
+        self.store_snapshot(self.latest(spark, key, batch_id), batch_id)
+
+    def store_snapshot(self, df: DataFrame, batch_id: int) -> None:
+        """Store ``df`` in place of all rows up to ``batch_id``."""
+        df.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(batch_id)}")
 
 
 def _run(query_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -160,84 +169,39 @@ def read_vehicle_daily_miles(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # --- daily distance distribution --------------------------------------------------------
 
-DELTA_SCHEMA = "threshold_miles int, below_delta long, total_delta long"
-PERSON_STATE_SCHEMA = "miles decimal(24,5)"
-
-
-def person_band_changes(thresholds: Sequence[int]):
-    """State function: a person's positive miles so far, and the threshold counts they change.
-
-    For each new batch of a person's distinct trip rows it adds their positive miles to
-    the stored distance and emits one row per threshold whose count changes:
-    ``below_delta`` is +1 or -1 as the person crosses it, ``total_delta`` is 1 the first
-    time the person is seen.  State is one decimal per person.
-    """
-    import pandas as pd
-
-    bounds = [int(t) for t in thresholds]
-
-    def change(key, batches, state):
-        first_seen = not state.exists
-        old = None if first_seen else state.get[0]
-        miles = old
-        for pdf in batches:
-            known = pdf["trpmiles"].dropna()
-            positive = known[known > 0]
-            if len(positive):
-                miles = (miles if miles is not None else 0) + positive.sum()
-        state.update((miles,))
-        rows = []
-        for t in bounds:
-            before = 1 if old is not None and old < t else 0
-            after = 1 if miles is not None and miles < t else 0
-            if first_seen or before != after:
-                rows.append((t, after - before, 1 if first_seen else 0))
-        if rows:
-            yield pd.DataFrame(rows, columns=["threshold_miles", "below_delta", "total_delta"])
-
-    return change
+# Snapshots of sums are summed again, so their type stays the same.
+PERSON_MILES = "decimal(24,5)"
 
 
 def daily_distance_stream(trips: DataFrame, work_dir: str,
                           thresholds: Sequence[int] = DISTANCE_THRESHOLDS,
-                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                          available_now: bool = True, processing_time: str | None = None,
+                          compact_every: int = 20) -> StreamingQuery:
     """Keep the daily distance distribution current as trips arrive.
 
-    Each person's distance lives in the state store (one decimal per person).  A
-    micro-batch emits only the threshold counts that its persons change, sums them to at
-    most one row per threshold and adds them to the sums of the batch before, so the work per batch
-    grows with the batch, not with the number of persons or of batches.  The result table is
-    ``work_dir/daily_distance_distribution``.
+    A micro-batch logs one row for each person with new trips: their positive miles in it.  The
+    log, summed per person, gives the new version of the result table
+    ``work_dir/daily_distance_distribution``.  Every ``compact_every`` batches these sums
+    are stored as a snapshot, so a batch reads little more than one row per person.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    from tripwise.plans.travel import distance_shares
 
-    deltas = UpdateLog(f"{work_dir}/threshold_deltas")
+    log = UpdateLog(f"{work_dir}/person_miles")
     result = VersionedTable(f"{work_dir}/daily_distance_distribution")
-    changes = (distinct_trip_stream(trips).select("houseid", "personid", "trpmiles")
-               .groupBy("houseid", "personid")
-               .applyInPandasWithState(person_band_changes(thresholds), DELTA_SCHEMA, PERSON_STATE_SCHEMA,
-                                       "append", GroupStateTimeout.NoTimeout))
+    person = ["houseid", "personid"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("threshold_miles").agg(F.sum("below_delta").alias("below_delta"),
-                                                      F.sum("total_delta").alias("total_delta"))
         spark = batch.sparkSession
-        start = spark.createDataFrame([(int(t), 0, 0) for t in thresholds],
-                                      "threshold_miles int, below_delta long, total_delta long")
-        # Each batch stores the sums so far, so that only the newest earlier batch is read.
-        earlier = deltas.before(spark, batch_id)
-        totals = ((start if earlier is None else earlier).unionByName(summed.select(
-                      F.col("threshold_miles").cast("int"), "below_delta", "total_delta"))
-                  .groupBy("threshold_miles").agg(F.sum("below_delta").alias("below_delta"),
-                                                  F.sum("total_delta").alias("total_delta")))
-        deltas.write(totals, batch_id)
-        totals = spark.read.parquet(deltas.batch(batch_id)).withColumnsRenamed(
-            {"below_delta": "persons_below", "total_delta": "persons_total"})
-        result.write(totals.select("threshold_miles", "persons_below", "persons_total",
-                                   ratio("persons_below", "persons_total").alias("share")), batch_id)
-
-    return _run(changes, f"{work_dir}/checkpoints/person_miles", handle, "append",
-                available_now, processing_time)
+        log.write(batch.groupBy(*person).agg(F.sum(F.when(F.col("trpmiles") > 0, F.col("trpmiles")))
+                                             .cast(PERSON_MILES).alias("miles")), batch_id)
+        persons = (log.rows(spark, batch_id).groupBy(*person)
+                   .agg(F.sum("miles").cast(PERSON_MILES).alias("miles")))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.store_snapshot(persons, batch_id)
+        result.write(distance_shares(persons, thresholds), batch_id)
+
+    return _run(distinct_trip_stream(trips).select(*person, "trpmiles"), f"{work_dir}/checkpoints/daily_distance",
+                handle, "append", available_now, processing_time)
 
 
 def read_daily_distance(spark: SparkSession, work_dir: str) -> DataFrame:
