@@ -2,10 +2,12 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import dataset
 from tripwise.operators.survey import distinct_trips, distinct_vehicles
+from tripwise.plans import quality
 from tripwise.plans.quality import survey_orphan_rows
 from tripwise.plans.travel import household_vehicle_miles_share
 from tripwise.sources.tables import read_survey
@@ -45,3 +47,20 @@ def test_miles_keep_their_declared_type(spark):
     survey = read_survey(spark, dataset("sf0.001"))
     types = dict(household_vehicle_miles_share(survey["trips"], survey["vehicles"]).dtypes)
     assert types["total_miles"] == types["vehicle_miles"] == "decimal(24,5)"
+
+
+@pytest.mark.parametrize("broadcast, grouped", [(quality.BROADCAST_HASHES, 5), (0, 7)])
+def test_only_trips_whose_key_comes_again_are_grouped(spark, scratch, monkeypatch, broadcast, grouped):
+    trip = read_survey(spark, dataset("sf0.001"))["trips"].limit(1).drop("houseid", "personid", "trpmiles")
+    keys = spark.createDataFrame([("1", "01 ", 1), ("2", "01", 1), ("2", "01 ", 1), ("3", "01", 1), ("3", "01", 2),
+                                  ("3", "01", 2), (None, "01", 1)], "houseid string, personid string, miles int")
+    trips = keys.crossJoin(trip).withColumn("trpmiles", F.col("miles").cast("decimal(14,5)")).drop("miles")
+    counts, split = [], quality.split_trip_keys
+    monkeypatch.setattr(quality, "BROADCAST_HASHES", broadcast)
+    monkeypatch.setattr(quality, "split_trip_keys", lambda rows: (counts.append(rows.count()), split(rows))[1])
+    folders = quality.write_clean_trip_table(trips, scratch + "/out")
+    assert counts == [grouped]
+    rows = {name: sorted((r.houseid or "", r.personid, int(r.trpmiles)) for r in spark.read.parquet(folder).collect())
+            for name, folder in folders.items()}
+    assert rows == {"trips_clean": [("", "01", 1), ("1", "01", 1), ("2", "01", 1)],
+                    "trips_quarantine": [("3", "01", 1), ("3", "01", 2)]}

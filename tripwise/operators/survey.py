@@ -25,7 +25,8 @@ PERSON_COLUMNS = ("houseid", "personid", "wtperfin")
 DIGEST = ("_digest_1", "_digest_2")
 
 
-def _trimmed_ids(df: DataFrame, table: str) -> DataFrame:
+def trimmed_ids(df: DataFrame, table: str) -> DataFrame:
+    """The rows of a survey table, their ids without trailing blanks."""
     return df.withColumns({c: trimmed(c) for c in SURVEY_ID_COLUMNS[table] if c in df.columns})
 
 
@@ -36,7 +37,7 @@ def _wanted(df: DataFrame, usual: tuple[str, ...], also: tuple[str, ...]) -> lis
 
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     """Whole rows of a survey table with ids trimmed of trailing blanks, each distinct row once."""
-    return _trimmed_ids(df, table).distinct()
+    return trimmed_ids(df, table).distinct()
 
 
 def row_digest(columns) -> list[Column]:
@@ -54,23 +55,23 @@ def distinct_trips(trips: DataFrame, *also: str) -> DataFrame:
     Trips are the same when they agree in every column, so all are read; what is shuffled is
     the columns asked for and a digest of the row.
     """
-    rows, wanted = _trimmed_ids(trips, "trips"), _wanted(trips, TRIP_COLUMNS, also)
+    rows, wanted = trimmed_ids(trips, "trips"), _wanted(trips, TRIP_COLUMNS, also)
     return rows.select(*wanted, *row_digest(rows.columns)).distinct().select(*wanted)
 
 
 def distinct_vehicles(vehicles: DataFrame, *also: str) -> DataFrame:
     """``VEHICLE_COLUMNS`` and the columns ``also``, once per vehicle; rows of one key are copies."""
-    return _trimmed_ids(vehicles.select(_wanted(vehicles, VEHICLE_COLUMNS, also)), "vehicles").distinct()
+    return trimmed_ids(vehicles.select(_wanted(vehicles, VEHICLE_COLUMNS, also)), "vehicles").distinct()
 
 
 def distinct_households(households: DataFrame, *also: str) -> DataFrame:
     """``HOUSEHOLD_COLUMNS`` and the columns ``also``, once per household; rows of one key are copies."""
-    return _trimmed_ids(households.select(_wanted(households, HOUSEHOLD_COLUMNS, also)), "households").distinct()
+    return trimmed_ids(households.select(_wanted(households, HOUSEHOLD_COLUMNS, also)), "households").distinct()
 
 
 def distinct_persons(persons: DataFrame, *also: str) -> DataFrame:
     """``PERSON_COLUMNS`` and the columns ``also``, once per person; rows of one key are copies."""
-    return _trimmed_ids(persons.select(_wanted(persons, PERSON_COLUMNS, also)), "persons").distinct()
+    return trimmed_ids(persons.select(_wanted(persons, PERSON_COLUMNS, also)), "persons").distinct()
 
 
 def person_distances(trips: DataFrame, group_cols=()) -> DataFrame:

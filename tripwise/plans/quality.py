@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions.keys import integer_code, month_key, trimmed
-from tripwise.operators.survey import DIGEST, distinct_rows, row_digest
+from tripwise.operators.survey import DIGEST, distinct_rows, row_digest, trimmed_ids
 from tripwise.session import fresh_work_dir
 from tripwise.sources.schemas import SURVEY_ID_COLUMNS, SURVEY_KEYS, text_widths
 from tripwise.sources.sinks import TableGroupWriter
@@ -206,20 +206,50 @@ def clean_trip_table(trips: DataFrame) -> DataFrame:
     return split_trip_keys(trips, ["houseid", "personid", "tdtrpnum", "vehid", "tdaydate", "trpmiles"])[0]
 
 
+# So many hashes of repeated keys are sent to every task; with more, all rows are grouped by key.
+BROADCAST_HASHES = 4_000_000
+
+
+def trip_key_hash() -> F.Column:
+    """64 bits of a trip's key; rows of one key agree in it, and rarely those of two."""
+    return F.xxhash64(*[trimmed(c) for c in SURVEY_KEYS["trips"]])
+
+
+def repeated_key_hashes(trips: DataFrame) -> DataFrame:
+    """``_key``: each ``trip_key_hash`` that more than one row has."""
+    return (trips.select(trip_key_hash().alias("_key")).groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"))
+            .where("_rows > 1").select("_key"))
+
+
 def write_clean_trip_table(trips: DataFrame, target_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write the clean trip table (all columns) and the quarantined conflicting rows.
 
+    Most trip keys have one row, which is clean as it stands.  Only the rows whose key may come
+    again are grouped, so the others are never shuffled.
+
     Returns the two table folders: ``trips_clean`` and ``trips_quarantine``.
     """
-    spark = trips.sparkSession
-    clean, quarantine = split_trip_keys(trips)
-    group = TableGroupWriter(spark, target_dir, ["trips_clean", "trips_quarantine"], mode, [trips])
+    names = ["trips_clean", "trips_quarantine"]
+    group = TableGroupWriter(trips.sparkSession, target_dir, names, mode, [trips])
     pending = group.prepare()
-    frames = {"trips_clean": clean, "trips_quarantine": quarantine}
-    for name in pending:
-        group.write(name, frames[name])
+    if pending:
+        repeated = repeated_key_hashes(trips).persist()
+        try:
+            if repeated.count() <= BROADCAST_HASHES:
+                hashed = trips.withColumn("_key", trip_key_hash())
+                single = hashed.join(F.broadcast(repeated), "_key", "left_anti").drop("_key")
+                clean, quarantine = split_trip_keys(
+                    hashed.join(F.broadcast(repeated), "_key", "left_semi").drop("_key"))
+                clean = trimmed_ids(single, "trips").unionByName(clean)
+            else:
+                clean, quarantine = split_trip_keys(trips)
+            frames = dict(zip(names, (clean, quarantine)))
+            for name in pending:
+                group.write(name, frames[name])
+        finally:
+            repeated.unpersist()
     group.finish()
-    return {name: group.table_dir(name) for name in frames}
+    return {name: group.table_dir(name) for name in names}
 
 
 # --- reference SQL -------------------------------------------------------------------------
